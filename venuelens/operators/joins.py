@@ -1,0 +1,43 @@
+"""Joins against small dimension tables (census, crosswalk, counties).
+
+A dimension is broadcast only after a bounded count proves it small; above the
+bound the join falls back to a shuffle join, where adaptive execution still
+splits skewed partitions (one postal code may hold a large share of businesses).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for broadcasting a dimension. Postal areas (~33k) and
+# postal-code/county pairs (~55k) stay far below it at any data volume.
+DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_CONF = "venuelens.dimension.maxBroadcastRows"
+
+
+def broadcast_bound(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when the frame has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when the
+    frame turns out to be large.
+    """
+    bound = broadcast_bound(df) if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: Column | str | list[str],
+    how: str = "inner",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Joins a large frame with a dimension, broadcasting the dimension when proven small."""
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return fact.join(side, on, how)
