@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions import col, pair_count, pearson
-from venuelens.operators import areas, businesses, features, reports, stats
+from venuelens.operators import areas, businesses, features, stats
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.schemas import ATTRIBUTE_SCREEN, CENSUS_COLUMNS, CENSUS_SCREEN, FACT_COLUMNS
 
@@ -81,11 +81,6 @@ def preview_fact(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return stats.preview(fact, order, n)
 
 
-def class_scatter_points(spark: SparkSession, root: str) -> DataFrame:
-    """Price-versus-score points in 'success' and 'fail' series."""
-    return reports.class_scatter_points(_a(spark, root).fact)
-
-
 def price_range_success(spark: SparkSession, root: str) -> DataFrame:
     """Businesses, success share and mean score per price range."""
     return areas.price_range_success(_a(spark, root).fact)

@@ -1,8 +1,8 @@
 """Named tables: external tables over existing folders and stored query results.
 
-A stored table's data folder is the source of truth. The catalog entry is only
-a name for it, so a restarted session re-registers what was committed before
-and rebuilds only what is missing or was left half-written.
+A stored table's committed data folder is the source of truth. The catalog
+entry is only a name for it, so a restarted session re-registers what was
+committed before and builds only what is missing or was left half-written.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from venuelens.sources.storage import is_committed
+from venuelens.sources.storage import latest_committed, new_version_name
 
 
 def ensure_database(spark: SparkSession, database: str) -> str:
@@ -63,30 +63,54 @@ def drop_tables(spark: SparkSession, names: Iterable[str], database: str | None
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
 
 
+def stored_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The committed data folder of a stored table, or None when it has none yet."""
+    return latest_committed(spark, table_dir)
+
+
 def materialize(
     df: DataFrame,
     name: str,
-    path: str,
+    table_dir: str,
     database: str | None = None,
     mode: str = "ignore",
 ) -> DataFrame:
-    """Stores a result as a Parquet table at ``path`` and returns the stored table.
-
-    ``mode="ignore"`` keeps a table whose folder was already committed and only
-    (re)registers its name; a folder left without a commit marker by a stopped
-    job is rewritten. ``mode="overwrite"`` always rewrites. Reading back the
-    stored table cuts the lineage, so later steps restart from storage, not from
-    the raw inputs, when an executor is lost.
+    """Stores a result as a Parquet table under ``table_dir`` and returns the stored table.
+
+    Each write goes to a new version folder under ``table_dir`` and counts only
+    once Spark commits it, so a stopped job leaves the table either complete or
+    absent, and two concurrent writers never mix their files. ``mode="ignore"``
+    keeps a committed table and only (re)registers its name; ``"overwrite"``
+    writes a new version and points the name at it. Reading back the stored
+    table cuts the lineage, so later steps restart from storage, not from the
+    raw inputs, when an executor is lost.
     """
     spark = df.sparkSession
     if mode not in ("ignore", "overwrite"):
         raise ValueError("mode must be 'ignore' or 'overwrite'")
     if database:
         ensure_database(spark, database)
-    if mode == "overwrite" or not is_committed(spark, path):
-        df.write.mode("overwrite").parquet(path)
-        register_external(spark, name, path, "parquet", database=database, replace=True)
-        spark.catalog.refreshTable(f"{database}.{name}" if database else name)
+    current = stored_version(spark, table_dir)
+    if mode == "overwrite" or current is None:
+        current = f"{table_dir.rstrip('/')}/{new_version_name()}"
+        df.write.mode("errorifexists").parquet(current)
+        register_external(spark, name, current, "parquet", database=database, replace=True)
     else:
-        register_external(spark, name, path, "parquet", database=database, replace=False)
+        registered = _registered_location(spark, name, database)
+        if registered is None or registered.rstrip("/") != _normalize(current):
+            register_external(spark, name, current, "parquet", database=database, replace=True)
     return spark.table(qualified(database, name))
+
+
+def _normalize(path: str) -> str:
+    return path.rstrip("/").removeprefix("file:")
+
+
+def _registered_location(spark: SparkSession, name: str, database: str | None) -> str | None:
+    if not table_exists(spark, name, database):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, name)}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return _normalize(r["data_type"])
+    return None

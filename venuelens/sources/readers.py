@@ -88,12 +88,14 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: Str
 def scan_census_csv(spark: SparkSession, path: str) -> DataFrame:
     """The census CSV: header skipped, 30 fields bound by position to the census schema.
 
-    Quoted fields keep their commas; empty fields are null; codes stay text.
+    Quoted fields keep their commas (and line breaks); empty fields are null;
+    codes stay text.
     """
     return (
         spark.read.schema(CENSUS_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "true")
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )

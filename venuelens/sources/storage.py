@@ -3,14 +3,17 @@
 Everything lives under the shared folder the session names in
 ``spark.checkpoint.dir``, so any executor (and a restarted driver) sees it. A
 folder written by a Spark job counts as complete only when the job committed
-its ``_SUCCESS`` marker; a stopped job leaves no marker, and the folder is
-rewritten on the next run.
+its ``_SUCCESS`` marker. Stored tables keep each write in its own version
+folder, so a stopped job leaves an uncommitted version that readers skip and
+the next run simply writes a new one; nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,9 +36,28 @@ def shared_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def library_fingerprint() -> str:
+    """Hash of this library's code, so stored tables of another version are not reused."""
+    h = hashlib.sha1()
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode("utf-8"))
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
 def source_key(*parts: str) -> str:
-    """A short stable name for a set of input locations."""
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:12]
+    """A short stable name for a set of input locations and the library version."""
+    text = "\n".join([*parts, library_fingerprint()])
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def new_version_name() -> str:
+    """A folder name for one write: sorts by time, unique across writers."""
+    return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -64,6 +86,19 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder under ``table_dir``, or None.
+
+    Versions left without a commit marker by a stopped write are skipped, never
+    removed.
+    """
+    for name in reversed(list_dirs(spark, table_dir)):
+        candidate = f"{table_dir.rstrip('/')}/{name}"
+        if name.startswith("v") and is_committed(spark, candidate):
+            return candidate
+    return None
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
