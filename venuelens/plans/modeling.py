@@ -23,7 +23,9 @@ from venuelens.sources.storage import fresh_workspace
 AREA_MODELS = [("ols", "none", 0.0), ("ridge", "ridge", 1.0)]
 LASSO_PENALTY = 1.0
 
-_TRAIN = F.col("split") == "train"
+
+def _train():
+    return F.col("split") == "train"
 
 
 def _area_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +36,7 @@ def _area_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _coefficients(spark: SparkSession, root: str, penalty: str, reg: float) -> DataFrame:
-    rows = SuccessAnalysis.under(spark, root).area_regression_rows.where(_TRAIN)
+    rows = SuccessAnalysis.under(spark, root).area_regression_rows.where(_train())
     return models.line_coefficients(rows, "x", "y", penalty, reg)
 
 
@@ -54,7 +56,7 @@ def fit_area_lasso(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_area_models(rows: DataFrame) -> dict[str, PipelineModel]:
-    train = rows.where(_TRAIN)
+    train = rows.where(_train())
     return {name: models.fit_area_regression(train, penalty, reg) for name, penalty, reg in AREA_MODELS}
 
 
@@ -139,7 +141,7 @@ def _business_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_business(rows: DataFrame) -> PipelineModel:
-    return models.fit_svm(rows.where(_TRAIN), BUSINESS_FEATURES, label="success_class")
+    return models.fit_svm(rows.where(_train()), BUSINESS_FEATURES, label="success_class")
 
 
 def fit_business_svm(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +170,7 @@ def _area_class_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_area_svm(rows: DataFrame) -> PipelineModel:
-    return models.fit_svm(rows.where(_TRAIN), ["x"], label="label")
+    return models.fit_svm(rows.where(_train()), ["x"], label="label")
 
 
 def fit_area_svm(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +178,7 @@ def fit_area_svm(spark: SparkSession, root: str) -> DataFrame:
     rows = _area_class_rows(spark, root)
     model = _fit_area_svm(rows)
     weights = dict(models.svm_weights(model, ["x"]))
-    n_train = rows.where(_TRAIN).count()
+    n_train = rows.where(_train()).count()
     return spark.createDataFrame(
         [(n_train, weights["(intercept)"], weights["x"])], "n_train bigint, intercept double, weight double"
     )

@@ -25,7 +25,7 @@ def qualified(database: str | None, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
 
 def register_external(
