@@ -64,30 +64,17 @@ def price_range_success(fact: DataFrame) -> DataFrame:
 def flag_success_rates(fact: DataFrame, flags: list[str] | None = None) -> DataFrame:
     """Businesses, share successful and mean score for each flag and value 0/1.
 
-    All flags are measured in one global aggregate over the fact rows (4 numbers
-    per flag and value), and only that single row is unpivoted. Exploding every
-    fact row once per flag before grouping would shuffle 17 times the data.
+    Each fact row is unpivoted into one (flag, value) row per flag and grouped
+    by (flag, value); the aggregate is partial per input partition, so the
+    shuffle carries at most 34 rows per partition.
     """
     flags = flags or FLAGS
-    aggs = []
-    entries = []
-    for name in flags:
-        for value in (0, 1):
-            hit = F.col(name) == value
-            prefix = f"{name}__{value}"
-            aggs += [
-                F.count_if(hit).alias(f"{prefix}__n"),
-                F.avg(F.when(hit, F.col("success_class"))).alias(f"{prefix}__share"),
-                F.avg(F.when(hit, F.col("success_metric"))).alias(f"{prefix}__mean"),
-            ]
-            entries.append(
-                F.struct(
-                    F.lit(name).alias("flag"),
-                    F.lit(value).alias("value"),
-                    F.col(f"{prefix}__n").alias("businesses"),
-                    F.col(f"{prefix}__share").alias("success_share"),
-                    F.col(f"{prefix}__mean").alias("mean_score"),
-                )
-            )
-    one_row = fact.agg(*aggs)
-    return one_row.select(F.inline(F.array(*entries))).where(F.col("businesses") > 0)
+    entries = F.array(
+        *[F.struct(F.lit(name).alias("flag"), F.col(name).alias("value")) for name in flags]
+    )
+    long = fact.select("success_class", "success_metric", F.inline(entries))
+    return long.groupBy("flag", "value").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.avg("success_class").alias("success_share"),
+        F.avg("success_metric").alias("mean_score"),
+    )

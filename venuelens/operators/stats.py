@@ -15,49 +15,55 @@ from venuelens.functions import col, pair_count, pearson
 APPROX_ACCURACY = 10_000
 
 
-def _screen_entries(features: Sequence[str], target: str, prefix: str, extra: dict[str, str]):
-    aggs = []
+def _pairs(screens: Sequence[tuple[str, Sequence[str], str]]):
+    """One struct per (screen, feature, target): its position and the (x, y) pair as doubles."""
     entries = []
-    for i, name in enumerate(features):
-        key = f"{prefix}{i}"
-        aggs += [
-            pair_count(col(name), col(target)).alias(f"{key}_n"),
-            pearson(col(name), col(target)).alias(f"{key}_r"),
-        ]
-        entries.append(
-            F.struct(
-                *[F.lit(v).alias(k) for k, v in extra.items()],
-                F.lit(name).alias("feature"),
-                *([F.lit(target).alias("target")] if "screen" in extra else []),
-                F.col(f"{key}_n").alias("n"),
-                F.col(f"{key}_r").alias("r"),
+    for screen, features, target in screens:
+        for name in features:
+            entries.append(
+                F.struct(
+                    F.lit(len(entries)).alias("ordinal"),
+                    F.lit(screen).alias("screen"),
+                    F.lit(name).alias("feature"),
+                    F.lit(target).alias("target"),
+                    col(name).cast("double").alias("x"),
+                    col(target).cast("double").alias("y"),
+                )
             )
-        )
-    return aggs, entries
+    return F.array(*entries)
+
+
+def _screen_rows(df: DataFrame, screens: Sequence[tuple[str, Sequence[str], str]]) -> DataFrame:
+    """(ordinal, screen, feature, target, n, r) for every pair of every screen, from one scan.
+
+    Each fact row is unpivoted into one (x, y) row per pair and grouped by the
+    pair. The aggregate is partial per input partition, so the shuffle carries
+    one row per pair and partition however many rows there are, and the
+    generated code stays small however many pairs are screened.
+    """
+    long = df.select(F.inline(_pairs(screens)))
+    x, y = F.col("x"), F.col("y")
+    return long.groupBy("ordinal", "screen", "feature", "target").agg(
+        pair_count(x, y).alias("n"), pearson(x, y).alias("r")
+    )
 
 
 def correlate(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Pearson r of each feature with the target, one row per feature: (feature, n, r).
 
-    All coefficients come from a single aggregate over one scan; each pair
-    skips rows where either side is null and gives null for a constant side.
+    Each pair skips rows where either side is null; a constant side, or fewer
+    than two rows, gives null.
     """
-    aggs, entries = _screen_entries(features, target, "c", {})
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    rows = _screen_rows(df, [("", features, target)])
+    return rows.orderBy("ordinal").select("feature", "n", "r")
 
 
 def correlation_report(df: DataFrame, screens: Sequence[tuple[str, Sequence[str], str]]) -> DataFrame:
-    """Several screens in one scan: rows of (screen, feature, target, n, r).
+    """Several screens from one scan: rows of (screen, feature, target, n, r).
 
     ``screens`` holds (screen name, features, target) triples.
     """
-    aggs = []
-    entries = []
-    for s, (screen, features, target) in enumerate(screens):
-        a, e = _screen_entries(features, target, f"s{s}_", {"screen": screen})
-        aggs += a
-        entries += e
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return _screen_rows(df, screens).orderBy("ordinal").select("screen", "feature", "target", "n", "r")
 
 
 def non_null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -106,58 +112,58 @@ def exact_percentile(df: DataFrame, value: str, p: float, accuracy: int = APPROX
     v(1 + f) + (p * (n - 1) - f) * (v(2 + f) - v(1 + f)).
 
     Spark's exact ``percentile`` keeps a count per distinct value for the whole
-    input in one task. Here a sketch first brackets the two needed order
-    statistics between approximate quantiles; only the distinct values inside
-    that bracket (about 6 * n / accuracy of them, ties collapsed into counts)
-    are ranked in one task. If the bracket misses, it is widened until it holds,
-    so the answer is always exact.
+    input in one task. Here one pass takes the count and a sketch that brackets
+    the two needed order statistics between approximate quantiles; a second
+    pass counts the values below the bracket; only the distinct values inside
+    it (about 6 * n / accuracy of them, ties collapsed into counts) are ranked
+    in one task. A bracket that misses is widened until it holds, so the answer
+    is always exact.
     """
-    v = F.col(value).cast("double")
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    eps = 1.0 / accuracy
-    n = values.count()
     spark = df.sparkSession
-    schema = "threshold double, n_scored bigint"
-    if n == 0:
-        return spark.createDataFrame([(None, 0)], schema)
-    pos = p * (n - 1)
-    f = int(math.floor(pos))
-    frac = pos - f
-    k1 = f + 1
-    k2 = min(f + 2, n)
-    delta = 3 * eps
-    while True:
-        q_lo = max(0.0, p - delta)
-        q_hi = min(1.0, p + delta)
-        bounds = values.agg(
-            (F.min("v") if q_lo == 0.0 else F.percentile_approx("v", q_lo, accuracy)).alias("lo"),
-            (F.max("v") if q_hi == 1.0 else F.percentile_approx("v", q_hi, accuracy)).alias("hi"),
+    v = F.col("v")
+    values = df.select(F.col(value).cast("double").alias("v")).where(v.isNotNull()).persist()
+    try:
+        eps = 1.0 / accuracy
+        delta = 3 * eps
+        probe = values.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(v).alias("lo0"),
+            F.max(v).alias("hi0"),
+            F.percentile_approx(v, F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta))), accuracy).alias("q"),
         ).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-        ranks = values.agg(
-            F.count_if(F.col("v") < lo).alias("below"),
-            F.count_if(F.col("v") <= hi).alias("upto"),
-        ).first()
-        if ranks["below"] < k1 and ranks["upto"] >= k2:
-            break
-        if q_lo == 0.0 and q_hi == 1.0:
-            break
-        delta *= 4
-    below = ranks["below"]
-    inside = values.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("upto", F.sum("c").over(ordered) + F.lit(below)).withColumn(
-        "start", F.col("upto") - F.col("c") + 1
-    )
-
-    def at(k: int):
-        return F.min(F.when((F.col("start") <= k) & (F.col("upto") >= k), F.col("v")))
-
-    picked = ranked.agg(at(k1).alias("a"), at(k2).alias("b"))
-    return picked.select(
-        (F.col("a") + F.lit(frac) * (F.col("b") - F.col("a"))).alias("threshold"),
-        F.lit(n).cast("bigint").alias("n_scored"),
-    )
+        n = probe["n"]
+        if n == 0:
+            return spark.createDataFrame([(None, 0)], "threshold double, n_scored bigint")
+        pos = p * (n - 1)
+        f = int(math.floor(pos))
+        frac = pos - f
+        k1, k2 = f + 1, min(f + 2, n)
+        lo, hi = probe["q"]
+        while True:
+            ranks = values.agg(F.count_if(v < lo).alias("below"), F.count_if(v <= hi).alias("upto")).first()
+            if (ranks["below"] < k1 and ranks["upto"] >= k2) or (lo == probe["lo0"] and hi == probe["hi0"]):
+                break
+            delta *= 4
+            q_lo, q_hi = max(0.0, p - delta), min(1.0, p + delta)
+            bounds = values.agg(
+                (F.min(v) if q_lo == 0.0 else F.percentile_approx(v, q_lo, accuracy)).alias("lo"),
+                (F.max(v) if q_hi == 1.0 else F.percentile_approx(v, q_hi, accuracy)).alias("hi"),
+            ).first()
+            lo, hi = bounds["lo"], bounds["hi"]
+        inside = values.where(v.between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+        ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = inside.withColumn("upto", F.sum("c").over(ordered) + F.lit(ranks["below"]))
+        ranked = ranked.withColumn("start", F.col("upto") - F.col("c") + 1)
+
+        def at(k: int):
+            return F.min(F.when((F.col("start") <= k) & (F.col("upto") >= k), v))
+
+        picked = ranked.agg(at(k1).alias("a"), at(k2).alias("b")).first()
+    finally:
+        values.unpersist()
+    a, b = picked["a"], picked["b"]
+    threshold = a + frac * (b - a) if frac else a
+    return spark.createDataFrame([(float(threshold), n)], "threshold double, n_scored bigint")
 
 
 def preview(df: DataFrame, order_by: Sequence, n: int = 5) -> DataFrame:
