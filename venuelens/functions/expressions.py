@@ -98,7 +98,8 @@ def pearson(x: Column, y: Column) -> Column:
     x = x.cast("double")
     y = y.cast("double")
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip nulls, so clamp only a defined coefficient.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_count(x: Column, y: Column) -> Column:
@@ -107,7 +108,7 @@ def pair_count(x: Column, y: Column) -> Column:
 
 
 def plain_decimal_text(c: Column) -> Column:
-    """A double as plain decimal text (no exponent) that reads back to the same value."""
+    """A double below 1e8 in magnitude as plain decimal text (no exponent) that reads back to the same value."""
     text = c.cast("decimal(38,30)").cast("string")
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(text, r"\.$", ".0")
