@@ -68,9 +68,12 @@ def county_success_map(counties: DataFrame, normalized: DataFrame) -> DataFrame:
 
     Counties in excluded states are left off the map but still counted in the
     minimum and maximum, because ``normalized`` is computed before this filter.
+    Both sides have one row per county; ``normalized`` is derived from the fact
+    table, so it is not counted up front (that would compute the whole chain
+    twice) and adaptive execution broadcasts it from its measured size.
     """
     mainland = counties.where(~F.lower("state").isin(EXCLUDED_MAP_STATES)).select("county", "state")
-    joined = join_dimension(mainland, normalized, "county", "left")
+    joined = mainland.join(normalized, "county", "left")
     b = map_bin(F.col("norm"))
     return joined.select(
         "county", "state", "mean_score", "norm", b.alias("bin"), bin_color(b).alias("color")
