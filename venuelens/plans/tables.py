@@ -9,7 +9,6 @@ last committed table instead of from the raw reviews.
 from __future__ import annotations
 
 from dataclasses import astuple
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +56,12 @@ class TableStore:
         self.root = (root or workspace(spark, "tables", key)).rstrip("/")
         self.database = database or f"venuelens_{key}"
         self.threshold = threshold
+        self._registered = False
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, **kwargs) -> TableStore:
-        return cls(spark, SourcePaths.under(root), **kwargs)
+    def under(cls, spark: SparkSession, input_root: str, **kwargs) -> TableStore:
+        """The store for inputs kept as ``<input_root>/<table>.parquet``."""
+        return cls(spark, SourcePaths.under(input_root), **kwargs)
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -100,8 +101,10 @@ class TableStore:
 
     # source tables ------------------------------------------------------
 
-    @cached_property
-    def _sources_registered(self) -> bool:
+    def _ensure_sources(self) -> None:
+        """Registers the three source tables once per store (existing names are kept)."""
+        if self._registered:
+            return
         db = self.database
         register_external(self.spark, "restaurants", self.paths.businesses, "parquet", business_schema(), database=db)
         register_external(self.spark, "reviews", self.paths.reviews, "parquet", REVIEW_SCHEMA, database=db)
@@ -114,15 +117,15 @@ class TableStore:
             options={"header": "true", "multiLine": "true"},
             database=db,
         )
-        return True
+        self._registered = True
 
     def register_sources(self) -> DataFrame:
         """Registers restaurants, reviews and census_data; one row per name with its row count."""
-        assert self._sources_registered
+        self._ensure_sources()
         return self.row_counts(SOURCE_TABLES)
 
     def source(self, name: str) -> DataFrame:
-        assert self._sources_registered
+        self._ensure_sources()
         return self.table(name)
 
     # derived tables -----------------------------------------------------
