@@ -181,3 +181,20 @@ def test_wide_score_reads_wide_schema(spark):
     df = spark.createDataFrame([tuple(r[f.name] for f in wide.fields) for r in rows], wide)
     got = {r.business_id: r.success for r in businesses.wide_business_score(df).collect()}
     assert got == {"w1": 12.0, "w2": 0.0, "w3": None}
+
+
+def test_train_test_split_is_disjoint_and_complete(spark):
+    df = spark.range(300).select(F.col("id").cast("string").alias("key"))
+    train, test = features.train_test_split(df, key="key")
+    a = {r.key for r in train.collect()}
+    b = {r.key for r in test.collect()}
+    assert not a & b and len(a | b) == 300
+    rtrain, rtest = features.train_test_split(df)
+    assert rtrain.count() + rtest.count() == 300
+
+
+def test_exclude_states_ignores_case(spark):
+    df = spark.createDataFrame([("01001", "al"), ("02013", "AK"), ("72001", "pr"), ("15001", "Hi")], "county string, state string")
+    assert [r.county for r in reports.exclude_states(df).collect()] == ["01001"]
+    pts = reports.xy_series(df.withColumn("p", F.lit("2")), "p", "county", "state").first()
+    assert (pts.x, pts.y) == (2.0, 1001.0)

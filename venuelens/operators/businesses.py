@@ -19,6 +19,11 @@ def flatten_businesses(businesses: DataFrame) -> DataFrame:
     )
 
 
+def encode_flags(df: DataFrame, flags: list[tuple[str, str]] = FLAG_SOURCES, keep: list | None = None) -> DataFrame:
+    """``keep`` columns plus one 0/1 column per (name, nested boolean path) in ``flags``."""
+    return df.select(*(keep or []), *[flag(F.col(path)).alias(name) for name, path in flags])
+
+
 def business_flags(businesses: DataFrame) -> DataFrame:
     """One row per business record with its price range and 17 attribute flags as 0/1.
 
@@ -27,10 +32,8 @@ def business_flags(businesses: DataFrame) -> DataFrame:
     map-only projection: with a columnar source only the nested fields it names
     are read.
     """
-    flags = [flag(F.col(path)).alias(name) for name, path in FLAG_SOURCES]
-    return businesses.select(
-        *BUSINESS_BASE_COLUMNS, F.col("attributes.PriceRange").alias("pricerange"), *flags
-    )
+    keep = [*BUSINESS_BASE_COLUMNS, F.col("attributes.PriceRange").alias("pricerange")]
+    return encode_flags(businesses, FLAG_SOURCES, keep=keep)
 
 
 def wide_business_score(businesses: DataFrame) -> DataFrame:

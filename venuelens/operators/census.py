@@ -31,6 +31,14 @@ def clean_survey_export(survey: DataFrame) -> DataFrame:
     )
 
 
+def conform_columns(df: DataFrame, mapping: list[tuple[str, str]]) -> DataFrame:
+    """Selects, orders and renames columns: ``mapping`` holds (source name, output name) pairs.
+
+    Names are quoted, so sources such as ``zip.code`` or ``2016_02`` are taken literally.
+    """
+    return df.select(*[col(src).alias(dst) for src, dst in mapping])
+
+
 def _whole_number(c):
     return strip_edges(c).try_cast(CENSUS_DECIMAL)
 
@@ -45,14 +53,17 @@ def build_census(housing: DataFrame, survey_clean: DataFrame) -> DataFrame:
     Both inputs are bounded by the number of postal areas, so this never grows
     with the business or review data.
     """
-    h = housing.select(
-        F.col("regionid").cast("string").alias("regionid"),
-        F.col("regionname").alias("h_regionname"),
-        "city",
-        "state",
-        "metro",
-        "countyname",
-        *[F.col(src) for src, _ in HOUSING_PRICE_SOURCES],
+    h = conform_columns(
+        housing.withColumn("regionid", F.col("regionid").cast("string")),
+        [
+            ("regionid", "regionid"),
+            ("regionname", "h_regionname"),
+            ("city", "city"),
+            ("state", "state"),
+            ("metro", "metro"),
+            ("countyname", "countyname"),
+            *[(src, src) for src, _ in HOUSING_PRICE_SOURCES],
+        ],
     )
     joined = survey_clean.join(
         h, survey_clean["zip_code_tabulation_area"] == h["h_regionname"], "left"

@@ -65,6 +65,28 @@ def with_split(
     return df.withColumn("split", split_label(F.col(key), seed, train_share))
 
 
+def train_test_split(
+    df: DataFrame,
+    key: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = SPLIT_SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test frames.
+
+    With a ``key`` the split is the seeded hash split of ``with_split`` and does
+    not depend on partitioning; without one it is Spark's seeded ``randomSplit``,
+    which is only reproducible for the same partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
+        return train, test
+    labelled = with_split(df, key, seed, train_share)
+    return (
+        labelled.where(F.col("split") == "train").drop("split"),
+        labelled.where(F.col("split") == "test").drop("split"),
+    )
+
+
 def area_regression_rows(area_means: DataFrame) -> DataFrame:
     """Complete postal-code rows for the price regression: zipcode, x (price), y (mean score)."""
     return area_means.where(F.col("success_metric").isNotNull() & col("2016_02").isNotNull()).select(

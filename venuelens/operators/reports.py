@@ -63,6 +63,16 @@ def bin_color(bin_):
     return F.coalesce(F.get(F.array(*[F.lit(c) for c in MAP_COLORS]), bin_), F.lit(NO_DATA_COLOR))
 
 
+def exclude_states(df: DataFrame, codes: list[str] = EXCLUDED_MAP_STATES, state: str = "state") -> DataFrame:
+    """Drops rows whose state code, in any case, is one of ``codes``."""
+    return df.where(~F.lower(F.col(state)).isin([c.lower() for c in codes]))
+
+
+def xy_series(df: DataFrame, x: str, y: str, key: str) -> DataFrame:
+    """One (key, x, y) point per row, x and y as doubles, for a scatter plot."""
+    return df.select(key, col(x).cast("double").alias("x"), col(y).cast("double").alias("y"))
+
+
 def county_success_map(counties: DataFrame, normalized: DataFrame) -> DataFrame:
     """Every mainland county with its normalised score, bin and colour.
 
@@ -72,7 +82,7 @@ def county_success_map(counties: DataFrame, normalized: DataFrame) -> DataFrame:
     table, so it is not counted up front (that would compute the whole chain
     twice) and adaptive execution broadcasts it from its measured size.
     """
-    mainland = counties.where(~F.lower("state").isin(EXCLUDED_MAP_STATES)).select("county", "state")
+    mainland = exclude_states(counties).select("county", "state")
     joined = mainland.join(normalized, "county", "left")
     b = map_bin(F.col("norm"))
     return joined.select(

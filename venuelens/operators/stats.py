@@ -166,6 +166,15 @@ def exact_percentile(df: DataFrame, value: str, p: float, accuracy: int = APPROX
     return spark.createDataFrame([(float(threshold), n)], "threshold double, n_scored bigint")
 
 
+def success_threshold(df: DataFrame, value: str = "success_metric", p: float = 0.7, exact: bool = False) -> DataFrame:
+    """The p-th percentile of a score, the origin of the success threshold.
+
+    ``exact=False`` gives the sketch value the original threshold came from;
+    ``exact=True`` the interpolated exact percentile.
+    """
+    return exact_percentile(df, value, p) if exact else approx_percentile(df, value, p)
+
+
 def preview(df: DataFrame, order_by: Sequence, n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order; ``n = 0`` keeps only the columns.
 

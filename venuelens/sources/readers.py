@@ -80,6 +80,11 @@ def scan_reviews(
     return _reader(spark, schema or REVIEW_SCHEMA, recursive, options).format(fmt).load(path)
 
 
+def scan_recursive(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Files of one format in ``path`` and every subfolder below it; folder names add no columns."""
+    return _reader(spark, schema, True, None).format(fmt).load(path)
+
+
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """Any of the postal-area tables (housing prices, survey export, crosswalk, counties)."""
     return _reader(spark, schema, False, None).format(fmt).load(path)
