@@ -17,7 +17,7 @@ from venuelens.operators import features, models, stats
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.schemas import BUSINESS_FEATURES, FACT_COLUMNS
 from venuelens.sources.sinks import write_csv
-from venuelens.sources.storage import fresh_workspace
+from venuelens.sources.storage import fresh_workspace, stage
 
 # Area regressions: name, penalty, strength. The penalised one is ridge.
 AREA_MODELS = [("ols", "none", 0.0), ("ridge", "ridge", 1.0)]
@@ -28,13 +28,17 @@ def _train():
     return F.col("split") == "train"
 
 
-def _area_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Complete (zipcode, 2016_02, y, split) rows of the area regression."""
-    means = SuccessAnalysis.under(spark, root).area_means
+def _complete_area_rows(means: DataFrame) -> DataFrame:
     complete = means.where(F.col("success_metric").isNotNull() & col("2016_02").isNotNull())
     return features.with_split(complete.select("zipcode", col("2016_02"), F.col("success_metric").alias("y")), "zipcode")
 
 
+def _area_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Complete (zipcode, 2016_02, y, split) rows of the area regression, staged once."""
+    means = SuccessAnalysis.under(spark, root).area_means
+    return stage(_complete_area_rows(means), fresh_workspace(spark, "staged", "area_rows"))
+
+
 def _coefficients(spark: SparkSession, root: str, penalty: str, reg: float) -> DataFrame:
     rows = SuccessAnalysis.under(spark, root).area_regression_rows.where(_train())
     return models.line_coefficients(rows, "x", "y", penalty, reg)
@@ -95,9 +99,9 @@ def area_price_regression_job(spark: SparkSession, root: str, out: str | None =
     ones are dropped) and one model folder per fit under ``out``.
     """
     out = out or fresh_workspace(spark, "jobs", "area_price_regression")
-    means = SuccessAnalysis.under(spark, root).area_means
+    means = stage(SuccessAnalysis.under(spark, root).area_means, f"{out}/area_means")
     write_csv(stats.non_null_counts(means), f"{out}/non_null_counts")
-    rows = _area_rows(spark, root)
+    rows = stage(_complete_area_rows(means), f"{out}/area_rows")
     fitted = _fit_area_models(rows)
     coefs = []
     for name, model in fitted.items():
@@ -137,7 +141,8 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _business_rows(spark: SparkSession, root: str) -> DataFrame:
-    return SuccessAnalysis.under(spark, root).business_feature_rows
+    rows = SuccessAnalysis.under(spark, root).business_feature_rows
+    return stage(rows, fresh_workspace(spark, "staged", "business_feature_rows"))
 
 
 def _fit_business(rows: DataFrame) -> PipelineModel:
@@ -153,9 +158,9 @@ def fit_business_svm(spark: SparkSession, root: str) -> DataFrame:
 def business_svm_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole business classifier: coverage report, split, fit, error rates, ranking metrics, saved model."""
     out = out or fresh_workspace(spark, "jobs", "business_svm")
-    analysis = SuccessAnalysis.under(spark, root)
-    write_csv(stats.non_null_counts(analysis.fact, FACT_COLUMNS), f"{out}/non_null_counts")
-    rows = analysis.business_feature_rows
+    fact = stage(SuccessAnalysis.under(spark, root).fact, f"{out}/fact")
+    write_csv(stats.non_null_counts(fact, FACT_COLUMNS), f"{out}/non_null_counts")
+    rows = stage(features.with_split(features.business_feature_rows(fact), "business_id"), f"{out}/feature_rows")
     model = _fit_business(rows)
     model.write().save(f"{out}/model")
     scored = model.transform(rows).withColumnRenamed("success_class", "label")
@@ -166,7 +171,8 @@ def business_svm_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def _area_class_rows(spark: SparkSession, root: str) -> DataFrame:
-    return SuccessAnalysis.under(spark, root).area_classifier_rows
+    rows = SuccessAnalysis.under(spark, root).area_classifier_rows
+    return stage(rows, fresh_workspace(spark, "staged", "area_classifier_rows"))
 
 
 def _fit_area_svm(rows: DataFrame) -> PipelineModel:
@@ -187,9 +193,9 @@ def fit_area_svm(spark: SparkSession, root: str) -> DataFrame:
 def area_svm_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole area classifier: coverage report, split, fit, error rates, ranking metrics, saved model."""
     out = out or fresh_workspace(spark, "jobs", "area_svm")
-    analysis = SuccessAnalysis.under(spark, root)
-    write_csv(stats.non_null_counts(analysis.area_classes), f"{out}/non_null_counts")
-    rows = _area_class_rows(spark, root)
+    classes = stage(SuccessAnalysis.under(spark, root).area_classes, f"{out}/area_classes")
+    write_csv(stats.non_null_counts(classes), f"{out}/non_null_counts")
+    rows = stage(features.with_split(features.area_classifier_rows(classes), "zipcode"), f"{out}/classifier_rows")
     model = _fit_area_svm(rows)
     model.write().save(f"{out}/model")
     return models.classification_metrics(model.transform(rows))

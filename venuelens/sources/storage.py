@@ -105,3 +105,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def stage(df, folder: str):
+    """Writes ``df`` once to ``folder`` (a new path) and returns it read back from storage.
+
+    Cuts the lineage: later passes, and task retries after a lost executor,
+    restart from the written files instead of recomputing from the raw inputs.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
