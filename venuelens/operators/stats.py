@@ -13,6 +13,8 @@ from venuelens.functions import col, pair_count, pearson
 # Rank accuracy of the approximate percentile sketch: the rank error is at most
 # n / accuracy, well inside the 0.001 * n tolerance the threshold review uses.
 APPROX_ACCURACY = 10_000
+# Most distinct values the exact percentile ranks in one task.
+MAX_BRACKET_VALUES = 1_000_000
 
 
 def _pairs(screens: Sequence[tuple[str, Sequence[str], str]]):
@@ -112,28 +114,29 @@ def exact_percentile(df: DataFrame, value: str, p: float, accuracy: int = APPROX
     v(1 + f) + (p * (n - 1) - f) * (v(2 + f) - v(1 + f)).
 
     Spark's exact ``percentile`` keeps a count per distinct value for the whole
-    input in one task. Here one pass takes the count and a sketch that brackets
-    the two needed order statistics between approximate quantiles; a second
-    pass counts the values below the bracket; only the distinct values inside
-    it (about 6 * n / accuracy of them, ties collapsed into counts) are ranked
-    in one task. A bracket that misses is widened until it holds, so the answer
-    is always exact.
+    input in one task. Here a sketch brackets the two needed order statistics
+    between approximate quantiles, a pass counts the values below the bracket,
+    and only the distinct values inside it are ranked in one task. The sketch's
+    accuracy grows with n so the bracket stays under ``MAX_BRACKET_VALUES``
+    values (ties collapse into counts). A bracket that misses is widened until
+    it holds, so the answer is always exact.
     """
     spark = df.sparkSession
     v = F.col("v")
     values = df.select(F.col(value).cast("double").alias("v")).where(v.isNotNull()).persist()
     try:
+        extent = values.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo0"), F.max(v).alias("hi0")).first()
+        n = extent["n"]
+        if n == 0:
+            return spark.createDataFrame([(None, 0)], "threshold double, n_scored bigint")
+        # The bracket holds about 6 * n / accuracy values: scale the sketch so it
+        # never exceeds MAX_BRACKET_VALUES, however large n grows.
+        accuracy = max(accuracy, math.ceil(6 * n / MAX_BRACKET_VALUES))
         eps = 1.0 / accuracy
         delta = 3 * eps
         probe = values.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(v).alias("lo0"),
-            F.max(v).alias("hi0"),
             F.percentile_approx(v, F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta))), accuracy).alias("q"),
         ).first()
-        n = probe["n"]
-        if n == 0:
-            return spark.createDataFrame([(None, 0)], "threshold double, n_scored bigint")
         pos = p * (n - 1)
         f = int(math.floor(pos))
         frac = pos - f
@@ -141,7 +144,7 @@ def exact_percentile(df: DataFrame, value: str, p: float, accuracy: int = APPROX
         lo, hi = probe["q"]
         while True:
             ranks = values.agg(F.count_if(v < lo).alias("below"), F.count_if(v <= hi).alias("upto")).first()
-            if (ranks["below"] < k1 and ranks["upto"] >= k2) or (lo == probe["lo0"] and hi == probe["hi0"]):
+            if (ranks["below"] < k1 and ranks["upto"] >= k2) or (lo == extent["lo0"] and hi == extent["hi0"]):
                 break
             delta *= 4
             q_lo, q_hi = max(0.0, p - delta), min(1.0, p + delta)
