@@ -60,6 +60,9 @@ CASES = {
     "area_regression_metrics": (modeling.area_regression_metrics, sql.AREA_REGRESSION_METRICS_SQL),
     "area_price_regression_job": (modeling.area_price_regression_job, sql.AREA_PRICE_REGRESSION_JOB_SQL),
     "save_and_reload_model": (modeling.save_and_reload_model, sql.SAVE_AND_RELOAD_MODEL_SQL),
+    "success_by_state": (queries.success_by_state, sql.SUCCESS_BY_STATE_SQL),
+    "county_success_weighted": (queries.county_success_weighted, sql.COUNTY_SUCCESS_WEIGHTED_SQL),
+    "review_votes_success": (queries.review_votes_success, sql.REVIEW_VOTES_SUCCESS_SQL),
 }
 
 

@@ -61,6 +61,15 @@ def price_range_success(fact: DataFrame) -> DataFrame:
     )
 
 
+def state_success(fact: DataFrame) -> DataFrame:
+    """Businesses, share successful and mean score per state of the postal area (null is a group)."""
+    return fact.groupBy("state").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.avg("success_class").alias("success_share"),
+        F.avg("success_metric").alias("mean_score"),
+    )
+
+
 def flag_success_rates(fact: DataFrame, flags: list[str] | None = None) -> DataFrame:
     """Businesses, share successful and mean score for each flag and value 0/1.
 

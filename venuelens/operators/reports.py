@@ -28,6 +28,27 @@ def business_scores_by_county(fact: DataFrame, crosswalk: DataFrame) -> DataFram
     return joined.select("county", "zipcode", "business_id", "success_metric")
 
 
+def weighted_county_scores(fact: DataFrame, crosswalk: DataFrame, weight: str = "bus_ratio") -> DataFrame:
+    """Per county: crosswalked rows, total weight and the weight-averaged score.
+
+    Each business row counts in each county its postal code touches by that
+    county's share of the postal code's business addresses, so a postal code
+    split between counties is not counted whole in every one of them. Rows
+    with a null score or weight are left out of the average.
+    """
+    scores = fact.select("zipcode", "success_metric")
+    cw = crosswalk.select("zip", "county", F.col(weight).alias("w"))
+    joined = join_dimension(scores, cw, scores["zipcode"] == cw["zip"], "inner")
+    both = F.col("success_metric").isNotNull() & F.col("w").isNotNull()
+    return joined.groupBy("county").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(both, F.col("w"))).alias("weight"),
+        F.try_divide(
+            F.sum(F.when(both, F.col("w") * F.col("success_metric"))), F.sum(F.when(both, F.col("w")))
+        ).alias("weighted_mean_score"),
+    )
+
+
 def county_mean_score(county_scores: DataFrame) -> DataFrame:
     """Per county: crosswalked rows and the unweighted mean score (nulls skipped)."""
     return county_scores.groupBy("county").agg(

@@ -59,3 +59,19 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     null when no day is valid).
     """
     return finish_summary(review_partials(reviews))
+
+
+VOTE_COLUMNS = ["funny_votes", "useful_votes", "cool_votes"]
+
+
+def review_votes(reviews: DataFrame) -> DataFrame:
+    """Per business: total funny, useful and cool votes over its delivered reviews.
+
+    Reviews without votes add nothing; a business whose reviews carry no votes
+    at all gets nulls. Algebraic, so combined map-side like the summary.
+    """
+    return reviews.groupBy("business_id").agg(
+        F.sum("votes.funny").cast("bigint").alias("funny_votes"),
+        F.sum("votes.useful").cast("bigint").alias("useful_votes"),
+        F.sum("votes.cool").cast("bigint").alias("cool_votes"),
+    )

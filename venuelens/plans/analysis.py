@@ -137,6 +137,10 @@ class SuccessAnalysis:
     def county_map(self) -> DataFrame:
         return reports.county_success_map(self.counties, self.county_normalized)
 
+    @cached_property
+    def votes(self) -> DataFrame:
+        return reviews.review_votes(self.review_records)
+
     def scores(self) -> DataFrame:
         """Non-null success scores of the merged table (closed businesses included)."""
         return self.merged.select("success_metric").where(F.col("success_metric").isNotNull())

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions import col, pair_count, pearson
-from venuelens.operators import areas, businesses, features, stats
+from venuelens.operators import areas, businesses, features, reports, stats
+from venuelens.operators.reviews import VOTE_COLUMNS
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.schemas import ATTRIBUTE_SCREEN, CENSUS_COLUMNS, CENSUS_SCREEN, FACT_COLUMNS
 
@@ -196,3 +197,29 @@ def train_test_split_fact(spark: SparkSession, root: str) -> DataFrame:
 def area_regression_split(spark: SparkSession, root: str) -> DataFrame:
     """Complete postal-code regression rows with their hash split."""
     return _a(spark, root).area_regression_rows.select("zipcode", "x", "y", "split")
+
+
+# further analyses ----------------------------------------------------------
+
+
+def success_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses, success share and mean score per state of the postal area."""
+    return areas.state_success(_a(spark, root).fact)
+
+
+def county_success_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """County scores weighted by each county's share of a postal code's business addresses."""
+    a = _a(spark, root)
+    return reports.weighted_county_scores(a.fact, a.crosswalk)
+
+
+def review_votes_success(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of per-business review vote totals with the success score and class.
+
+    Votes are summed per business before the join, so a fact row (repeated
+    records count again) carries its business's totals.
+    """
+    a = _a(spark, root)
+    rows = a.fact.select("business_id", "success_metric", "success_class").join(a.votes, "business_id", "left")
+    screens = [("votes_metric", VOTE_COLUMNS, "success_metric"), ("votes_class", VOTE_COLUMNS, "success_class")]
+    return stats.correlation_report(rows, screens)

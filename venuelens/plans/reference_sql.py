@@ -328,3 +328,30 @@ BUILD_ALL_TABLES_SQL = with_chain(
     )
 )
 REVIEWS_SQL = "SELECT review_id, business_id, user_id, stars, date, text, votes FROM reviews"
+SUCCESS_BY_STATE_SQL = with_chain(
+    "SELECT state, count(*) AS businesses, avg(success_class) AS success_share, "
+    "avg(success_metric) AS mean_score FROM fact GROUP BY state"
+)
+COUNTY_SUCCESS_WEIGHTED_SQL = with_chain(
+    """SELECT z.county, count(*) AS "rows",
+  sum(CASE WHEN f.success_metric IS NOT NULL AND z.bus_ratio IS NOT NULL THEN z.bus_ratio END) AS weight,
+  sum(CASE WHEN f.success_metric IS NOT NULL AND z.bus_ratio IS NOT NULL THEN z.bus_ratio * f.success_metric END)
+    / nullif(sum(CASE WHEN f.success_metric IS NOT NULL AND z.bus_ratio IS NOT NULL THEN z.bus_ratio END), 0)
+    AS weighted_mean_score
+FROM fact f JOIN zip_county z ON f.zipcode = z.zip GROUP BY z.county"""
+)
+_VOTES = """votes_rows AS (
+  SELECT f.success_metric, f.success_class, v.funny_votes, v.useful_votes, v.cool_votes
+  FROM fact f LEFT JOIN (
+    SELECT business_id, CAST(sum(votes.funny) AS BIGINT) AS funny_votes,
+      CAST(sum(votes.useful) AS BIGINT) AS useful_votes, CAST(sum(votes.cool) AS BIGINT) AS cool_votes
+    FROM reviews GROUP BY business_id
+  ) v ON f.business_id = v.business_id
+)"""
+REVIEW_VOTES_SUCCESS_SQL = with_chain(
+    "SELECT * FROM (WITH " + _VOTES + "\n"
+    + _report_screen("votes_metric", "votes_rows", ["funny_votes", "useful_votes", "cool_votes"], "success_metric")
+    + "\nUNION ALL\n"
+    + _report_screen("votes_class", "votes_rows", ["funny_votes", "useful_votes", "cool_votes"], "success_class")
+    + ")"
+)
