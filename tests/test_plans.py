@@ -6,7 +6,10 @@ import contextlib
 import io
 
 from support import data_dir
-from venuelens.plans import queries
+from venuelens.operators import stats
+from venuelens.plans.analysis import SuccessAnalysis
+from venuelens.plans.queries import BUSINESS_SCREENS
+from venuelens.schemas import CENSUS_SCREEN
 
 
 def plan_text(df) -> str:
@@ -16,8 +19,12 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
-def test_fact_plan_has_no_python_and_prunes_review_text(spark):
-    plan = plan_text(queries.corr_census_class(spark, data_dir("sf0.01")))
+def _raw(spark):
+    return SuccessAnalysis.under(spark, data_dir("sf0.01"))
+
+
+def test_fact_chain_has_no_python_and_prunes_review_text(spark):
+    plan = plan_text(stats.correlate(_raw(spark).fact, CENSUS_SCREEN, "success_class"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert node not in plan
     assert "text:string" not in plan
@@ -25,12 +32,20 @@ def test_fact_plan_has_no_python_and_prunes_review_text(spark):
 
 
 def test_correlation_report_scans_each_input_once(spark):
-    plan = plan_text(queries.correlation_report(spark, data_dir("sf0.01")))
+    plan = plan_text(stats.correlation_report(_raw(spark).fact, BUSINESS_SCREENS))
     scans = [line for line in plan.splitlines() if line.strip().startswith("(") and "Scan parquet" in line]
     assert len(scans) == 4  # businesses, reviews, survey export, housing prices
 
 
 def test_review_summary_aggregates_before_the_shuffle(spark):
-    plan = plan_text(queries.established_businesses(spark, data_dir("sf0.01")))
+    plan = plan_text(_raw(spark).summary)
     tree = plan.split("\n\n")[0]
-    assert "HashAggregate" in tree and "Exchange" in tree
+    assert tree.index("HashAggregate") < tree.index("Exchange") < tree.rindex("HashAggregate")
+
+
+def test_stored_analysis_reads_the_stored_fact(spark):
+    stored = SuccessAnalysis.under(spark, data_dir("sf0.01"), stored=True)
+    plan = plan_text(stats.correlate(stored.fact, CENSUS_SCREEN, "success_class"))
+    scans = [line for line in plan.splitlines() if line.strip().startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 1
+    assert "census_rest_success" in plan

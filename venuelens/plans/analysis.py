@@ -1,10 +1,12 @@
-"""The success analysis as one set of lazy DataFrames over the raw inputs.
-
-``SuccessAnalysis`` wires the operators together: every method returns a lazy
-frame, built once per instance, so a caller's single action plans the whole
-chain from the raw files and Catalyst prunes whatever that caller does not use.
-Any method can instead start from a stored table (see ``TableStore``) by
-passing that table to the operators directly.
+"""The success analysis as one set of DataFrames over one set of inputs.
+
+``SuccessAnalysis`` wires the operators together. Without a table store every
+frame is lazy over the raw files, so one action plans the whole chain and
+Catalyst prunes what the caller does not use. With a ``TableStore`` the chain
+up to the fact table and the postal-code roll-ups come from stored tables,
+built once and then read by every analysis, so the review table is aggregated
+once rather than once per query, and every query restarts from storage rather
+than from the raw reviews.
 """
 
 from __future__ import annotations
@@ -16,20 +18,33 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import areas, businesses, census, features, reports, reviews, scoring
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_crosswalk, scan_reviews, scan_table
+from venuelens.plans.tables import TableStore
 from venuelens.schemas import SUCCESS_THRESHOLD
 
 
 class SuccessAnalysis:
     """Lazy frames of the restaurant-success analysis over one set of inputs."""
 
-    def __init__(self, spark: SparkSession, paths: SourcePaths, threshold: float = SUCCESS_THRESHOLD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: SourcePaths,
+        threshold: float = SUCCESS_THRESHOLD,
+        store: TableStore | None = None,
+    ):
         self.spark = spark
         self.paths = paths
         self.threshold = threshold
+        self.store = store
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, **kwargs) -> SuccessAnalysis:
-        return cls(spark, SourcePaths.under(root), **kwargs)
+    def under(cls, spark: SparkSession, root: str, stored: bool = False, **kwargs) -> SuccessAnalysis:
+        """The analysis of inputs kept as ``<root>/<table>.parquet``; ``stored`` reads the table store."""
+        paths = SourcePaths.under(root)
+        if stored:
+            threshold = kwargs.get("threshold", SUCCESS_THRESHOLD)
+            kwargs["store"] = TableStore(spark, paths, threshold=threshold)
+        return cls(spark, paths, **kwargs)
 
     # raw inputs
     @cached_property
@@ -67,36 +82,52 @@ class SuccessAnalysis:
 
     @cached_property
     def census(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.census_data()
         return census.build_census(self.housing, self.survey_clean)
 
     # business chain
     @cached_property
     def flags(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.trunc_rest()
         return businesses.business_flags(self.business_records)
 
     @cached_property
     def summary(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.reviews_agg()
         return reviews.review_summary(self.review_records)
 
     @cached_property
     def span(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.rest_rev_merge()
         return scoring.business_review_span(self.flags, self.summary)
 
     @cached_property
     def merged(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.census_rest_merge()
         return scoring.business_census_merge(self.span, self.census)
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.census_rest_success()
         return scoring.success_class(self.merged, self.threshold)
 
     # postal-code grain
     @cached_property
     def area(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.zipcode_success()
         return areas.area_success(self.fact)
 
     @cached_property
     def area_merge(self) -> DataFrame:
+        if self.store is not None:
+            return self.store.zipcode_merge()
         return areas.area_census_merge(self.area, self.census)
 
     @cached_property

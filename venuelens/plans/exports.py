@@ -65,7 +65,7 @@ def export_zip_success_file(spark: SparkSession, root: str) -> DataFrame:
 
     The share is written in plain decimal notation, never with an exponent.
     """
-    area = SuccessAnalysis.under(spark, root).area
+    area = SuccessAnalysis.under(spark, root, stored=True).area
     out = fresh_workspace(spark, "exports", "zip_success")
     write_tsv(area.select("zipcode", "num_restaurants", plain_decimal_text(F.col("success_avg")).alias("success_avg")), out)
     return _read_back(spark, out, ZIP_SUCCESS_FILE, sep="\t", header=False)
@@ -73,7 +73,7 @@ def export_zip_success_file(spark: SparkSession, root: str) -> DataFrame:
 
 def export_mean_success_housing(spark: SparkSession, root: str) -> DataFrame:
     """Mean score and February 2016 price per postal code as headed CSV (_c0, 2016_02, zipcode)."""
-    means = SuccessAnalysis.under(spark, root).area_means
+    means = SuccessAnalysis.under(spark, root, stored=True).area_means
     out = fresh_workspace(spark, "exports", "mean_success_housing")
     write_csv(means.select(F.col("success_metric").alias("_c0"), col("2016_02"), "zipcode"), out)
     return _read_back(spark, out, MEAN_SUCCESS_HOUSING_FILE)
@@ -81,7 +81,7 @@ def export_mean_success_housing(spark: SparkSession, root: str) -> DataFrame:
 
 def export_business_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row's success score and postal code as headed CSV, the county map's input."""
-    fact = SuccessAnalysis.under(spark, root).fact
+    fact = SuccessAnalysis.under(spark, root, stored=True).fact
     out = fresh_workspace(spark, "exports", "business_scores")
     write_csv(fact.select("success_metric", "zipcode"), out)
     return _read_back(spark, out, BUSINESS_SCORES_FILE)
@@ -89,7 +89,7 @@ def export_business_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def county_success_map(spark: SparkSession, root: str) -> DataFrame:
     """Colour table of the county map, written as headed CSV and read back."""
-    table = SuccessAnalysis.under(spark, root).county_map
+    table = SuccessAnalysis.under(spark, root, stored=True).county_map
     out = fresh_workspace(spark, "exports", "county_success_map")
     write_csv(table, out)
     return _read_back(spark, out, COUNTY_MAP_FILE)
@@ -97,7 +97,7 @@ def county_success_map(spark: SparkSession, root: str) -> DataFrame:
 
 def class_scatter_points(spark: SparkSession, root: str) -> DataFrame:
     """Scatter points in 'success'/'fail' series; also exports class, score and price as CSV."""
-    fact = SuccessAnalysis.under(spark, root).fact
+    fact = SuccessAnalysis.under(spark, root, stored=True).fact
     out = fresh_workspace(spark, "exports", "class_scatter")
     write_csv(fact.select("success_class", "success_metric", col("2016_02")), out)
     return reports.class_scatter_points(fact)

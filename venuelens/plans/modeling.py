@@ -35,12 +35,12 @@ def _complete_area_rows(means: DataFrame) -> DataFrame:
 
 def _area_rows(spark: SparkSession, root: str) -> DataFrame:
     """Complete (zipcode, 2016_02, y, split) rows of the area regression, staged once."""
-    means = SuccessAnalysis.under(spark, root).area_means
+    means = SuccessAnalysis.under(spark, root, stored=True).area_means
     return stage(_complete_area_rows(means), fresh_workspace(spark, "staged", "area_rows"))
 
 
 def _coefficients(spark: SparkSession, root: str, penalty: str, reg: float) -> DataFrame:
-    rows = SuccessAnalysis.under(spark, root).area_regression_rows.where(_train())
+    rows = SuccessAnalysis.under(spark, root, stored=True).area_regression_rows.where(_train())
     return models.line_coefficients(rows, "x", "y", penalty, reg)
 
 
@@ -99,7 +99,7 @@ def area_price_regression_job(spark: SparkSession, root: str, out: str | None =
     ones are dropped) and one model folder per fit under ``out``.
     """
     out = out or fresh_workspace(spark, "jobs", "area_price_regression")
-    means = stage(SuccessAnalysis.under(spark, root).area_means, f"{out}/area_means")
+    means = stage(SuccessAnalysis.under(spark, root, stored=True).area_means, f"{out}/area_means")
     write_csv(stats.non_null_counts(means), f"{out}/non_null_counts")
     rows = stage(_complete_area_rows(means), f"{out}/area_rows")
     fitted = _fit_area_models(rows)
@@ -141,7 +141,7 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _business_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = SuccessAnalysis.under(spark, root).business_feature_rows
+    rows = SuccessAnalysis.under(spark, root, stored=True).business_feature_rows
     return stage(rows, fresh_workspace(spark, "staged", "business_feature_rows"))
 
 
@@ -158,7 +158,7 @@ def fit_business_svm(spark: SparkSession, root: str) -> DataFrame:
 def business_svm_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole business classifier: coverage report, split, fit, error rates, ranking metrics, saved model."""
     out = out or fresh_workspace(spark, "jobs", "business_svm")
-    fact = stage(SuccessAnalysis.under(spark, root).fact, f"{out}/fact")
+    fact = SuccessAnalysis.under(spark, root, stored=True).fact
     write_csv(stats.non_null_counts(fact, FACT_COLUMNS), f"{out}/non_null_counts")
     rows = stage(features.with_split(features.business_feature_rows(fact), "business_id"), f"{out}/feature_rows")
     model = _fit_business(rows)
@@ -171,7 +171,7 @@ def business_svm_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def _area_class_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = SuccessAnalysis.under(spark, root).area_classifier_rows
+    rows = SuccessAnalysis.under(spark, root, stored=True).area_classifier_rows
     return stage(rows, fresh_workspace(spark, "staged", "area_classifier_rows"))
 
 
@@ -193,7 +193,7 @@ def fit_area_svm(spark: SparkSession, root: str) -> DataFrame:
 def area_svm_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole area classifier: coverage report, split, fit, error rates, ranking metrics, saved model."""
     out = out or fresh_workspace(spark, "jobs", "area_svm")
-    classes = stage(SuccessAnalysis.under(spark, root).area_classes, f"{out}/area_classes")
+    classes = stage(SuccessAnalysis.under(spark, root, stored=True).area_classes, f"{out}/area_classes")
     write_csv(stats.non_null_counts(classes), f"{out}/non_null_counts")
     rows = stage(features.with_split(features.area_classifier_rows(classes), "zipcode"), f"{out}/classifier_rows")
     model = _fit_area_svm(rows)

@@ -1,7 +1,8 @@
 """Named analysis queries: each takes a session and the folder holding the raw inputs.
 
-Every function reads the whole input tables and returns a lazy DataFrame
-(queries that fit a model run that fit when called). Inputs are expected as
+Every function reads the whole input tables, through the stored tables built
+from them once (see ``TableStore``), and returns a DataFrame (queries that fit
+a model run that fit when called). Inputs are expected as
 ``<root>/<table>.parquet``; use ``SuccessAnalysis`` with ``SourcePaths`` for
 other layouts.
 """
@@ -30,7 +31,8 @@ BUSINESS_SCREENS = [
 
 
 def _a(spark: SparkSession, root: str) -> SuccessAnalysis:
-    return SuccessAnalysis.under(spark, root)
+    """The analysis over the stored tables of these inputs (built on first use)."""
+    return SuccessAnalysis.under(spark, root, stored=True)
 
 
 # census -----------------------------------------------------------------

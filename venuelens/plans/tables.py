@@ -23,7 +23,13 @@ from venuelens.schemas import (
 from venuelens.sources.catalog import materialize, qualified, register_external
 from venuelens.sources.readers import SourcePaths, scan_census_csv, scan_table
 from venuelens.sources.sinks import write_csv
-from venuelens.sources.storage import latest_committed, new_version_name, source_key, workspace
+from venuelens.sources.storage import (
+    input_fingerprint,
+    latest_committed,
+    new_version_name,
+    source_key,
+    workspace,
+)
 
 # Stored tables in the order they are built.
 BUILD_ORDER = [
@@ -50,7 +56,7 @@ class TableStore:
         database: str | None = None,
         threshold: float = SUCCESS_THRESHOLD,
     ):
-        key = source_key(*astuple(paths), repr(threshold))
+        key = source_key(*astuple(paths), input_fingerprint(spark, *astuple(paths)), repr(threshold))
         self.spark = spark
         self.paths = paths
         self.root = (root or workspace(spark, "tables", key)).rstrip("/")

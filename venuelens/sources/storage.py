@@ -99,6 +99,23 @@ def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Total size, file count and newest modification time of each input location.
+
+    Part of a stored table's key, so tables built from inputs that have since
+    changed are not reused.
+    """
+    parts = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(p)
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+    return "|".join(parts)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
