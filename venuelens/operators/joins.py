@@ -37,7 +37,13 @@ def join_dimension(
     on: Column | str | list[str],
     how: str = "inner",
     max_rows: int | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Joins a large frame with a dimension, broadcasting the dimension when proven small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    """Joins a large frame with a dimension, broadcasting the dimension when proven small.
+
+    ``broadcast`` passes a decision already taken for this dimension (a stream
+    checks its static census once, not once per micro-batch).
+    """
+    small = fits_broadcast(dim, max_rows) if broadcast is None else broadcast
+    side = F.broadcast(dim) if small else dim
     return fact.join(side, on, how)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.operators import businesses, census, reviews, scoring
+from venuelens.operators.joins import fits_broadcast
 from venuelens.schemas import SUCCESS_THRESHOLD
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_table
 from venuelens.streaming.versioned import VersionedTable
@@ -67,6 +68,7 @@ class FactRefresher:
         self.flags = businesses.business_flags(scan_businesses(spark, paths.businesses))
         survey = census.clean_survey_export(scan_table(spark, paths.survey_export))
         self.census = census.build_census(scan_table(spark, paths.housing_prices), survey)
+        self.small_census = fits_broadcast(self.census)
 
     def fact_rows_for(self, summary: DataFrame, touched: DataFrame) -> DataFrame:
         """Fact rows of the touched business ids from their current summary.
@@ -76,7 +78,7 @@ class FactRefresher:
         """
         flags = self.flags.join(touched, "business_id", "left_semi")
         current = summary.join(touched, "business_id", "left_semi")
-        return scoring.success_table(flags, current, self.census, self.threshold)
+        return scoring.success_table(flags, current, self.census, self.threshold, self.small_census)
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Merges a review batch and replaces the fact rows of the businesses it touched."""
