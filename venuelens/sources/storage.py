@@ -99,21 +99,26 @@ def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
-def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Total size, file count and newest modification time of each input location.
-
-    Part of a stored table's key, so tables built from inputs that have since
-    changed are not reused.
-    """
-    parts = []
+def input_sizes(spark: SparkSession, *paths: str) -> list[tuple[str, int, int, int]]:
+    """(path, total bytes, file count, modification time) of each input location; -1s when missing."""
+    out = []
     for path in paths:
         fs, p = _fs_path(spark, path)
         if not fs.exists(p):
-            parts.append(f"{path}:missing")
+            out.append((path, -1, -1, -1))
             continue
         summary = fs.getContentSummary(p)
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
-    return "|".join(parts)
+        out.append((path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return out
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Size, file count and modification time of each input location, as one string.
+
+    Part of a stored table's key, so tables built from inputs that have since
+    changed are not reused.
+    """
+    return "|".join(":".join(str(x) for x in entry) for entry in input_sizes(spark, *paths))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
