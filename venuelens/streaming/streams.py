@@ -112,12 +112,15 @@ def review_stream(
             touched = updated.select("business_id")
             rows = scoring.success_table(
                 flags.join(touched, "business_id", "left_semi"), summary, census_table, threshold, small_census
-            )
-            tables.fact.replace_keys(rows, "business_id", tag)
-            if "area" in outputs:
-                zips = rows.select("zipcode").distinct()
-                in_zips = tables.fact.read().join(zips, "zipcode", "left_semi")
-                tables.area.replace_keys(areas.area_success(in_zips), "zipcode", tag)
+            ).persist()
+            try:
+                tables.fact.replace_keys(rows, "business_id", tag)
+                if "area" in outputs:
+                    zips = rows.select("zipcode").distinct()
+                    in_zips = tables.fact.read().join(zips, "zipcode", "left_semi")
+                    tables.area.replace_keys(areas.area_success(in_zips), "zipcode", tag)
+            finally:
+                rows.unpersist()
         finally:
             updated.unpersist()
 

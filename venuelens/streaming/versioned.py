@@ -26,23 +26,24 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _committed(self) -> list[tuple[int, str, str]]:
+    def _versions(self) -> list[tuple[int, str, str]]:
+        """(seq, tag, path) of every version folder, committed or not, oldest first."""
         out = []
         for name in list_dirs(self.spark, self.folder):
             parts = name.split("-")
-            if len(parts) < 3 or not parts[0].startswith("v"):
-                continue
-            path = f"{self.folder}/{name}"
-            if is_committed(self.spark, path):
-                out.append((int(parts[0][1:]), "-".join(parts[1:-1]), path))
+            if len(parts) >= 3 and parts[0].startswith("v") and parts[0][1:].isdigit():
+                out.append((int(parts[0][1:]), "-".join(parts[1:-1]), f"{self.folder}/{name}"))
         return sorted(out)
 
     def latest_path(self) -> str | None:
-        versions = self._committed()
-        return versions[-1][2] if versions else None
+        """The newest committed version; only the newest folders are checked for a marker."""
+        for _, _, path in reversed(self._versions()):
+            if is_committed(self.spark, path):
+                return path
+        return None
 
     def applied(self, tag: str) -> bool:
-        return any(t == str(tag) for _, t, _ in self._committed())
+        return any(t == str(tag) and is_committed(self.spark, p) for _, t, p in self._versions())
 
     def read(self) -> DataFrame | None:
         path = self.latest_path()
@@ -50,7 +51,7 @@ class VersionedTable:
 
     def write_next(self, df: DataFrame, tag: str) -> str:
         """Writes ``df`` as the next version tagged ``tag`` and returns its folder."""
-        versions = self._committed()
+        versions = self._versions()
         seq = versions[-1][0] + 1 if versions else 0
         path = f"{self.folder}/v{seq:010d}-{tag}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
