@@ -63,6 +63,7 @@ CASES = {
     "success_by_state": (queries.success_by_state, sql.SUCCESS_BY_STATE_SQL),
     "county_success_weighted": (queries.county_success_weighted, sql.COUNTY_SUCCESS_WEIGHTED_SQL),
     "review_votes_success": (queries.review_votes_success, sql.REVIEW_VOTES_SUCCESS_SQL),
+    "review_rating_drift": (queries.review_rating_drift, sql.REVIEW_RATING_DRIFT_SQL),
 }
 
 

@@ -75,3 +75,24 @@ def review_votes(reviews: DataFrame) -> DataFrame:
         F.sum("votes.useful").cast("bigint").alias("useful_votes"),
         F.sum("votes.cool").cast("bigint").alias("cool_votes"),
     )
+
+
+def rating_drift(reviews: DataFrame) -> DataFrame:
+    """Per business: mean stars in its first and last review year, and the change.
+
+    Only reviews with a valid day and a 1-5 rating count. Both steps are
+    grouped aggregates with map-side combining: per (business, year) means,
+    then the first and last year's mean per business.
+    """
+    year = F.year(parse_iso_day(F.col("date")))
+    valid = reviews.select("business_id", year.alias("year"), F.col("stars")).where(
+        F.col("year").isNotNull() & F.col("stars").between(1, 5)
+    )
+    per_year = valid.groupBy("business_id", "year").agg(F.avg("stars").alias("mean_stars"))
+    drift = per_year.groupBy("business_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min_by("mean_stars", "year").alias("first_mean_stars"),
+        F.max_by("mean_stars", "year").alias("last_mean_stars"),
+    )
+    return drift.withColumn("change", F.col("last_mean_stars") - F.col("first_mean_stars"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions import col, pair_count, pearson
-from venuelens.operators import areas, businesses, features, reports, stats
+from venuelens.operators import areas, businesses, features, reports, reviews, stats
 from venuelens.operators.reviews import VOTE_COLUMNS
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.schemas import ATTRIBUTE_SCREEN, CENSUS_COLUMNS, CENSUS_SCREEN, FACT_COLUMNS
@@ -225,3 +225,8 @@ def review_votes_success(spark: SparkSession, root: str) -> DataFrame:
     rows = a.fact.select("business_id", "success_metric", "success_class").join(a.votes, "business_id", "left")
     screens = [("votes_metric", VOTE_COLUMNS, "success_metric"), ("votes_class", VOTE_COLUMNS, "success_class")]
     return stats.correlation_report(rows, screens)
+
+
+def review_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: mean review stars in its first and last review year, and the change."""
+    return reviews.rating_drift(_a(spark, root).review_records)

@@ -355,3 +355,18 @@ REVIEW_VOTES_SUCCESS_SQL = with_chain(
     + _report_screen("votes_class", "votes_rows", ["funny_votes", "useful_votes", "cool_votes"], "success_class")
     + ")"
 )
+REVIEW_RATING_DRIFT_SQL = f"""
+WITH per_year AS (
+  SELECT business_id, year(d) AS year, avg(stars) AS mean_stars
+  FROM (
+    SELECT business_id, stars,
+      CASE WHEN regexp_matches({_STRIP.format('date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+           THEN CAST(TRY_STRPTIME({_STRIP.format('date')}, '%Y-%m-%d') AS DATE) END AS d
+    FROM reviews
+  ) WHERE d IS NOT NULL AND stars BETWEEN 1 AND 5
+  GROUP BY business_id, year(d)
+)
+SELECT business_id, min(year) AS first_year, max(year) AS last_year,
+  arg_min(mean_stars, year) AS first_mean_stars, arg_max(mean_stars, year) AS last_mean_stars,
+  arg_max(mean_stars, year) - arg_min(mean_stars, year) AS change
+FROM per_year GROUP BY business_id"""
