@@ -8,9 +8,11 @@ last committed table instead of from the raw reviews.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelens.operators import areas, businesses, census, reviews, scoring
 from venuelens.schemas import (
@@ -172,8 +174,12 @@ class TableStore:
         return self.row_counts(BUILD_ORDER)
 
     def row_counts(self, names: list[str]) -> DataFrame:
-        rows = [(n, self.table(n).count()) for n in names]
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        """(table_name, row_count) per table, all counted in one job."""
+        counts = [
+            self.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+            for n in names
+        ]
+        return functools.reduce(DataFrame.unionByName, counts)
 
     def read_census(self) -> DataFrame:
         """The census CSV read back by position with the census names and types."""
