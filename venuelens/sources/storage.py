@@ -137,3 +137,16 @@ def stage(df, folder: str):
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def write_once(spark: SparkSession, folder: str, build):
+    """The committed table under ``folder``, written from ``build()`` the first time only.
+
+    For static inputs of a long-running job: read once, then every batch (and a
+    restarted job) reads the same committed copy.
+    """
+    current = latest_committed(spark, folder)
+    if current is None:
+        current = f"{folder.rstrip('/')}/{new_version_name()}"
+        build().write.mode("errorifexists").parquet(current)
+    return spark.read.parquet(current)

@@ -7,7 +7,8 @@ New reviews arrive as disjoint batches. Instead of rebuilding from every review:
   summary after any batching equals the summary of all reviews so far;
 * ``FactRefresher`` also recomputes the fact rows of exactly the businesses a
   batch touched and replaces them in the stored fact table, leaving every other
-  business's rows as they are.
+  business's rows as they are. The static business flags and census are
+  written once and read back by every batch.
 
 Applied batch ids are recorded with each stored version, so retrying a batch
 after a failed run changes nothing.
@@ -21,6 +22,7 @@ from venuelens.operators import businesses, census, reviews, scoring
 from venuelens.operators.joins import fits_broadcast
 from venuelens.schemas import SUCCESS_THRESHOLD
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_table
+from venuelens.sources.storage import write_once
 from venuelens.streaming.versioned import VersionedTable
 
 
@@ -65,9 +67,17 @@ class FactRefresher:
         folder = folder.rstrip("/")
         self.summary = ReviewSummaryStore(spark, f"{folder}/summary")
         self.fact = VersionedTable(spark, f"{folder}/fact")
-        self.flags = businesses.business_flags(scan_businesses(spark, paths.businesses))
-        survey = census.clean_survey_export(scan_table(spark, paths.survey_export))
-        self.census = census.build_census(scan_table(spark, paths.housing_prices), survey)
+        self.flags = write_once(
+            spark, f"{folder}/static/flags", lambda: businesses.business_flags(scan_businesses(spark, paths.businesses))
+        )
+        self.census = write_once(
+            spark,
+            f"{folder}/static/census",
+            lambda: census.build_census(
+                scan_table(spark, paths.housing_prices),
+                census.clean_survey_export(scan_table(spark, paths.survey_export)),
+            ),
+        )
         self.small_census = fits_broadcast(self.census)
 
     def fact_rows_for(self, summary: DataFrame, touched: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from venuelens.operators import areas, businesses, census, reviews, scoring
 from venuelens.operators.joins import fits_broadcast
 from venuelens.schemas import REVIEW_SCHEMA, SUCCESS_THRESHOLD
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_table
-from venuelens.sources.storage import latest_committed, new_version_name
+from venuelens.sources.storage import write_once
 from venuelens.streaming.versioned import VersionedTable
 
 OUTPUTS = ("summary", "fact", "area")
@@ -39,15 +39,6 @@ class StreamTables:
     area: VersionedTable
 
 
-def _static_once(spark: SparkSession, folder: str, build) -> DataFrame:
-    """A static input written once under the stream's folder and read back each batch."""
-    current = latest_committed(spark, folder)
-    if current is None:
-        current = f"{folder}/{new_version_name()}"
-        build().write.mode("errorifexists").parquet(current)
-    return spark.read.parquet(current)
-
-
 def review_stream(
     spark: SparkSession,
     review_dir: str,
@@ -82,10 +73,10 @@ def review_stream(
     flags = census_table = None
     small_census = None
     if needs_fact:
-        flags = _static_once(
+        flags = write_once(
             spark, f"{state_dir}/static/flags", lambda: businesses.business_flags(scan_businesses(spark, paths.businesses))
         )
-        census_table = _static_once(
+        census_table = write_once(
             spark,
             f"{state_dir}/static/census",
             lambda: census.build_census(
