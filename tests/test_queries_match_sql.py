@@ -12,7 +12,7 @@ from venuelens.plans import exports, modeling, queries
 from venuelens.plans import reference_sql as sql
 
 CASES = {
-    "clean_survey_export": (queries.clean_survey_export, sql.CLEAN_SURVEY_EXPORT_SQL),
+    "clean_survey_export": (exports.clean_survey_export, sql.CLEAN_SURVEY_EXPORT_SQL),
     "census_non_null_counts": (queries.census_non_null_counts, sql.CENSUS_NON_NULL_COUNTS_SQL),
     "wide_business_score": (queries.wide_business_score, sql.WIDE_BUSINESS_SCORE_SQL),
     "population_shares": (queries.population_shares, sql.POPULATION_SHARES_SQL),

@@ -23,6 +23,7 @@ from venuelens.functions import col, plain_decimal_text
 from venuelens.operators import reports
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.plans.tables import TableStore
+from venuelens.schemas import SURVEY_CLEAN_SCHEMA
 from venuelens.sources.readers import scan_reviews
 from venuelens.sources.sinks import write_csv, write_tsv
 from venuelens.sources.storage import fresh_workspace
@@ -116,6 +117,12 @@ def build_all_tables(spark: SparkSession, root: str) -> DataFrame:
     return TableStore.under(spark, root).build_all()
 
 
+def clean_survey_export(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned survey export, written once as headed CSV and read back from that file."""
+    path = TableStore.under(spark, root).survey_clean_csv()
+    return spark.read.schema(SURVEY_CLEAN_SCHEMA).option("header", "true").option("multiLine", "true").csv(path)
+
+
 def build_census(spark: SparkSession, root: str) -> DataFrame:
     """The census written as CSV (and registered as census_data), read back by position."""
     store = TableStore.under(spark, root)

@@ -38,11 +38,6 @@ def _a(spark: SparkSession, root: str) -> SuccessAnalysis:
 # census -----------------------------------------------------------------
 
 
-def clean_survey_export(spark: SparkSession, root: str) -> DataFrame:
-    """The survey export without export brackets/quotes and without its empty column."""
-    return _a(spark, root).survey_clean
-
-
 def census_non_null_counts(spark: SparkSession, root: str) -> DataFrame:
     """Non-null values per census column: the coverage check of the census build."""
     return stats.non_null_counts(_a(spark, root).census, CENSUS_COLUMNS)
