@@ -120,3 +120,13 @@ def test_review_stream_restart_is_exactly_once(spark, tmp_path):
 def test_stream_requires_static_inputs_for_fact(spark, tmp_path):
     with pytest.raises(ValueError):
         run_review_stream(spark, str(tmp_path), str(tmp_path / "s"), outputs=("fact",))
+
+
+def test_shared_root_is_the_configured_folder(spark):
+    from venuelens.sources.storage import shared_root
+
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert shared_root(spark) == configured.rstrip("/")
+    # Spark's own checkpoint folder is a per-application subfolder; reusing it
+    # would hide a stopped run's tables from the next application.
+    assert spark.sparkContext.getCheckpointDir().rstrip("/") != shared_root(spark)

@@ -23,17 +23,24 @@ APP_FOLDER = "venuelens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+    """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder is
-    created and set, the only case where this library chooses a location itself.
+    The configured folder itself is used, not the per-application subfolder
+    Spark creates inside it for RDD checkpoints, so a restarted application
+    finds what an earlier run committed. When the session names no folder (a
+    local run or a test), a fresh local folder is created and set, the only
+    case where this library chooses a location itself.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="venuelens-checkpoints-")
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    base = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if base:
+        return base.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    folder = tempfile.mkdtemp(prefix="venuelens-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def library_fingerprint() -> str:
