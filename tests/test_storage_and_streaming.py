@@ -50,6 +50,7 @@ def test_versioned_table_replays_are_noops(spark, tmp_path):
 
 def test_json_business_records_with_declared_schema(spark, tmp_path):
     path = tmp_path / "b.json"
+    # Records made up for the test; the last line is deliberately broken JSON.
     path.write_text(
         '{"business_id": "j1", "zipcode": "00601", "open": true, "review_count": 3, "stars": "4.5",'
         ' "undeclared": 1, "attributes": {"GoodForKids": true, "PriceRange": 2}}\n'
