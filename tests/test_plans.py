@@ -49,3 +49,13 @@ def test_stored_analysis_reads_the_stored_fact(spark):
     scans = [line for line in plan.splitlines() if line.strip().startswith("(") and "Scan parquet" in line]
     assert len(scans) == 1
     assert "census_rest_success" in plan
+
+
+def test_census_join_is_broadcast_after_its_size_check(spark):
+    from venuelens.operators.joins import fits_broadcast
+
+    analysis = _raw(spark)
+    assert fits_broadcast(analysis.census)
+    plan = plan_text(analysis.merged.select("business_id", "population"))
+    assert "BroadcastHashJoin" in plan
+    assert not fits_broadcast(analysis.census, max_rows=10)
