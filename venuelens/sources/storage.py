@@ -10,6 +10,7 @@ the next run simply writes a new one; nothing is ever deleted.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -43,6 +44,7 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
+@functools.lru_cache(maxsize=1)
 def library_fingerprint() -> str:
     """Hash of this library's code, so stored tables of another version are not reused."""
     h = hashlib.sha1()
