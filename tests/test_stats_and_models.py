@@ -149,3 +149,12 @@ def test_regression_metrics_formulas(spark):
     mean = 3.0
     assert m.test_r2 == pytest.approx(1 - (1.0 + 0.25 + 1.0) / (4 + 0 + 4))
     assert m.test_explained_variance == pytest.approx(((2 - mean) ** 2 + (2.5 - mean) ** 2 + (4 - mean) ** 2) / 3)
+
+
+def test_lasso_slope_is_positive_zero_when_absorbed(spark):
+    # A weak negative relation that a penalty of 1.0 absorbs completely.
+    rows = [(float(x), -0.001 * x + (1.0 if x % 2 else -1.0)) for x in range(1, 41)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    row = models.line_coefficients(df, penalty="lasso", reg=1.0).first()
+    assert row.slope == 0.0 and math.copysign(1.0, row.slope) == 1.0
+    assert row.intercept == pytest.approx(sum(y for _, y in rows) / len(rows))

@@ -55,8 +55,14 @@ def line_coefficients(df: DataFrame, x: str = "x", y: str = "y", penalty: str =
     elif penalty == "ridge":
         slope = F.try_divide(ols, F.lit(1.0) + F.try_divide(F.lit(float(reg)), sy))
     else:
-        shrunk = F.greatest(F.try_divide(F.abs(cov), sx) - F.lit(float(reg)), F.lit(0.0))
-        slope = F.signum(cov) * F.try_divide(shrunk, sx)
+        excess = F.try_divide(F.abs(cov), sx) - F.lit(float(reg))
+        # Exactly 0.0 (never -0.0) when the penalty absorbs the covariance;
+        # null when there is no spread in x to divide by.
+        slope = (
+            F.when(excess.isNull(), F.lit(None).cast("double"))
+            .when(excess <= 0, F.lit(0.0))
+            .otherwise(F.signum(cov) * excess / sx)
+        )
     return m.withColumn("slope", slope).select(
         "n_train", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "slope"
     )

@@ -116,7 +116,10 @@ area_fits AS (
   UNION ALL
   SELECT 'ridge', n_train, cxy / nullif(vx, 0) / (1 + 1.0 / nullif(sy, 0)), mx, my FROM area_moments
   UNION ALL
-  SELECT 'lasso', n_train, sign(cxy) * greatest(abs(cxy) / nullif(sx, 0) - 1.0, 0) / nullif(sx, 0), mx, my
+  SELECT 'lasso', n_train,
+    CASE WHEN abs(cxy) / nullif(sx, 0) - 1.0 <= 0 THEN 0.0
+         ELSE sign(cxy) * (abs(cxy) / nullif(sx, 0) - 1.0) / nullif(sx, 0) END,
+    mx, my
   FROM area_moments
 ),
 area_coefficients AS (
