@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["query"].add_argument("--out", help="write the result here as Parquet instead of printing it")
     sub.choices["stream"].add_argument("--reviews", required=True, help="folder new review files arrive in")
     sub.choices["stream"].add_argument("--state", required=True, help="shared folder for the stream's state and tables")
+    sub.choices["stream"].add_argument("--every", default="1 minute", help="micro-batch interval, e.g. '5 minutes'")
+    sub.choices["stream"].add_argument("--max-files", type=int, default=None, help="most new files per micro-batch")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"venuelens-{args.command}").getOrCreate()
@@ -73,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
             args.state,
             paths=paths,
             outputs=("summary", "fact", "area"),
+            max_files_per_trigger=args.max_files,
             available_now=False,
+            trigger_interval=args.every,
         )
         query.awaitTermination()
     return 0

@@ -49,6 +49,7 @@ def review_stream(
     threshold: float = SUCCESS_THRESHOLD,
     fmt: str = "parquet",
     available_now: bool = True,
+    trigger_interval: str = "1 minute",
 ) -> tuple[object, StreamTables]:
     """Starts the review stream; returns the streaming query and its stored tables.
 
@@ -56,7 +57,7 @@ def review_stream(
     ``area`` (the latter two need ``paths`` for the static business, housing
     and survey inputs). With ``available_now`` the stream processes every file
     present, in as many micro-batches as ``max_files_per_trigger`` implies, and
-    stops.
+    stops; otherwise it runs a micro-batch every ``trigger_interval``.
     """
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
@@ -120,7 +121,7 @@ def review_stream(
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start(), tables
 
 
