@@ -158,3 +158,14 @@ def test_lasso_slope_is_positive_zero_when_absorbed(spark):
     row = models.line_coefficients(df, penalty="lasso", reg=1.0).first()
     assert row.slope == 0.0 and math.copysign(1.0, row.slope) == 1.0
     assert row.intercept == pytest.approx(sum(y for _, y in rows) / len(rows))
+
+
+def test_exact_percentile_with_a_tight_bracket_bound(spark, monkeypatch):
+    # A small bound forces the sketch accuracy up; the answer must stay exact.
+    monkeypatch.setattr(stats, "MAX_BRACKET_VALUES", 50)
+    rnd = random.Random(11)
+    values = [float(rnd.randrange(2000)) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "s double").repartition(4)
+    for p in (0.05, 0.7, 0.99):
+        row = stats.exact_percentile(df, "s", p, accuracy=10).first()
+        assert row.threshold == pytest.approx(_interpolated(values, p), rel=1e-12)
