@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "errorifexists") -> str:
     """Writes delimited text: a folder of part files, nulls as empty fields.
 
     Text with the separator, quotes or line breaks is quoted, so it reads back
-    unchanged with ``scan_census_csv`` or ``spark.read.csv``.
+    unchanged with ``scan_census_csv`` or ``spark.read.csv``. An existing
+    folder is an error unless the caller asks for another ``mode``.
     """
     (
         df.write.mode(mode)
@@ -21,11 +22,11 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mod
     return path
 
 
-def write_tsv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> str:
+def write_tsv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> str:
     """Tab-separated text, without a header line by default."""
     return write_csv(df, path, sep="\t", header=header, mode=mode)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
