@@ -72,9 +72,11 @@ class TableStore:
         return cls(spark, SourcePaths.under(input_root), **kwargs)
 
     def folder(self, name: str) -> str:
+        """The folder a stored table keeps its versions in."""
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        """A registered table of this store by name."""
         return self.spark.table(qualified(self.database, name))
 
     # census files -------------------------------------------------------
@@ -133,6 +135,7 @@ class TableStore:
         return self.row_counts(SOURCE_TABLES)
 
     def source(self, name: str) -> DataFrame:
+        """A registered source table (restaurants, reviews, census_data)."""
         self._ensure_sources()
         return self.table(name)
 
@@ -142,29 +145,37 @@ class TableStore:
         return materialize(df, name, self.folder(name), database=self.database, mode="ignore")
 
     def census_data(self) -> DataFrame:
+        """The census (stored table census_data): CSV-backed, 30 typed columns."""
         return self.source("census_data")
 
     def trunc_rest(self) -> DataFrame:
+        """Flattened businesses with price range and 17 flags (stored table trunc_rest)."""
         return self._store("trunc_rest", businesses.business_flags(self.source("restaurants")))
 
     def reviews_agg(self) -> DataFrame:
+        """Per-business review summary (stored table reviews_agg)."""
         return self._store("reviews_agg", reviews.review_summary(self.source("reviews")))
 
     def rest_rev_merge(self) -> DataFrame:
+        """Businesses with their review span; unreviewed ones drop out (stored table rest_rev_merge)."""
         return self._store("rest_rev_merge", scoring.business_review_span(self.trunc_rest(), self.reviews_agg()))
 
     def census_rest_merge(self) -> DataFrame:
+        """Scored businesses joined to their census (stored table census_rest_merge)."""
         return self._store(
             "census_rest_merge", scoring.business_census_merge(self.rest_rev_merge(), self.census_data())
         )
 
     def census_rest_success(self) -> DataFrame:
+        """The business fact table with the success class (stored table census_rest_success)."""
         return self._store("census_rest_success", scoring.success_class(self.census_rest_merge(), self.threshold))
 
     def zipcode_success(self) -> DataFrame:
+        """Per postal code: restaurants, success share and label (stored table zipcode_success)."""
         return self._store("zipcode_success", areas.area_success(self.census_rest_success()))
 
     def zipcode_merge(self) -> DataFrame:
+        """The postal-code roll-up joined back to the census (stored table zipcode_merge)."""
         return self._store("zipcode_merge", areas.area_census_merge(self.zipcode_success(), self.census_data()))
 
     def build_all(self) -> DataFrame:

@@ -22,6 +22,8 @@ from venuelens.sources.storage import is_committed, list_dirs
 
 
 class VersionedTable:
+    """A table stored as committed versions under one folder, one version per applied batch."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -43,9 +45,11 @@ class VersionedTable:
         return None
 
     def applied(self, tag: str) -> bool:
+        """True when a committed version was made by the batch ``tag``."""
         return any(t == str(tag) and is_committed(self.spark, p) for _, t, p in self._versions())
 
     def read(self) -> DataFrame | None:
+        """The newest committed version, or None before the first one."""
         path = self.latest_path()
         return None if path is None else self.spark.read.parquet(path)
 
