@@ -59,3 +59,51 @@ def test_census_join_is_broadcast_after_its_size_check(spark):
     plan = plan_text(analysis.merged.select("business_id", "population"))
     assert "BroadcastHashJoin" in plan
     assert not fits_broadcast(analysis.census, max_rows=10)
+
+
+def test_hot_business_is_split_when_joining_stored_tables(spark, tmp_path):
+    """A business id holding a third of the records: adaptive execution splits its partition."""
+    from pyspark.sql import functions as F
+
+    from venuelens.operators import scoring
+    from venuelens.schemas import FLAGS
+
+    hot = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("b"), (F.col("id") % 5000).cast("string")))
+    flags = spark.range(30000).select(
+        hot.alias("business_id"),
+        F.lit("00601").alias("zipcode"),
+        F.lit(True).alias("open"),
+        F.lit(3).alias("review_count"),
+        F.lit("made-up name").alias("name"),
+        F.lit("4.0").alias("stars"),
+        F.lit(1).alias("pricerange"),
+        *[F.lit(0).alias(c) for c in FLAGS],
+    )
+    flags.write.parquet(str(tmp_path / "flags"))
+    flags.select("business_id").distinct().withColumn("days_open", F.lit(10)).write.parquet(str(tmp_path / "summary"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        span = scoring.business_review_span(
+            spark.read.parquet(str(tmp_path / "flags")), spark.read.parquet(str(tmp_path / "summary"))
+        )
+        assert len(span.collect()) == 30000
+        final = io.StringIO()
+        with contextlib.redirect_stdout(final):
+            span.explain()
+        assert "SortMergeJoin(skew=true)" in final.getvalue()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
