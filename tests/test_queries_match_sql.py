@@ -64,6 +64,7 @@ CASES = {
     "county_success_weighted": (queries.county_success_weighted, sql.COUNTY_SUCCESS_WEIGHTED_SQL),
     "review_votes_success": (queries.review_votes_success, sql.REVIEW_VOTES_SUCCESS_SQL),
     "review_rating_drift": (queries.review_rating_drift, sql.REVIEW_RATING_DRIFT_SQL),
+    "area_success_by_price_band": (queries.area_success_by_price_band, sql.AREA_SUCCESS_BY_PRICE_BAND_SQL),
 }
 
 

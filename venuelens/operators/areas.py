@@ -70,6 +70,21 @@ def state_success(fact: DataFrame) -> DataFrame:
     )
 
 
+def price_band_success(fact: DataFrame, width: int = 50) -> DataFrame:
+    """Success by February 2016 price band: postal codes, restaurants, success share, mean score.
+
+    ``price_band`` is the band's lower bound, ``floor(price / width) * width``
+    dollars per square foot; rows without a price form the null band.
+    """
+    band = (F.floor(col("2016_02").cast("double") / F.lit(width)) * F.lit(width)).cast("int")
+    return fact.groupBy(band.alias("price_band")).agg(
+        F.countDistinct("zipcode").alias("postal_codes"),
+        F.count(F.lit(1)).alias("restaurants"),
+        F.avg("success_class").alias("success_share"),
+        F.avg("success_metric").alias("mean_score"),
+    )
+
+
 def flag_success_rates(fact: DataFrame, flags: list[str] | None = None) -> DataFrame:
     """Businesses, share successful and mean score for each flag and value 0/1.
 

@@ -225,3 +225,8 @@ def review_votes_success(spark: SparkSession, root: str) -> DataFrame:
 def review_rating_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per business: mean review stars in its first and last review year, and the change."""
     return reviews.rating_drift(_a(spark, root).review_records)
+
+
+def area_success_by_price_band(spark: SparkSession, root: str) -> DataFrame:
+    """Success by February 2016 housing price band ($50 per square foot wide)."""
+    return areas.price_band_success(_a(spark, root).fact)

@@ -373,3 +373,9 @@ SELECT business_id, min(year) AS first_year, max(year) AS last_year,
   arg_min(mean_stars, year) AS first_mean_stars, arg_max(mean_stars, year) AS last_mean_stars,
   arg_max(mean_stars, year) - arg_min(mean_stars, year) AS change
 FROM per_year GROUP BY business_id"""
+AREA_SUCCESS_BY_PRICE_BAND_SQL = with_chain(
+    'SELECT CAST(floor(CAST("2016_02" AS DOUBLE) / 50) * 50 AS INTEGER) AS price_band, '
+    "count(DISTINCT zipcode) AS postal_codes, count(*) AS restaurants, "
+    "avg(success_class) AS success_share, avg(success_metric) AS mean_score "
+    "FROM fact GROUP BY 1"
+)
