@@ -125,23 +125,30 @@ def exact_percentile(df: DataFrame, value: str, p: float, accuracy: int = APPROX
     v = F.col("v")
     values = df.select(F.col(value).cast("double").alias("v")).where(v.isNotNull()).persist()
     try:
-        extent = values.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo0"), F.max(v).alias("hi0")).first()
+        def sketch(acc: int):
+            delta = 3.0 / acc
+            probs = F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta)))
+            return F.percentile_approx(v, probs, acc).alias("q"), delta
+
+        q, delta = sketch(accuracy)
+        extent = values.agg(
+            F.count(F.lit(1)).alias("n"), F.min(v).alias("lo0"), F.max(v).alias("hi0"), q
+        ).first()
         n = extent["n"]
         if n == 0:
             return spark.createDataFrame([(None, 0)], "threshold double, n_scored bigint")
-        # The bracket holds about 6 * n / accuracy values: scale the sketch so it
-        # never exceeds MAX_BRACKET_VALUES, however large n grows.
-        accuracy = max(accuracy, math.ceil(6 * n / MAX_BRACKET_VALUES))
-        eps = 1.0 / accuracy
-        delta = 3 * eps
-        probe = values.agg(
-            F.percentile_approx(v, F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta))), accuracy).alias("q"),
-        ).first()
+        lo, hi = extent["q"]
+        # The bracket holds about 6 * n / accuracy values: for very large inputs
+        # take a finer sketch so it never exceeds MAX_BRACKET_VALUES.
+        needed = math.ceil(6 * n / MAX_BRACKET_VALUES)
+        if needed > accuracy:
+            accuracy = needed
+            q, delta = sketch(accuracy)
+            lo, hi = values.agg(q).first()["q"]
         pos = p * (n - 1)
         f = int(math.floor(pos))
         frac = pos - f
         k1, k2 = f + 1, min(f + 2, n)
-        lo, hi = probe["q"]
         while True:
             ranks = values.agg(F.count_if(v < lo).alias("below"), F.count_if(v <= hi).alias("upto")).first()
             if (ranks["below"] < k1 and ranks["upto"] >= k2) or (lo == extent["lo0"] and hi == extent["hi0"]):
