@@ -198,3 +198,17 @@ def test_exclude_states_ignores_case(spark):
     assert [r.county for r in reports.exclude_states(df).collect()] == ["01001"]
     pts = reports.xy_series(df.withColumn("p", F.lit("2")), "p", "county", "state").first()
     assert (pts.x, pts.y) == (2.0, 1001.0)
+
+
+def test_day_parsing_holds_under_the_legacy_parser(spark):
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy", None)
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        days = spark.createDataFrame([("2014-02-28",), ("2014-02-30",), ("2015-13-01",)], "d string")
+        got = [None if r[0] is None else r[0].isoformat() for r in days.select(parse_iso_day(F.col("d"))).collect()]
+        assert got == ["2014-02-28", None, None]
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+        else:
+            spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)

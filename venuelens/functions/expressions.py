@@ -39,9 +39,15 @@ def parse_rating(c: Column) -> Column:
 
 
 def parse_iso_day(c: Column) -> Column:
-    """Reads ``YYYY-MM-DD`` text as a date; any other form or an impossible day is null."""
+    """Reads ``YYYY-MM-DD`` text as a date; any other form or an impossible day is null.
+
+    The parsed day must format back to the same text, so a lenient date parser
+    (a session on the legacy parser policy) cannot turn ``2014-02-30`` into a
+    day in March.
+    """
     text = strip_edges(c)
-    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    day = F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(text.rlike(_ISO_DAY) & (F.date_format(day, "yyyy-MM-dd") == text), day)
 
 
 def flag(c: Column) -> Column:
