@@ -24,7 +24,6 @@ from venuelens.operators import reports
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.plans.tables import TableStore
 from venuelens.schemas import SURVEY_CLEAN_SCHEMA
-from venuelens.sources.readers import scan_reviews
 from venuelens.sources.sinks import write_csv, write_tsv
 from venuelens.sources.storage import fresh_workspace
 
@@ -168,8 +167,3 @@ def area_success(spark: SparkSession, root: str) -> DataFrame:
 def area_census_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored postal-code roll-up with census (zipcode_merge)."""
     return TableStore.under(spark, root).zipcode_merge()
-
-
-def scan_reviews_nested(spark: SparkSession, review_root: str) -> DataFrame:
-    """Review records from files in nested subfolders (any depth) of one folder."""
-    return scan_reviews(spark, review_root, recursive=True)
