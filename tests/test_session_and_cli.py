@@ -29,3 +29,9 @@ def test_cli_runs_a_query_to_parquet(spark, tmp_path):
     assert written.columns == ["zipcode", "num_restaurants", "success_avg", "success_class"]
     assert written.count() > 0
     assert main(["query", "--inputs", data_dir("odd"), "no_such_query"]) == 2
+
+
+def test_cli_builds_the_stored_tables(spark, capsys):
+    assert main(["build", "--inputs", data_dir("odd")]) == 0
+    out = capsys.readouterr().out
+    assert "census_rest_success" in out and "zipcode_merge" in out
