@@ -212,3 +212,18 @@ def test_day_parsing_holds_under_the_legacy_parser(spark):
             spark.conf.unset("spark.sql.legacy.timeParserPolicy")
         else:
             spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
+
+
+def test_plain_decimal_text_reads_back_exactly(spark):
+    import random
+
+    from venuelens.functions import plain_decimal_text
+
+    rnd = random.Random(9)
+    values = [0.0, 1.0, 0.3, 1 / 3, 2 / 3, 1 / 7000, 1 / 70000, 5e-13] + [rnd.random() for _ in range(200)]
+    values += [1.0 / rnd.randint(1, 10**9) for _ in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = df.select("v", plain_decimal_text(F.col("v")).alias("t")).collect()
+    for r in rows:
+        assert "E" not in r.t and "e" not in r.t
+        assert float(r.t) == r.v
