@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a dimension. Postal areas (~33k) and
+# Default row bound for broadcasting a dimension: about 60 MB of census rows
+# (~300 bytes each) sent to every executor. Postal areas (~33k) and
 # postal-code/county pairs (~55k) stay far below it at any data volume.
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 200_000
 BROADCAST_ROWS_CONF = "venuelens.dimension.maxBroadcastRows"
 
 
