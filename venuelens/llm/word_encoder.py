@@ -8,48 +8,75 @@ from array import array
 
 from tokenizers import Tokenizer
 
-SPACE_AFTER_SPACE = re.compile(r"\s ")
-UNSURE_SPACE = re.compile("[\x1c-\x1f]")
+#: Characters that libraries differ on whether they are white space.
+UNSURE_SPACE = "\x1c\x1d\x1e\x1f"
+WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+SPACE_AFTER_SPACE = tuple(character + " " for character in WHITE_SPACE)
 WORD_WITH_LEADING_SPACE = re.compile(r"\s*\S+|\s+")
-CACHED_WORDS = 300_000
+#: Latin letters and then ASCII punctuation, without apostrophes: byte-level tokenizers cut between the two.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ſ]+)([!-&(-/:-@\[-`{-~]*)")
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer that never joins a word with the white space after it.
+def byte_characters() -> list[str]:
+    """A printable character for every byte: itself where it is printable Latin-1, else one from U+0100 on."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
+BYTE_CHARACTERS = dict(enumerate(byte_characters()))
+
+
+class WordEncoder(dict):
+    """Encodes texts with a byte-level BPE tokenizer that splits them as GPT-2 does.
 
     Such a tokenizer gives a text the ids of its words one after the other, each
-    taken with the white space before it. Words recur, so their ids are kept; a
-    text costs one lookup per word. The results equal ``tokenizer.encode``.
+    taken with the white space before it. Words recur, so the ids of those after a
+    single space are kept here; a text costs one lookup per word. The results
+    equal ``tokenizer.encode``.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.cache: dict[str, bytes] = {}
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = _words(text)
-        new = [w for w in set(words) if w not in self.cache] if self.cache else list(set(words))
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list(set(words))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.cache.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        ids = b"".join(map(self.cache.__getitem__, words))
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del self.cache[word]
+        if any(map(text.__contains__, UNSURE_SPACE)):
+            return self._whole(text)
+        if any(map(text.__contains__, SPACE_AFTER_SPACE)):
+            return b"".join(map(self._whole, WORD_WITH_LEADING_SPACE.findall(text)))
+        first, *words = text.split(" ")
+        return self._whole(first) + b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        ids = self._part(" " + plain[1]) + self._part(plain[2]) if plain else self._whole(" " + word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-def _words(text: str) -> list[str]:
-    if UNSURE_SPACE.search(text):  # libraries differ on whether these are white space
-        return [text]
-    if SPACE_AFTER_SPACE.search(text):
-        return WORD_WITH_LEADING_SPACE.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]]
+    def _part(self, part: str) -> bytes:
+        """The ids of what the tokenizer never splits before merging."""
+        ids = self.parts.get(part)
+        if ids is None:
+            characters = part.replace(" ", BYTE_CHARACTERS[32])
+            if not part.isascii():
+                characters = part.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = array("I", [token.id for token in self.model.tokenize(characters)] if part else []).tobytes()
+            if len(part) <= CACHED_LENGTH:
+                if len(self.parts) >= CACHED_WORDS:
+                    self.parts.clear()
+                self.parts[part] = ids
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
