@@ -139,12 +139,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(shingle, "node long, set array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets have at least ``percent`` of their union in common."""
-    one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return stored(pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b"))
+def _similar(one: str, other: str, percent: int) -> Column:
+    """Whether two full sets have at least ``percent`` of their union in common."""
+    common = F.size(F.array_intersect(one, other))
+    return 100 * common >= percent * (F.size(one) + F.size(other) - common)
 
 
 def _placed(members: DataFrame, components: DataFrame, centres: DataFrame) -> DataFrame:
@@ -174,7 +172,8 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     def compared(pairs: DataFrame) -> DataFrame:
         """The links among pairs of nodes (a, b)."""
         near = pairs.distinct().join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b")
-        return _linked(near.where(differing).select("a", "b"), sets, percent)
+        near = near.where(differing).select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        return stored(near.where(_similar("set_a", "set_b", percent)).select("a", "b"))
 
     # Each member with the one that has most company.
     rank = F.struct("company", (-F.col("node")).alias("node"))
@@ -189,16 +188,18 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     outside = placed.where("component <> main").join(others, "bucket").where("component <> other.component")
     links = stored(links.union(compared(outside.selectExpr("node AS a", "other.node AS b"))))
 
-    # And the rest with every member of another component, once for each pair.
+    # And the rest with every member of another component, once for each pair; the join itself compares the sets, so
+    # that only links leave it.
     placed = _placed(placed.select("bucket", "node"), connected_components(links), centres)
-    placed = stored(placed.join(nodes, "node"))
+    placed = stored(placed.join(nodes, "node").join(sets, "node"))
     one, other = placed.where("component <> main").alias("one"), placed.alias("other")
     once = (F.col("other.component") == F.col("other.main")) | (F.col("one.node") < F.col("other.node"))
     near = _differing_bits(F.col("one.sketch"), F.col("other.sketch")) <= most_differing_bits(percent / 100 - SLACK)
     first = F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.bucket")
     same = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") != F.col("other.component"))
-    pairs = one.join(other, same & once & near & first).selectExpr("one.node AS a", "other.node AS b")
-    return links.union(_linked(pairs.distinct(), sets, percent))
+    similar = _similar("one.set", "other.set", percent)
+    found = one.join(other, same & once & near & first & similar).selectExpr("one.node AS a", "other.node AS b")
+    return links.union(found)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
