@@ -51,14 +51,10 @@ def test_stored_analysis_reads_the_stored_fact(spark):
     assert "census_rest_success" in plan
 
 
-def test_census_join_is_broadcast_after_its_size_check(spark):
-    from venuelens.operators.joins import fits_broadcast
-
+def test_census_join_is_broadcast(spark):
     analysis = _raw(spark)
-    assert fits_broadcast(analysis.census)
     plan = plan_text(analysis.merged.select("business_id", "population"))
     assert "BroadcastHashJoin" in plan
-    assert not fits_broadcast(analysis.census, max_rows=10)
 
 
 def test_hot_business_is_split_when_joining_stored_tables(spark, tmp_path):

@@ -9,10 +9,10 @@ from venuelens.session import MB, recommended_conf
 
 def test_recommended_conf_scales_with_input():
     small = recommended_conf(50 * MB, 8)
-    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(small["spark.sql.files.maxPartitionBytes"]) == 128 * MB
     huge = recommended_conf(100 * 1024**4, 8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * MB)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 24_000
     assert 128 * MB < int(huge["spark.sql.files.maxPartitionBytes"]) <= 1024 * MB
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from venuelens.operators import models, stats
+from venuelens.sources.sinks import write_csv
 
 
 def _interpolated(values, p):
@@ -161,7 +162,7 @@ def test_lasso_slope_is_positive_zero_when_absorbed(spark):
 
 
 def test_exact_percentile_with_a_tight_bracket_bound(spark, monkeypatch):
-    # A small bound forces the sketch accuracy up; the answer must stay exact.
+    # A small bound makes the bracket narrow several times; the answer must stay exact.
     monkeypatch.setattr(stats, "MAX_BRACKET_VALUES", 50)
     rnd = random.Random(11)
     values = [float(rnd.randrange(2000)) for _ in range(3000)]
@@ -169,3 +170,37 @@ def test_exact_percentile_with_a_tight_bracket_bound(spark, monkeypatch):
     for p in (0.05, 0.7, 0.99):
         row = stats.exact_percentile(df, "s", p, accuracy=10).first()
         assert row.threshold == pytest.approx(_interpolated(values, p), rel=1e-12)
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_constant_side_gives_null(spark, copies):
+    # Spread over partitions, merged sums leave a constant a tiny variance.
+    rows = [(1.1, float(i % 7) / 3, float(i)) for i in range(98)] * copies
+    df = spark.createDataFrame(rows, "c double, v double, i double").repartition(2 * copies, "i")
+    for x, y in (("c", "v"), ("v", "c")):
+        assert stats.correlate(df, [x], y).first().r is None
+    for penalty in models.PENALTIES:
+        row = models.line_coefficients(df, "c", "v", penalty).first()
+        assert row.slope is None and row.intercept is None
+    scored = df.selectExpr("'m' AS model", "'test' AS split", "c AS label", "v AS prediction")
+    assert models.regression_metrics(scored).first().test_r2 is None
+
+
+def test_ranking_areas_are_exact_with_many_scores(spark):
+    rnd = random.Random(5)
+    rows = [(float(rnd.random() < 0.3), rnd.random()) for _ in range(5000)]
+    raw = spark.createDataFrame(rows, "label double, s double").selectExpr("label", "s", "'test' AS split")
+    margins = VectorAssembler(inputCols=["s", "s"], outputCol="rawPrediction").transform(raw)
+    row = models.classification_metrics(margins.withColumn("prediction", F.lit(0.0))).first()
+    ranked = sorted(rows, key=lambda r: r[1])
+    positives = sum(label for label, _ in rows)
+    ranks = sum(i for i, (label, _) in enumerate(ranked, 1) if label)
+    area = (ranks - positives * (positives + 1) / 2) / (positives * (len(rows) - positives))
+    assert row.roc_auc == pytest.approx(area, abs=1e-9)
+
+
+def test_csv_keeps_white_space(spark, tmp_path):
+    df = spark.createDataFrame([(" 35 ", "a"), (" 48754", "b")], "x string, y string")
+    write_csv(df, str(tmp_path / "out"))
+    back = spark.read.option("header", "true").csv(str(tmp_path / "out"))
+    assert {r.x for r in back.collect()} == {" 35 ", " 48754"}

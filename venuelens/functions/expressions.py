@@ -104,10 +104,18 @@ def pearson(x: Column, y: Column) -> Column:
     x = x.cast("double")
     y = y.cast("double")
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    # Sums merged from several partitions leave a constant side a tiny spread, so test for one exactly.
+    r = F.when(varies(x, y.isNotNull()) & varies(y, x.isNotNull()), r)
     # greatest/least skip nulls, so clamp only a defined coefficient.
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
+def varies(x: Column, where: Column) -> Column:
+    """Aggregate: whether ``x`` has two different values among the rows that meet ``where``."""
+    x = F.when(where, x)
+    return F.min(x) < F.max(x)
+
+
 def pair_count(x: Column, y: Column) -> Column:
     """Number of rows where both sides are non-null."""
     return F.regr_count(y.cast("double"), x.cast("double"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import above, col
-from venuelens.operators.joins import join_dimension
 from venuelens.operators.scoring import population
 from venuelens.schemas import AREA_SUCCESS_SHARE, CENSUS_COLUMNS, FLAGS, SUCCESS_THRESHOLD
 
@@ -27,7 +26,7 @@ def area_success(fact: DataFrame, share: float = AREA_SUCCESS_SHARE) -> DataFram
 
 def area_census_merge(areas: DataFrame, census: DataFrame) -> DataFrame:
     """Joins the postal-code roll-up back to its census row and adds population."""
-    joined = join_dimension(areas, census, areas["zipcode"] == census["regionname"], "inner")
+    joined = areas.join(census, areas["zipcode"] == census["regionname"], "inner")
     return joined.select(
         "zipcode",
         "num_restaurants",

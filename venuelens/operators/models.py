@@ -23,6 +23,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.functions.expressions import varies
+
 PENALTIES = ("none", "ridge", "lasso")
 
 
@@ -43,9 +45,9 @@ def line_coefficients(df: DataFrame, x: str = "x", y: str = "y", penalty: str =
         F.count(F.lit(1)).alias("n_train"),
         F.avg(xc).alias("mx"),
         F.avg(yc).alias("my"),
-        F.var_pop(xc).alias("vx"),
-        F.stddev_pop(xc).alias("sx"),
-        F.stddev_pop(yc).alias("sy"),
+        F.when(varies(xc, F.lit(True)), F.var_pop(xc)).alias("vx"),
+        F.when(varies(xc, F.lit(True)), F.stddev_pop(xc)).alias("sx"),
+        F.when(varies(yc, F.lit(True)), F.stddev_pop(yc)).alias("sy"),
         F.covar_pop(xc, yc).alias("cxy"),
     )
     cov, vx, sx, sy = F.col("cxy"), F.col("vx"), F.col("sx"), F.col("sy")
@@ -163,7 +165,7 @@ def regression_metrics(predictions: DataFrame, group: str = "model") -> DataFram
         F.avg(F.when(is_train, sq)).alias("train_mse"),
         F.avg(F.when(is_test, sq)).alias("test_mse"),
         F.sum(F.when(is_test, sq)).alias("sse"),
-        F.var_pop(F.when(is_test, F.col("label"))).alias("var_label"),
+        F.when(varies(F.col("label"), is_test), F.var_pop(F.when(is_test, F.col("label")))).alias("var_label"),
         F.var_pop(F.when(is_test, F.col("prediction"))).alias("var_pred"),
         F.avg(F.when(is_test, F.col("label"))).alias("mean_label"),
         F.avg(F.when(is_test, F.col("prediction"))).alias("mean_pred"),
@@ -230,7 +232,7 @@ def classification_metrics(scored: DataFrame, label: str = "label") -> DataFrame
     has_both = test.agg(F.countDistinct("label").alias("k")).first()["k"] == 2
     roc = pr = None
     if has_both:
-        ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
+        ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", numBins=0)
         roc = ev.setMetricName("areaUnderROC").evaluate(test)
         pr = ev.setMetricName("areaUnderPR").evaluate(test)
     accuracy = F.lit(1.0) - F.col("test_error")

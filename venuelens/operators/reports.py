@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import col
-from venuelens.operators.joins import join_dimension
 from venuelens.schemas import (
     EXCLUDED_MAP_STATES,
     MAP_BIN_STEPS,
@@ -24,7 +23,7 @@ def business_scores_by_county(fact: DataFrame, crosswalk: DataFrame) -> DataFram
     """
     scores = fact.select("zipcode", "business_id", "success_metric")
     cw = crosswalk.select("zip", "county")
-    joined = join_dimension(scores, cw, scores["zipcode"] == cw["zip"], "inner")
+    joined = scores.join(cw, scores["zipcode"] == cw["zip"], "inner")
     return joined.select("county", "zipcode", "business_id", "success_metric")
 
 
@@ -38,7 +37,7 @@ def weighted_county_scores(fact: DataFrame, crosswalk: DataFrame, weight: str =
     """
     scores = fact.select("zipcode", "success_metric")
     cw = crosswalk.select("zip", "county", F.col(weight).alias("w"))
-    joined = join_dimension(scores, cw, scores["zipcode"] == cw["zip"], "inner")
+    joined = scores.join(cw, scores["zipcode"] == cw["zip"], "inner")
     both = F.col("success_metric").isNotNull() & F.col("w").isNotNull()
     return joined.groupBy("county").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import above, col, success_score, sum_or_null
-from venuelens.operators.joins import join_dimension
 from venuelens.schemas import (
     CENSUS_COLUMNS,
     FLAGGED_COLUMNS,
@@ -37,16 +36,14 @@ def business_review_span(flags: DataFrame, summary: DataFrame) -> DataFrame:
     return flags.join(spans, "business_id", "inner").select(*FLAGGED_COLUMNS, "days_open")
 
 
-def business_census_merge(span: DataFrame, census: DataFrame, broadcast_census: bool | None = None) -> DataFrame:
+def business_census_merge(span: DataFrame, census: DataFrame) -> DataFrame:
     """Joins each business to the census of its postal code and scores it.
 
     Matching is on exact text (``zipcode = regionname``); null never matches.
     Adds ``success_metric`` (rating * review_count / (days_open + 1) when open,
     else 0.0) and ``population``.
     """
-    joined = join_dimension(
-        span, census, span["zipcode"] == census["regionname"], "inner", broadcast=broadcast_census
-    )
+    joined = span.join(census, span["zipcode"] == census["regionname"], "inner")
     return joined.select(
         *[col(c) for c in span.columns],
         *[col(c) for c in CENSUS_COLUMNS],
@@ -67,8 +64,7 @@ def success_table(
     summary: DataFrame,
     census: DataFrame,
     threshold: float = SUCCESS_THRESHOLD,
-    broadcast_census: bool | None = None,
 ) -> DataFrame:
     """The 58-column fact table from flattened businesses, review summary and census."""
-    merged = business_census_merge(business_review_span(flags, summary), census, broadcast_census)
+    merged = business_census_merge(business_review_span(flags, summary), census)
     return success_class(merged, threshold)

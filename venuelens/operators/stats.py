@@ -13,7 +13,7 @@ from venuelens.functions import col, pair_count, pearson
 # Rank accuracy of the approximate percentile sketch: the rank error is at most
 # n / accuracy, well inside the 0.001 * n tolerance the threshold review uses.
 APPROX_ACCURACY = 10_000
-# Most distinct values the exact percentile ranks in one task.
+# The exact percentile narrows its bracket while more values than this lie inside.
 MAX_BRACKET_VALUES = 1_000_000
 
 
@@ -114,55 +114,38 @@ def exact_percentile(df: DataFrame, value: str, p: float, accuracy: int = APPROX
     v(1 + f) + (p * (n - 1) - f) * (v(2 + f) - v(1 + f)).
 
     Spark's exact ``percentile`` keeps a count per distinct value for the whole
-    input in one task. Here a sketch brackets the two needed order statistics
-    between approximate quantiles, a pass counts the values below the bracket,
-    and only the distinct values inside it are ranked in one task. The sketch's
-    accuracy grows with n so the bracket stays under ``MAX_BRACKET_VALUES``
-    values (ties collapse into counts). A bracket that misses is widened until
-    it holds, so the answer is always exact.
+    input in one task. Here a sketch of fixed accuracy brackets the two order
+    statistics between two values; while many values lie inside, a sketch of those
+    alone narrows the bracket. The few distinct values left are ranked exactly. A
+    narrower bracket is taken only if it holds both order statistics, so the answer
+    is exact at any size.
     """
     spark = df.sparkSession
     v = F.col("v")
     values = df.select(F.col(value).cast("double").alias("v")).where(v.isNotNull()).persist()
     try:
-        def sketch(acc: int):
-            delta = 3.0 / acc
-            probs = F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta)))
-            return F.percentile_approx(v, probs, acc).alias("q"), delta
-
-        q, delta = sketch(accuracy)
-        extent = values.agg(
-            F.count(F.lit(1)).alias("n"), F.min(v).alias("lo0"), F.max(v).alias("hi0"), q
-        ).first()
-        n = extent["n"]
+        extent = values.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+        n, lo, hi = extent
         if n == 0:
             return spark.createDataFrame([(None, 0)], "threshold double, n_scored bigint")
-        lo, hi = extent["q"]
-        # The bracket holds about 6 * n / accuracy values: for very large inputs
-        # take a finer sketch so it never exceeds MAX_BRACKET_VALUES.
-        needed = math.ceil(6 * n / MAX_BRACKET_VALUES)
-        if needed > accuracy:
-            accuracy = needed
-            q, delta = sketch(accuracy)
-            lo, hi = values.agg(q).first()["q"]
         pos = p * (n - 1)
         f = int(math.floor(pos))
         frac = pos - f
         k1, k2 = f + 1, min(f + 2, n)
-        while True:
-            ranks = values.agg(F.count_if(v < lo).alias("below"), F.count_if(v <= hi).alias("upto")).first()
-            if (ranks["below"] < k1 and ranks["upto"] >= k2) or (lo == extent["lo0"] and hi == extent["hi0"]):
+        below, upto, between = 0, n, n
+        while between > MAX_BRACKET_VALUES:
+            inside, slack = upto - below, 3.0 / accuracy
+            shares = [max(0.0, (k1 - below) / inside - slack), min(1.0, (k2 - below) / inside + slack)]
+            quantiles = F.percentile_approx(v, F.array(*map(F.lit, shares)), accuracy)
+            low, high = values.where(v.between(lo, hi)).agg(quantiles).first()[0]
+            counts = [F.count_if(v < low), F.count_if(v <= high), F.count_if((v > low) & (v < high))]
+            less, most, between = values.agg(*counts).first()
+            if less >= k1 or most < k2 or (low, high) == (lo, hi):
                 break
-            delta *= 4
-            q_lo, q_hi = max(0.0, p - delta), min(1.0, p + delta)
-            bounds = values.agg(
-                (F.min(v) if q_lo == 0.0 else F.percentile_approx(v, q_lo, accuracy)).alias("lo"),
-                (F.max(v) if q_hi == 1.0 else F.percentile_approx(v, q_hi, accuracy)).alias("hi"),
-            ).first()
-            lo, hi = bounds["lo"], bounds["hi"]
+            lo, hi, below, upto = low, high, less, most
         inside = values.where(v.between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
         ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = inside.withColumn("upto", F.sum("c").over(ordered) + F.lit(ranks["below"]))
+        ranked = inside.withColumn("upto", F.sum("c").over(ordered) + F.lit(below))
         ranked = ranked.withColumn("start", F.col("upto") - F.col("c") + 1)
 
         def at(k: int):

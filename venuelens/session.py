@@ -21,14 +21,14 @@ def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes:
 
     * File splits grow with the input so a scan makes a few waves of tasks
       rather than millions of tiny ones (128 MB to 1 GB per split).
-    * The initial shuffle partition count covers the whole input at the target
-      size; adaptive execution then coalesces small partitions and splits
-      skewed ones, so the count only has to be large enough, never exact.
+    * Shuffle partitions follow the cores, not the input: the aggregates combine
+      rows before they shuffle, and adaptive execution coalesces small partitions
+      and splits skewed ones. A stream fixes this number in its state.
     * Small dimension tables are broadcast only up to 64 MB.
     """
     cores = max(1, int(total_cores))
     split = min(1024 * MB, max(target_partition_bytes, math.ceil(input_bytes / (cores * 4))))
-    partitions = max(2 * cores, math.ceil(input_bytes / target_partition_bytes))
+    partitions = 3 * cores
     return {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "errorifexists") -> str:
     """Writes delimited text: a folder of part files, nulls as empty fields.
 
-    Text with the separator, quotes or line breaks is quoted, so it reads back
+    White space around values is kept. Text with the separator, quotes or line breaks is quoted, so it reads back
     unchanged with ``scan_census_csv`` or ``spark.read.csv``. An existing
     folder is an error unless the caller asks for another ``mode``.
     """
@@ -17,6 +17,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mod
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path

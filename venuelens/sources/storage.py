@@ -28,9 +28,10 @@ def shared_root(spark: SparkSession) -> str:
 
     The configured folder itself is used, not the per-application subfolder
     Spark creates inside it for RDD checkpoints, so a restarted application
-    finds what an earlier run committed. When the session names no folder (a
-    local run or a test), a fresh local folder is created and set, the only
-    case where this library chooses a location itself.
+    finds what an earlier run committed. When a local session names no folder, a
+    fresh one is created and set, the only case where this library chooses a
+    location itself; on a cluster that is an error, as executors would each write
+    to their own disk.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
@@ -39,6 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="venuelens-checkpoints-")
     sc.setCheckpointDir(folder)
     return folder

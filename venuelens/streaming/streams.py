@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.operators import areas, businesses, census, reviews, scoring
-from venuelens.operators.joins import fits_broadcast
 from venuelens.schemas import REVIEW_SCHEMA, SUCCESS_THRESHOLD
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_table
 from venuelens.sources.storage import write_once
@@ -72,7 +71,6 @@ def review_stream(
         VersionedTable(spark, f"{state_dir}/area"),
     )
     flags = census_table = None
-    small_census = None
     if needs_fact:
         flags = write_once(
             spark, f"{state_dir}/static/flags", lambda: businesses.business_flags(scan_businesses(spark, paths.businesses))
@@ -85,7 +83,6 @@ def review_stream(
                 census.clean_survey_export(scan_table(spark, paths.survey_export)),
             ),
         )
-        small_census = fits_broadcast(census_table)
 
     reader = spark.readStream.schema(REVIEW_SCHEMA).format(fmt)
     if max_files_per_trigger:
@@ -103,7 +100,7 @@ def review_stream(
                 return
             touched = updated.select("business_id")
             rows = scoring.success_table(
-                flags.join(touched, "business_id", "left_semi"), summary, census_table, threshold, small_census
+                flags.join(touched, "business_id", "left_semi"), summary, census_table, threshold
             ).persist()
             try:
                 tables.fact.replace_keys(rows, "business_id", tag)
