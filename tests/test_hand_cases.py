@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from venuelens.functions import parse_iso_day, parse_rating, pearson, split_hash
 from venuelens.operators import areas, businesses, features, reports, reviews, scoring
 from venuelens.schemas import CENSUS_COLUMNS, CENSUS_SCHEMA, REVIEW_SCHEMA, SUCCESS_THRESHOLD, business_schema
+from venuelens.sources.readers import scan_table
+from venuelens.sources.sinks import write_csv
 
 
 def _business(bid, zipcode, open_, stars, review_count, attributes=None):
@@ -227,3 +229,24 @@ def test_plain_decimal_text_reads_back_exactly(spark):
     for r in rows:
         assert "E" not in r.t and "e" not in r.t
         assert float(r.t) == r.v
+
+
+def test_opening_pattern_of_hours(spark):
+    cases = [
+        ("{'Monday': {'open': '17:00', 'close': '0:00'}}", (1, False, True)),
+        ("{'Saturday': {'open': ' 9:00', 'close': '17:00 '}}", (1, True, False)),
+        ("{'Sunday': {'open': 'noon', 'close': '3:00'}, 'Friday': {'open': '8:00'}}", (1, True, False)),
+        ("{'Friday': {'open': '8:00', 'close': '8:00'}, 'Tuesday': {'open': '8:00', 'close': '24:00'}}", (2, False, True)),
+        ("{}", (0, False, False)),
+        (None, (None, None, None)),
+    ]
+    hours = F.from_json("hours", business_schema()["hours"].dataType, {"allowSingleQuotes": "true"})
+    rows = spark.createDataFrame(cases, "hours string, want struct<a:int,b:boolean,c:boolean>").select(hours.alias("hours"), "want")
+    for row in rows.select("want", *businesses.opening_pattern(F.col("hours"))).collect():
+        assert tuple(row)[1:] == tuple(row.want)
+
+
+def test_padded_and_empty_text_survive_a_csv_file(spark, tmp_path):
+    rows = [("a", " 48754"), ("b", ""), ("c", None), ("d", 'say "x\\",\nthen'), ("", "\\")]
+    write_csv(spark.createDataFrame(rows, "k string, v string"), str(tmp_path / "texts"))
+    assert sorted(map(tuple, scan_table(spark, str(tmp_path / "texts"), "csv").collect()), key=repr) == sorted(rows, key=repr)

@@ -65,6 +65,10 @@ CASES = {
     "review_votes_success": (queries.review_votes_success, sql.REVIEW_VOTES_SUCCESS_SQL),
     "review_rating_drift": (queries.review_rating_drift, sql.REVIEW_RATING_DRIFT_SQL),
     "area_success_by_price_band": (queries.area_success_by_price_band, sql.AREA_SUCCESS_BY_PRICE_BAND_SQL),
+    "hours_success": (queries.hours_success, sql.HOURS_SUCCESS_SQL),
+    "lost_businesses": (queries.lost_businesses, sql.LOST_BUSINESSES_SQL),
+    "review_words_by_success": (queries.review_words_by_success, sql.REVIEW_WORDS_BY_SUCCESS_SQL),
+    "flag_effect_within_area": (queries.flag_effect_within_area, sql.FLAG_EFFECT_WITHIN_AREA_SQL),
 }
 
 

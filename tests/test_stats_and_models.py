@@ -204,3 +204,14 @@ def test_csv_keeps_white_space(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     back = spark.read.option("header", "true").csv(str(tmp_path / "out"))
     assert {r.x for r in back.collect()} == {" 35 ", " 48754"}
+
+
+@pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1]])
+def test_svm_without_both_classes_has_no_weights(spark, labels):
+    train = spark.createDataFrame([(float(i), y, "train") for i, y in enumerate(labels)], "x double, label int, split string")
+    rows = train.unionByName(spark.createDataFrame([(9.0, 1, "test"), (8.0, 0, "test")], train.schema))
+    model = models.fit_svm(train, ["x"])
+    assert models.svm_weights(model, ["x"]) == [("(intercept)", None), ("x", None)]
+    metrics = models.classification_metrics(models.svm_scores(model, rows)).first()
+    assert (metrics.n_train, metrics.n_test, metrics.roc_auc) == (len(labels), 2, None)
+    assert metrics.test_error == (0.5 if labels else None)

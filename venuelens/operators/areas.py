@@ -69,6 +69,15 @@ def state_success(fact: DataFrame) -> DataFrame:
     )
 
 
+def opening_success(fact: DataFrame) -> DataFrame:
+    """Businesses, success share and mean score per opening pattern (null hours are a group)."""
+    return fact.groupBy("days_per_week", "open_weekend", "open_late").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.avg("success_class").alias("success_share"),
+        F.avg("success_metric").alias("mean_score"),
+    )
+
+
 def price_band_success(fact: DataFrame, width: int = 50) -> DataFrame:
     """Success by February 2016 price band: postal codes, restaurants, success share, mean score.
 
@@ -101,3 +110,36 @@ def flag_success_rates(fact: DataFrame, flags: list[str] | None = None) -> DataF
         F.avg("success_class").alias("success_share"),
         F.avg("success_metric").alias("mean_score"),
     )
+
+
+def flag_effect_within_area(fact: DataFrame, flags: list[str] | None = None) -> DataFrame:
+    """Per flag: how much more often restaurants with it succeed than others of the same postal code.
+
+    Only postal codes with both kinds count (``areas``, with their ``businesses``).
+    Each one's difference in success share weighs a * b / (a + b), for a restaurants
+    with the flag and b without, so codes with few of either kind weigh little. Without
+    any such code the effect is null.
+    """
+    flags = flags or FLAGS
+    entries = F.array(*[F.struct(F.lit(name).alias("flag"), F.col(name).alias("value")) for name in flags])
+    with_flag, success = F.col("value") == 1, F.col("success_class")
+    per_area = (
+        fact.select("zipcode", "success_class", F.inline(entries))
+        .groupBy("flag", "zipcode")
+        .agg(
+            F.count_if(with_flag).alias("a"),
+            F.count_if(~with_flag).alias("b"),
+            F.avg(F.when(with_flag, success)).alias("p"),
+            F.avg(F.when(~with_flag, success)).alias("q"),
+        )
+        .where("a > 0 AND b > 0")
+    )
+    size = F.col("a") + F.col("b")
+    weight = F.col("a") * F.col("b") / size
+    effects = per_area.groupBy("flag").agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.sum(size).alias("businesses"),
+        (F.sum(weight * (F.col("p") - F.col("q"))) / F.sum(weight)).alias("effect"),
+    )
+    names = fact.sparkSession.createDataFrame([(name,) for name in flags], "flag string")
+    return names.join(effects, "flag", "left").fillna(0, ["areas", "businesses"])

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import flag, success_score
 from venuelens.schemas import BUSINESS_BASE_COLUMNS, FLAG_SOURCES
 
-
-def flatten_businesses(businesses: DataFrame) -> DataFrame:
-    """Keeps the scalar business columns and lifts the price range out of ``attributes``.
-
-    ``pricerange`` is null when it, ``attributes`` or the record is missing it.
-    """
-    return businesses.select(
-        *BUSINESS_BASE_COLUMNS, F.col("attributes.PriceRange").alias("pricerange")
-    )
+WEEKEND = ["Saturday", "Sunday"]
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday"]
+_CLOCK_TIME = r"\A\s*([01]?[0-9]|2[0-3]):([0-5][0-9])\s*\z"
 
 
 def encode_flags(df: DataFrame, flags: list[tuple[str, str]] = FLAG_SOURCES, keep: list | None = None) -> DataFrame:
@@ -45,3 +42,35 @@ def wide_business_score(businesses: DataFrame) -> DataFrame:
         success_score(F.col("open"), F.col("stars"), F.col("review_count"), None).alias("success"),
         "business_id",
     )
+
+
+def _minutes(time: Column) -> Column:
+    """Minutes since midnight of ``H:MM`` or ``HH:MM``; null for any other text."""
+    hour, minute = (F.regexp_extract(time, _CLOCK_TIME, i).try_cast("int") for i in (1, 2))
+    return hour * 60 + minute
+
+
+def opening_pattern(hours: Column) -> list[Column]:
+    """``days_per_week``, ``open_weekend`` and ``open_late`` from the hours of a record.
+
+    A day counts as open when it has an opening and a closing time, and as late
+    when it closes at midnight or beyond, so no later on the clock than it opens.
+    An unreadable time is never late. Null hours give three nulls.
+    """
+    times = {day: (hours[day]["open"], hours[day]["close"]) for day in [*WEEKDAYS, *WEEKEND]}
+    is_open = {day: opens.isNotNull() & closes.isNotNull() for day, (opens, closes) in times.items()}
+    late = [F.coalesce(_minutes(closes) <= _minutes(opens), F.lit(False)) for opens, closes in times.values()]
+    days = functools.reduce(operator.add, [is_open[day].cast("int") for day in is_open])
+    known = hours.isNotNull()
+    return [
+        F.when(known, days).alias("days_per_week"),
+        F.when(known, is_open["Saturday"] | is_open["Sunday"]).alias("open_weekend"),
+        F.when(known, functools.reduce(operator.or_, late)).alias("open_late"),
+    ]
+
+
+def scored_openings(businesses: DataFrame) -> DataFrame:
+    """Each record's opening pattern beside the columns its success score needs."""
+    return businesses.select(
+        "business_id", "zipcode", "open", "review_count", "stars", *opening_pattern(F.col("hours"))
+    )

@@ -75,6 +75,6 @@ def build_census(housing: DataFrame, survey_clean: DataFrame) -> DataFrame:
         "state",
         "metro",
         "countyname",
-        *[F.round(F.col(src), 0).cast(CENSUS_DECIMAL).alias(dst) for src, dst in HOUSING_PRICE_SOURCES],
+        *[F.round(F.col(src).cast("double"), 0).cast(CENSUS_DECIMAL).alias(dst) for src, dst in HOUSING_PRICE_SOURCES],
         *[_whole_number(col(raw)).alias(name) for raw, name in SURVEY_ESTIMATES],
     )

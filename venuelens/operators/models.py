@@ -191,8 +191,13 @@ def fit_svm(
     reg: float = 0.01,
     standardize: bool = True,
     intercept: bool = True,
-) -> PipelineModel:
-    """Linear SVM pipeline: assemble the named columns, then ``LinearSVC`` (hinge loss, L2)."""
+) -> PipelineModel | None:
+    """Linear SVM pipeline: assemble the named columns, then ``LinearSVC`` (hinge loss, L2).
+
+    None where the training rows don't have both classes, as no line separates them.
+    """
+    if train.agg(F.count_distinct(label)).first()[0] < 2:
+        return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="feature_vector")
     svc = LinearSVC(
         featuresCol="feature_vector",
@@ -205,8 +210,18 @@ def fit_svm(
     return Pipeline(stages=[assembler, svc]).fit(train)
 
 
-def svm_weights(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
-    """(feature, weight) pairs on the original feature scale, intercept first."""
+def svm_scores(model: PipelineModel | None, rows: DataFrame, label: str = "label") -> DataFrame:
+    """``rows`` with their predicted class; without a model, the one class of the training rows."""
+    if model is not None:
+        return model.transform(rows)
+    only = rows.where(F.col("split") == "train").agg(F.max(label)).first()[0]
+    return rows.withColumn("prediction", F.lit(only).cast("double"))
+
+
+def svm_weights(model: PipelineModel | None, features: Sequence[str]) -> list[tuple[str, float | None]]:
+    """(feature, weight) pairs on the original feature scale, intercept first; nulls without a model."""
+    if model is None:
+        return [(name, None) for name in ["(intercept)", *features]]
     svc = model.stages[-1]
     return [("(intercept)", float(svc.intercept))] + [
         (name, float(w)) for name, w in zip(features, svc.coefficients.toArray())
@@ -216,7 +231,8 @@ def svm_weights(model: PipelineModel, features: Sequence[str]) -> list[tuple[str
 def classification_metrics(scored: DataFrame, label: str = "label") -> DataFrame:
     """One row of error rates and test ranking measures from scored (split, label, prediction) rows.
 
-    roc_auc and pr_auc rank the test rows by the SVM margin. Overall precision,
+    roc_auc and pr_auc rank the test rows by the SVM margin; they are null where
+    there is none or the test rows have one class. Overall precision,
     recall and F-measure over both classes all equal the test accuracy.
     """
     wrong = (F.col(label).cast("double") != F.col("prediction")).cast("double")
@@ -228,10 +244,9 @@ def classification_metrics(scored: DataFrame, label: str = "label") -> DataFrame
         F.avg(F.when(is_train, wrong)).alias("train_error"),
         F.avg(F.when(is_test, wrong)).alias("test_error"),
     )
-    test = scored.where(is_test).select(F.col(label).cast("double").alias("label"), "rawPrediction")
-    has_both = test.agg(F.countDistinct("label").alias("k")).first()["k"] == 2
+    test = scored.where(is_test).withColumn("label", F.col(label).cast("double"))
     roc = pr = None
-    if has_both:
+    if "rawPrediction" in scored.columns and test.agg(F.count_distinct("label")).first()[0] == 2:
         ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", numBins=0)
         roc = ev.setMetricName("areaUnderROC").evaluate(test)
         pr = ev.setMetricName("areaUnderPR").evaluate(test)

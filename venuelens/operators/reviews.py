@@ -96,3 +96,37 @@ def rating_drift(reviews: DataFrame) -> DataFrame:
         F.max_by("mean_stars", "year").alias("last_mean_stars"),
     )
     return drift.withColumn("change", F.col("last_mean_stars") - F.col("first_mean_stars"))
+
+
+def words_by_success(reviews: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per word: businesses whose reviews use it, and its mean rate for successful and other ones.
+
+    A word is a run of letters and combining marks, in lower case. A business's
+    rate is the share of its reviews with text that use the word, so each business
+    weighs the same. Reviews are counted per business and word before any join, so
+    texts never cross the network.
+    """
+    texts = reviews.where(F.col("text").isNotNull())
+    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    words = texts.select("business_id", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
+    uses = words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("uses"))
+
+    successful = fact.groupBy("business_id").agg((F.max("success_class") == 1).alias("successful"))
+    reviewed = texts.groupBy("business_id").agg(F.count(F.lit(1)).alias("texts"))
+    known = successful.join(reviewed, "business_id")
+    totals = known.select(
+        F.struct(F.count_if("successful").alias("successful"), F.count_if(~F.col("successful")).alias("other"))
+    ).scalar()
+
+    rate = F.col("uses") / F.col("texts")
+    sums = uses.join(known, "business_id").groupBy("word").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.sum(F.when(F.col("successful"), rate).otherwise(0.0)).alias("successful_rates"),
+        F.sum(F.when(F.col("successful"), 0.0).otherwise(rate)).alias("other_rates"),
+    )
+    return sums.select(
+        "word",
+        "businesses",
+        F.try_divide("successful_rates", totals.getField("successful")).alias("rate_successful"),
+        F.try_divide("other_rates", totals.getField("other")).alias("rate_other"),
+    )

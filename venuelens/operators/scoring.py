@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions import above, col, success_score, sum_or_null
+from venuelens.functions import above, col, strip_edges, success_score, sum_or_null
 from venuelens.schemas import (
     CENSUS_COLUMNS,
-    FLAGGED_COLUMNS,
     POPULATION_TERMS,
     SUCCESS_THRESHOLD,
 )
@@ -33,7 +32,7 @@ def business_review_span(flags: DataFrame, summary: DataFrame) -> DataFrame:
     with a huge share of reviews is a single row here.
     """
     spans = summary.select("business_id", "days_open")
-    return flags.join(spans, "business_id", "inner").select(*FLAGGED_COLUMNS, "days_open")
+    return flags.join(spans, "business_id", "inner").select(*flags.columns, "days_open")
 
 
 def business_census_merge(span: DataFrame, census: DataFrame) -> DataFrame:
@@ -68,3 +67,31 @@ def success_table(
     """The 58-column fact table from flattened businesses, review summary and census."""
     merged = business_census_merge(business_review_span(flags, summary), census)
     return success_class(merged, threshold)
+
+
+def lost_businesses(businesses: DataFrame, summary: DataFrame, census: DataFrame) -> DataFrame:
+    """The business records that the joins to reviews and census drop, with the reason.
+
+    The first that holds: ``no_reviews``, ``no_postal_code`` (null) or ``no_census``
+    (no area has exactly this code). ``matching_zipcode`` is the code without
+    surrounding white space and without a four-digit extension, where an area has
+    it, else null. Repeated records each give a row.
+    """
+    code = strip_edges(F.col("zipcode"))
+    records = businesses.select(
+        "business_id",
+        "zipcode",
+        F.when(code.rlike(r"\A[0-9]{5}-[0-9]{4}\z"), F.substring(code, 1, 5)).otherwise(code).alias("plain_code"),
+    )
+    areas = census.select(F.col("regionname").alias("area")).where(F.col("area").isNotNull()).distinct()
+    reviewed = summary.select("business_id", F.lit(True).alias("reviewed"))
+    exact = areas.select(F.col("area").alias("zipcode"), F.lit(True).alias("matched"))
+    plain = areas.select(F.col("area").alias("plain_code"), F.col("area").alias("matching_zipcode"))
+    found = records.join(reviewed, "business_id", "left").join(exact, "zipcode", "left").join(plain, "plain_code", "left")
+    reason = (
+        F.when(F.col("reviewed").isNull(), "no_reviews")
+        .when(F.col("zipcode").isNull(), "no_postal_code")
+        .when(F.col("matched").isNull(), "no_census")
+    )
+    lost = found.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return lost.select("business_id", "zipcode", "reason", "matching_zipcode")

@@ -181,6 +181,8 @@ class SuccessAnalysis:
     @cached_property
     def county_means(self) -> DataFrame:
         """Mean score per county."""
+        if self.store is not None:
+            return self.store.county_mean_score()
         return reports.county_mean_score(self.county_scores)
 
     @cached_property

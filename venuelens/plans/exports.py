@@ -24,6 +24,7 @@ from venuelens.operators import reports
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.plans.tables import TableStore
 from venuelens.schemas import SURVEY_CLEAN_SCHEMA
+from venuelens.sources.readers import DELIMITED, scan_table
 from venuelens.sources.sinks import write_csv, write_tsv
 from venuelens.sources.storage import fresh_workspace
 
@@ -57,7 +58,7 @@ COUNTY_MAP_FILE = StructType(
 
 
 def _read_back(spark: SparkSession, path: str, schema: StructType, sep: str = ",", header: bool = True) -> DataFrame:
-    return spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep).csv(path)
+    return spark.read.options(**DELIMITED | {"header": header, "sep": sep}).schema(schema).csv(path)
 
 
 def export_zip_success_file(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +120,7 @@ def build_all_tables(spark: SparkSession, root: str) -> DataFrame:
 def clean_survey_export(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned survey export, written once as headed CSV and read back from that file."""
     path = TableStore.under(spark, root).survey_clean_csv()
-    return spark.read.schema(SURVEY_CLEAN_SCHEMA).option("header", "true").option("multiLine", "true").csv(path)
+    return scan_table(spark, path, "csv", SURVEY_CLEAN_SCHEMA)
 
 
 def build_census(spark: SparkSession, root: str) -> DataFrame:

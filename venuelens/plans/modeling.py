@@ -142,10 +142,11 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 def _business_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = SuccessAnalysis.under(spark, root, stored=True).business_feature_rows
+    rows = rows.select(*BUSINESS_FEATURES, "success_class", "split")
     return stage(rows, fresh_workspace(spark, "staged", "business_feature_rows"))
 
 
-def _fit_business(rows: DataFrame) -> PipelineModel:
+def _fit_business(rows: DataFrame) -> PipelineModel | None:
     return models.fit_svm(rows.where(_train()), BUSINESS_FEATURES, label="success_class")
 
 
@@ -160,11 +161,12 @@ def business_svm_job(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or fresh_workspace(spark, "jobs", "business_svm")
     fact = SuccessAnalysis.under(spark, root, stored=True).fact
     write_csv(stats.non_null_counts(fact, FACT_COLUMNS), f"{out}/non_null_counts")
-    rows = stage(features.with_split(features.business_feature_rows(fact), "business_id"), f"{out}/feature_rows")
+    rows = features.with_split(features.business_feature_rows(fact), "business_id")
+    rows = stage(rows.select(*BUSINESS_FEATURES, "success_class", "split"), f"{out}/feature_rows")
     model = _fit_business(rows)
-    model.write().save(f"{out}/model")
-    scored = model.transform(rows).withColumnRenamed("success_class", "label")
-    return models.classification_metrics(scored)
+    if model is not None:
+        model.write().save(f"{out}/model")
+    return models.classification_metrics(models.svm_scores(model, rows, "success_class"), "success_class")
 
 
 # area classifier -----------------------------------------------------------------
@@ -175,12 +177,12 @@ def _area_class_rows(spark: SparkSession, root: str) -> DataFrame:
     return stage(rows, fresh_workspace(spark, "staged", "area_classifier_rows"))
 
 
-def _fit_area_svm(rows: DataFrame) -> PipelineModel:
+def _fit_area_svm(rows: DataFrame) -> PipelineModel | None:
     return models.fit_svm(rows.where(_train()), ["x"], label="label")
 
 
 def fit_area_svm(spark: SparkSession, root: str) -> DataFrame:
-    """Linear SVM of the postal-code label on February 2016 price: intercept and weight."""
+    """Linear SVM of the postal-code label on February 2016 price: intercept and weight, null where one class is missing."""
     rows = _area_class_rows(spark, root)
     model = _fit_area_svm(rows)
     weights = dict(models.svm_weights(model, ["x"]))
@@ -197,5 +199,6 @@ def area_svm_job(spark: SparkSession, root: str, out: str | None = None) -> Data
     write_csv(stats.non_null_counts(classes), f"{out}/non_null_counts")
     rows = stage(features.with_split(features.area_classifier_rows(classes), "zipcode"), f"{out}/classifier_rows")
     model = _fit_area_svm(rows)
-    model.write().save(f"{out}/model")
-    return models.classification_metrics(model.transform(rows))
+    if model is not None:
+        model.write().save(f"{out}/model")
+    return models.classification_metrics(models.svm_scores(model, rows))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions import col, pair_count, pearson
-from venuelens.operators import areas, businesses, features, reports, reviews, stats
+from venuelens.operators import areas, businesses, features, reports, reviews, scoring, stats
 from venuelens.operators.reviews import VOTE_COLUMNS
 from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.schemas import ATTRIBUTE_SCREEN, CENSUS_COLUMNS, CENSUS_SCREEN, FACT_COLUMNS
@@ -230,3 +230,26 @@ def review_rating_drift(spark: SparkSession, root: str) -> DataFrame:
 def area_success_by_price_band(spark: SparkSession, root: str) -> DataFrame:
     """Success by February 2016 housing price band ($50 per square foot wide)."""
     return areas.price_band_success(_a(spark, root).fact)
+
+
+def hours_success(spark: SparkSession, root: str) -> DataFrame:
+    """Success by days open a week, weekend opening and late opening."""
+    a = _a(spark, root)
+    rows = scoring.success_table(businesses.scored_openings(a.business_records), a.summary, a.census)
+    return areas.opening_success(rows)
+
+
+def lost_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Business records missing from the fact table, why, and the postal code that would match."""
+    return _a(spark, root).store.lost_businesses()
+
+
+def review_words_by_success(spark: SparkSession, root: str) -> DataFrame:
+    """How often reviewers use each word for successful restaurants and for the others."""
+    a = _a(spark, root)
+    return reviews.words_by_success(a.review_records, a.fact)
+
+
+def flag_effect_within_area(spark: SparkSession, root: str) -> DataFrame:
+    """Effect of each attribute flag on success among restaurants of the same postal code."""
+    return areas.flag_effect_within_area(_a(spark, root).fact)

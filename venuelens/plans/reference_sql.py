@@ -379,3 +379,72 @@ AREA_SUCCESS_BY_PRICE_BAND_SQL = with_chain(
     "avg(success_class) AS success_share, avg(success_metric) AS mean_score "
     "FROM fact GROUP BY 1"
 )
+
+_DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def _is_open(day: str) -> str:
+    return f'(b.hours."{day}"."open" IS NOT NULL AND b.hours."{day}"."close" IS NOT NULL)'
+
+
+def _minutes(day: str, end: str) -> str:
+    time = _STRIP.format(f'b.hours."{day}"."{end}"')
+    return (
+        f"CASE WHEN regexp_full_match({time}, '([01]?[0-9]|2[0-3]):[0-5][0-9]') THEN "
+        f"CAST(split_part({time}, ':', 1) AS INTEGER) * 60 + CAST(split_part({time}, ':', 2) AS INTEGER) END"
+    )
+
+
+_LATE = " OR ".join(f"coalesce({_minutes(day, 'close')} <= {_minutes(day, 'open')}, false)" for day in _DAYS)
+HOURS_SUCCESS_SQL = with_chain(f"""
+SELECT days_per_week, open_weekend, open_late, count(*) AS businesses,
+  avg(CASE WHEN success_metric > {_T} THEN 1 ELSE 0 END) AS success_share, avg(success_metric) AS mean_score
+FROM (
+  SELECT
+    CASE WHEN b.hours IS NOT NULL THEN {' + '.join(f'CAST({_is_open(day)} AS INTEGER)' for day in _DAYS)} END AS days_per_week,
+    CASE WHEN b.hours IS NOT NULL THEN {_is_open('Saturday')} OR {_is_open('Sunday')} END AS open_weekend,
+    CASE WHEN b.hours IS NOT NULL THEN {_LATE} END AS open_late,
+    CASE WHEN b."open" THEN
+      CAST(TRY_CAST({_STRIP.format('b.stars')} AS DECIMAL(38,18)) AS DOUBLE) * b.review_count / (s.days_open + 1)
+    ELSE 0.0 END AS success_metric
+  FROM businesses b JOIN summary s ON b.business_id = s.business_id JOIN census c ON b.zipcode = c.regionname
+) GROUP BY ALL""")
+LOST_BUSINESSES_SQL = with_chain(f"""
+SELECT business_id, zipcode, reason, CASE WHEN plain IN (SELECT regionname FROM census) THEN plain END AS matching_zipcode
+FROM (
+  SELECT business_id, zipcode, regexp_replace({_STRIP.format('zipcode')}, '^([0-9]{{5}})-[0-9]{{4}}$', '\\1') AS plain,
+    CASE WHEN business_id NOT IN (SELECT business_id FROM reviews) THEN 'no_reviews'
+      WHEN zipcode IS NULL THEN 'no_postal_code'
+      WHEN zipcode NOT IN (SELECT regionname FROM census WHERE regionname IS NOT NULL) THEN 'no_census' END AS reason
+  FROM businesses
+) WHERE reason IS NOT NULL""")
+REVIEW_WORDS_BY_SUCCESS_SQL = with_chain(r"""
+SELECT * FROM (
+  WITH known AS (
+    SELECT f.business_id, f.successful, r.texts
+    FROM (SELECT business_id, max(success_class) = 1 AS successful FROM fact GROUP BY business_id) f
+    JOIN (SELECT business_id, count(text) AS texts FROM reviews GROUP BY business_id HAVING count(text) > 0) r
+      ON f.business_id = r.business_id
+  ),
+  words AS (
+    SELECT business_id, unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{M}]+'))) AS word FROM reviews
+  ),
+  rates AS (
+    SELECT w.word, k.successful, count(*) / any_value(k.texts) AS rate
+    FROM words w JOIN known k ON w.business_id = k.business_id GROUP BY w.business_id, w.word, k.successful
+  )
+  SELECT word, count(*) AS businesses,
+    coalesce(sum(rate) FILTER (successful), 0) / nullif((SELECT count_if(successful) FROM known), 0) AS rate_successful,
+    coalesce(sum(rate) FILTER (NOT successful), 0) / nullif((SELECT count_if(NOT successful) FROM known), 0) AS rate_other
+  FROM rates GROUP BY word
+)""")
+FLAG_EFFECT_WITHIN_AREA_SQL = with_chain("\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS flag, count(*) AS areas, CAST(coalesce(sum(a + b), 0) AS BIGINT) AS businesses,
+  sum(a * b / (a + b) * (p - q)) / sum(a * b / (a + b)) AS effect
+FROM (
+  SELECT count_if({name} = 1) AS a, count_if({name} = 0) AS b,
+    avg(success_class) FILTER ({name} = 1) AS p, avg(success_class) FILTER ({name} = 0) AS q
+  FROM fact GROUP BY zipcode
+) WHERE a > 0 AND b > 0"""
+    for name in FLAGS
+))

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from venuelens.sources.storage import latest_committed, new_version_name
+from venuelens.sources.storage import latest_committed, new_version_name, require_committed
 
 
 def ensure_database(spark: SparkSession, database: str) -> str:
@@ -68,6 +68,24 @@ def stored_version(spark: SparkSession, table_dir: str) -> str | None:
     return latest_committed(spark, table_dir)
 
 
+def open_stored(
+    spark: SparkSession, name: str, table_dir: str, database: str | None = None, since: str = ""
+) -> DataFrame | None:
+    """The committed table under ``table_dir`` by its name, or None when there is none.
+
+    Versions from before ``since`` (a version name) don't count.
+    """
+    current = stored_version(spark, table_dir)
+    if current is None or current.rsplit("/", 1)[-1] < since:
+        return None
+    if database:
+        ensure_database(spark, database)
+    registered = _registered_location(spark, name, database)
+    if registered is None or registered.rstrip("/") != _normalize(current):
+        register_external(spark, name, current, "parquet", database=database, replace=True)
+    return spark.table(qualified(database, name))
+
+
 def materialize(
     df: DataFrame,
     name: str,
@@ -88,17 +106,12 @@ def materialize(
     spark = df.sparkSession
     if mode not in ("ignore", "overwrite"):
         raise ValueError("mode must be 'ignore' or 'overwrite'")
-    if database:
-        ensure_database(spark, database)
-    current = stored_version(spark, table_dir)
-    if mode == "overwrite" or current is None:
-        current = f"{table_dir.rstrip('/')}/{new_version_name()}"
-        df.write.mode("errorifexists").parquet(current)
-        register_external(spark, name, current, "parquet", database=database, replace=True)
-    else:
-        registered = _registered_location(spark, name, database)
-        if registered is None or registered.rstrip("/") != _normalize(current):
-            register_external(spark, name, current, "parquet", database=database, replace=True)
+    stored = open_stored(spark, name, table_dir, database) if mode == "ignore" else None
+    if stored is not None:
+        return stored
+    current = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    df.write.mode("errorifexists").parquet(current)
+    register_external(spark, name, require_committed(spark, current), "parquet", database=database, replace=True)
     return spark.table(qualified(database, name))
 
 

@@ -16,10 +16,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from venuelens.schemas import CENSUS_SCHEMA, REVIEW_SCHEMA, business_schema
 
+# Options that read delimited text as it was written: doubled quotes, and empty
+# fields (null) apart from quoted empty text. No value equals the null marker.
+DELIMITED = {"header": "true", "escape": '"', "nullValue": "\x01"}
+
 
 @dataclass(frozen=True)
 class SourcePaths:
-    """Locations of the six raw inputs of the analysis."""
+    """Locations of the six raw inputs of the analysis, and their file formats.
+
+    Businesses and reviews come in ``record_format`` (parquet or json), in any
+    subfolders of their location; the postal-area tables come in ``area_format``
+    (parquet or csv with a header line).
+    """
 
     businesses: str
     reviews: str
@@ -27,6 +36,8 @@ class SourcePaths:
     survey_export: str
     zip_county: str
     counties: str
+    record_format: str = "parquet"
+    area_format: str = "parquet"
 
     @classmethod
     def under(cls, root: str, suffix: str = ".parquet") -> SourcePaths:
@@ -86,19 +97,23 @@ def scan_recursive(spark: SparkSession, path: str, fmt: str = "parquet", schema:
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
-    """Any of the postal-area tables (housing prices, survey export, crosswalk, counties)."""
-    return _reader(spark, schema, False, None).format(fmt).load(path)
+    """Any of the postal-area tables (housing prices, survey export, crosswalk, counties).
+
+    From delimited text every column is text, exactly as in the file.
+    """
+    options = {**DELIMITED, "multiLine": "true"} if fmt == "csv" else None
+    return _reader(spark, schema, False, options).format(fmt).load(path)
 
 
 def scan_census_csv(spark: SparkSession, path: str) -> DataFrame:
     """The census CSV: header skipped, 30 fields bound by position to the census schema.
 
-    Quoted fields keep their commas (and line breaks); empty fields are null;
-    codes stay text.
+    Quoted fields keep their commas (and line breaks); empty fields are null and
+    quoted empty ones empty text; codes stay text.
     """
     return (
         spark.read.schema(CENSUS_SCHEMA)
-        .option("header", "true")
+        .options(**DELIMITED)
         .option("enforceSchema", "true")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
@@ -113,12 +128,13 @@ def scan_csv(spark: SparkSession, path: str, string_cols: Sequence[str] = (), se
     the inferred schema is patched to read ``string_cols`` as strings and the
     file is read a second time with that schema.
     """
-    inferred = spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep).csv(path).schema
+    reader = spark.read.options(**DELIMITED, multiLine="true", sep=sep)
+    inferred = reader.option("inferSchema", "true").csv(path).schema
     keep = set(string_cols)
     schema = StructType(
         [StructField(f.name, StringType() if f.name in keep else f.dataType, True) for f in inferred.fields]
     )
-    return spark.read.schema(schema).option("header", "true").option("sep", sep).csv(path)
+    return spark.read.options(**DELIMITED, multiLine="true", sep=sep).schema(schema).csv(path)
 
 
 def scan_crosswalk(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

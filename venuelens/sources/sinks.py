@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "errorifexists") -> str:
     """Writes delimited text: a folder of part files, nulls as empty fields.
 
-    White space around values is kept. Text with the separator, quotes or line breaks is quoted, so it reads back
-    unchanged with ``scan_census_csv`` or ``spark.read.csv``. An existing
-    folder is an error unless the caller asks for another ``mode``.
+    White space around values is kept, empty text is written as ``""``, and text
+    with the separator, quotes or line breaks is quoted, so everything reads back
+    unchanged with ``readers.DELIMITED``. An existing folder is an error unless
+    the caller asks for another ``mode``.
     """
     (
         df.write.mode(mode)
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("nullValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -10,9 +10,7 @@ the next run simply writes a new one; nothing is ever deleted.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import os
 import tempfile
 import time
 import uuid
@@ -47,24 +45,9 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
-@functools.lru_cache(maxsize=1)
-def library_fingerprint() -> str:
-    """Hash of this library's code, so stored tables of another version are not reused."""
-    h = hashlib.sha1()
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode("utf-8"))
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
 def source_key(*parts: str) -> str:
-    """A short stable name for a set of input locations and the library version."""
-    text = "\n".join([*parts, library_fingerprint()])
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+    """A short stable name for what ``parts`` say, such as input locations and versions."""
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
 def new_version_name() -> str:
@@ -98,6 +81,19 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def require_committed(spark: SparkSession, path: str) -> str:
+    """``path``, whose write has just finished; an error where it left no commit marker.
+
+    Some sessions switch the marker off. Their tables would count as unfinished
+    and be left out without a word.
+    """
+    if not is_committed(spark, path):
+        raise RuntimeError(
+            f"no _SUCCESS marker in {path}: set mapreduce.fileoutputcommitter.marksuccessfuljobs to true"
+        )
+    return path
+
+
 def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version folder under ``table_dir``, or None.
 
@@ -161,4 +157,5 @@ def write_once(spark: SparkSession, folder: str, build):
     if current is None:
         current = f"{folder.rstrip('/')}/{new_version_name()}"
         build().write.mode("errorifexists").parquet(current)
+        require_committed(spark, current)
     return spark.read.parquet(current)
