@@ -16,14 +16,15 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.expressions import varies
+from venuelens.functions.expressions import col, varies
 
 PENALTIES = ("none", "ridge", "lasso")
 
@@ -262,3 +263,20 @@ def classification_metrics(scored: DataFrame, label: str = "label") -> DataFrame
         accuracy.alias("recall"),
         accuracy.alias("f1"),
     )
+
+
+def fit_area_profile(areas: DataFrame, features: Sequence[str], label: str, reg: float = 0.1) -> PipelineModel | None:
+    """Ridge regression of ``label`` on census columns, each row weighing the same; None without labelled rows.
+
+    Missing values take the column's median; columns without any value are left out.
+    """
+    known = areas.where(F.col(label).isNotNull())
+    counts = known.agg(F.count(F.lit(1)), *[F.count(col(c)) for c in features]).first()
+    if counts[0] == 0:
+        return None
+    used = [c for c, n in zip(features, counts[1:]) if n > 0]
+    filled = [f"{c}_filled" for c in used]
+    stages = [Imputer(strategy="median", inputCols=used, outputCols=filled)] if used else []
+    stages.append(VectorAssembler(inputCols=filled, outputCol="profile"))
+    stages.append(LinearRegression(featuresCol="profile", labelCol=label, regParam=reg))
+    return Pipeline(stages=stages).fit(known)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from venuelens.functions import col
 from venuelens.operators import features, models, stats
 from venuelens.plans.analysis import SuccessAnalysis
-from venuelens.schemas import BUSINESS_FEATURES, FACT_COLUMNS
+from venuelens.schemas import BUSINESS_FEATURES, CENSUS_DECIMAL_COLUMNS, FACT_COLUMNS, NO_ESTIMATE
 from venuelens.sources.sinks import write_csv
 from venuelens.sources.storage import fresh_workspace, stage
 
@@ -202,3 +202,31 @@ def area_svm_job(spark: SparkSession, root: str, out: str | None = None) -> Data
     if model is not None:
         model.write().save(f"{out}/model")
     return models.classification_metrics(models.svm_scores(model, rows))
+
+
+# success of areas by their census profile ------------------------------------------
+
+
+def forecast_area_success(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Expected share of successful restaurants for every postal area, those without restaurants included.
+
+    Saves the model and a CSV file of postal codes and predictions under ``out``.
+    """
+    out = out or fresh_workspace(spark, "jobs", "area_forecast")
+    a = SuccessAnalysis.under(spark, root, stored=True)
+    profile = [
+        F.max(F.nullif(col(c).cast("double"), F.lit(NO_ESTIMATE))).alias(f"census_{c}") for c in CENSUS_DECIMAL_COLUMNS
+    ]
+    census = a.census.groupBy(F.col("regionname").alias("zipcode")).agg(*profile)
+    rows = stage(census.join(a.area.drop("success_class"), "zipcode", "left"), f"{out}/areas")
+    model = models.fit_area_profile(rows, [f"census_{c}" for c in CENSUS_DECIMAL_COLUMNS], "success_avg")
+    if model is None:
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        model.write().save(f"{out}/model")
+        scored = model.transform(rows)
+    predicted = F.when(F.col("prediction").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")))
+    restaurants = F.coalesce("num_restaurants", F.lit(0)).alias("num_restaurants")
+    result = scored.select("zipcode", restaurants, "success_avg", predicted.alias("predicted"))
+    write_csv(result.select("zipcode", "predicted"), f"{out}/predictions")
+    return result

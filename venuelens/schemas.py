@@ -90,6 +90,9 @@ CENSUS_ESTIMATE_COLUMNS = [name for _, name in SURVEY_ESTIMATES]
 CENSUS_DECIMAL_COLUMNS = CENSUS_PRICE_COLUMNS + CENSUS_ESTIMATE_COLUMNS
 CENSUS_COLUMNS = CENSUS_TEXT_COLUMNS + CENSUS_DECIMAL_COLUMNS
 
+# What the survey writes where it has no estimate.
+NO_ESTIMATE = -666666666.0
+
 # Housing price months that feed the three census price columns.
 HOUSING_PRICE_SOURCES = [
     ("price_2015_01", "2015_01"),
