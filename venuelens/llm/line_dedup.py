@@ -15,10 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.llm.tables import small_batches, stored
@@ -63,10 +62,12 @@ def _ranked(named: DataFrame, name: list[str]) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """Lines to delete: doc_id, text_hash, and ``passages``, an array of (first line, number of lines).
+    """What is left of documents with repeated passages: doc_id, text_hash, ``kept``, ``kept_from`` and ``removed``.
 
-    They are the lines in runs of at least ``least_words`` words that occur earlier
-    too, in doc_id order. Only documents with such lines have a row.
+    The lines to delete are those in runs of at least ``least_words`` words that
+    occur earlier too, in doc_id order. ``kept`` has the runs of lines before and
+    between them, as (start, length); from line ``kept_from`` on all lines stay, and
+    ``removed`` lines go. Only documents with lines to delete have a row.
     """
     lines = _lines(docs, least_words).dropDuplicates(["doc_id", "text_hash"])
     lines = lines.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
@@ -98,25 +99,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     found = later[0]
     for more in later[1:]:
         found = found.union(more)
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line", "length")).alias("passages"))
-
-
-def _without(text: pd.Series, passages: pd.Series) -> pd.DataFrame:
-    texts, removed = [], []
-    for whole, some in zip(text, passages):
-        if some is None or not len(some):
-            texts.append(whole)
-            removed.append(0)
-            continue
-        lines = whole.split("\n")
-        gone = np.zeros(len(lines) + 1, np.int64)
-        for passage in some:
-            gone[passage["line"]] += 1
-            gone[passage["line"] + passage["length"]] -= 1
-        gone = np.cumsum(gone[:-1]) > 0
-        texts.append("\n".join(line for line, out in zip(lines, gone) if not out))
-        removed.append(int(gone.sum()))
-    return pd.DataFrame({"text": texts, "removed_lines": removed})
+    earlier = Window.partitionBy("doc_id", "text_hash").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("end", F.col("line") + F.col("length"))
+    found = found.withColumn("start", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    between = F.when(F.col("start") < F.col("line"), F.struct("start", (F.col("line") - F.col("start")).alias("length")))
+    found = found.withColumn("between", between).groupBy("doc_id", "text_hash")
+    removed = F.max("end") - F.coalesce(F.sum("between.length"), F.lit(0))
+    kept = F.array_sort(F.collect_list("between")).alias("kept")
+    return found.agg(kept, F.max("end").alias("kept_from"), removed.cast("int").alias("removed"))
 
 
 def delete_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -128,10 +118,14 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
     repeat a doc_id with its text are one document and stay alike; a null doc_id
     comes first. A column removed_lines of ``docs`` is replaced.
     """
-    found = repeated_passages(docs, least_words).toDF("found_id", "found_hash", "passages")
-    found = found.withColumnRenamed("passages", "found_passages")
-    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
-    rest = F.pandas_udf(_without, "struct<text:string,removed_lines:int>")(docs["text"], F.col("found_passages"))
-    joined = docs.join(found, same, "left").withColumn("found_rest", rest)
-    columns = [F.col("found_rest.text").alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, F.col("found_rest.removed_lines").alias("removed_lines"))
+    found = repeated_passages(docs, least_words)
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+
+    def left(lines: Column) -> Column:
+        runs = F.transform(found["kept"], lambda run: F.slice(lines, run["start"] + 1, run["length"]))
+        return F.array_join(F.concat(F.flatten(runs), F.slice(lines, found["kept_from"] + 1, F.size(lines))), "\n")
+
+    split_once = F.array(F.split(docs["text"], "\n", -1))  # a lambda's argument isn't computed anew for each run
+    text = F.when(found["removed"].isNull(), docs["text"]).otherwise(F.transform(split_once, left)[0]).alias("text")
+    columns = [text if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
+    return docs.join(found, same, "left").select(*columns, F.coalesce(found["removed"], F.lit(0)).alias("removed_lines"))

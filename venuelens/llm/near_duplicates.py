@@ -33,7 +33,7 @@ SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
 #: Similarity that the sketch may take off a pair by chance: over five standard errors of SAMPLES samples.
 SLACK = 0.17
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1 << 17
 
 
 class _WordHashes(dict):

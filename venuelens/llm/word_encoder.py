@@ -15,7 +15,7 @@ SPACE_AFTER_SPACE = tuple(character + " " for character in WHITE_SPACE)
 WORD_WITH_LEADING_SPACE = re.compile(r"\s*\S+|\s+")
 #: Latin letters and then ASCII punctuation, without apostrophes: byte-level tokenizers cut between the two.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ſ]+)([!-&(-/:-@\[-`{-~]*)")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1 << 17
 CACHED_LENGTH = 64
 
 
