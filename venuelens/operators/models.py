@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -280,3 +280,40 @@ def fit_area_profile(areas: DataFrame, features: Sequence[str], label: str, reg:
     stages.append(VectorAssembler(inputCols=filled, outputCol="profile"))
     stages.append(LinearRegression(featuresCol="profile", labelCol=label, regParam=reg))
     return Pipeline(stages=stages).fit(known)
+
+
+def choose_classifier(train: DataFrame, validation: DataFrame, features: Sequence[str], label: str) -> Pipeline:
+    """The unfitted pipeline that, fitted to ``train``, gets the fewest ``validation`` rows wrong.
+
+    Linear support vector and logistic classifiers with several penalties compete;
+    the first is taken where ``train`` has one class, or ``validation`` no rows.
+    """
+    assembler = VectorAssembler(inputCols=list(features), outputCol="feature_vector")
+    columns = {"featuresCol": "feature_vector", "labelCol": label}
+    pipelines = [
+        Pipeline(stages=[assembler, kind(regParam=penalty, **columns)])
+        for kind in (LogisticRegression, LinearSVC)
+        for penalty in (0.01, 0.1, 1.0)
+    ]
+    if train.agg(F.count_distinct(label)).first()[0] < 2 or validation.isEmpty():
+        return pipelines[0]
+    wrong = F.count_if(F.col(label).cast("double") != F.col("prediction"))
+    errors = [p.fit(train).transform(validation).agg(wrong).first()[0] for p in pipelines]
+    return pipelines[errors.index(min(errors))]
+
+
+def class_report(scored: DataFrame, label: str = "label") -> DataFrame:
+    """Precision, recall and F-measure of classes 0 and 1 from rows with their label and prediction."""
+    classes = scored.sparkSession.createDataFrame([(0,), (1,)], "class int")
+    pairs = scored.groupBy(F.col(label).alias("truth"), F.col("prediction").alias("given")).count()
+    true, given = F.col("truth") == F.col("class"), F.col("given") == F.col("class")
+    sums = {"actual": true, "predicted": given, "correct": true & given}
+    counts = [F.coalesce(F.sum(F.when(of, F.col("count"))), F.lit(0)).alias(name) for name, of in sums.items()]
+    return (
+        classes.join(pairs, true | given, "left")
+        .groupBy(F.col("class").alias("label"))
+        .agg(*counts)
+        .withColumn("precision", F.try_divide("correct", "predicted"))
+        .withColumn("recall", F.try_divide("correct", "actual"))
+        .withColumn("f1", F.try_divide(2 * F.col("correct"), F.col("actual") + F.col("predicted")))
+    )

@@ -169,6 +169,26 @@ def business_svm_job(spark: SparkSession, root: str, out: str | None = None) ->
     return models.classification_metrics(models.svm_scores(model, rows, "success_class"), "success_class")
 
 
+def tune_business_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Chooses the business classifier on a fifth of the training businesses and reports each class on the test rows.
+
+    The chosen one is fitted again to all training rows and saved under ``out``.
+    Training rows of one class always predict it; without any, 0 is predicted.
+    """
+    out = out or fresh_workspace(spark, "jobs", "business_classifier")
+    rows = SuccessAnalysis.under(spark, root, stored=True).business_feature_rows
+    rows = stage(rows.select("business_id", *BUSINESS_FEATURES, "success_class", "split"), f"{out}/feature_rows")
+    train = rows.where(_train())
+    aside = F.pmod(F.xxhash64(F.lit("validation"), "business_id"), F.lit(5)) == 0
+    chosen = models.choose_classifier(train.where(~aside), train.where(aside), BUSINESS_FEATURES, "success_class")
+    model = None
+    if train.agg(F.count_distinct("success_class")).first()[0] == 2:
+        model = chosen.fit(train)
+        model.write().save(f"{out}/model")
+    scored = models.svm_scores(model, rows, "success_class").where(F.col("split") == "test")
+    return models.class_report(scored.fillna(0.0, ["prediction"]), "success_class")
+
+
 # area classifier -----------------------------------------------------------------
 
 
