@@ -195,6 +195,25 @@ def test_lines_that_a_host_repeats_deplete_a_document(spark):
     assert not found[30].kept and not found[30].base_failed
 
 
+def test_the_size_of_a_host_does_not_change_verdicts(spark):
+    # Made-up texts: of every hundred, three are little more than an ordinary line, and ten little more than a notice.
+    lines = [" ".join(word + letter for letter in "abcdefghijklmn") for word in ("plain", "notice")]
+
+    def text(i: int) -> str:
+        own = "".join(chr(97 + int(digit)) for digit in str(i))
+        if i % 100 < 13:
+            return "\n".join([*[lines[i % 100 >= 3]] * 2, own])
+        return " ".join(f"{own}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz")
+
+    rows = [(i + start, text(i), host) for host, start, n in (("a", 0, 500), ("b", 10_000, 2500)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(docs, most_repeated_percent=100).where("doc_id % 10000 >= 100").collect()
+    for host in "ab":
+        kept = {r.doc_id % 100 for r in judged if r.host == host and r.kept}
+        lost = {r.doc_id % 100 for r in judged if r.host == host and not r.kept}
+        assert kept == {*range(3), *range(13, 100)} and lost == set(range(3, 13))
+
+
 def test_winnowing_keeps_equal_texts_and_shared_runs(docs, rows, spark):
     texts = dict(rows)
     order = sorted(texts, reverse=True)

@@ -89,6 +89,7 @@ def judge_documents(
     docs: DataFrame,
     host: str = "source",
     most_documents: int = 20,
+    most_percent: float = 5.0,
     longest_line: int = 15,
     least_words: int = 20,
     most_repeated_percent: int = 30,
@@ -97,8 +98,9 @@ def judge_documents(
     """Each document's measures, ``common_words`` (in lines its host repeats), ``base_failed`` and ``kept``.
 
     A line of at most ``longest_line`` words is common where more than
-    ``most_documents`` different texts of the host have it; exact copies of a text
-    count once, so copying a document doesn't make its lines common. Longer
+    ``most_percent`` of the host's different texts have it, and more than
+    ``most_documents`` of them, as a share says little on a small host. Exact
+    copies of a text count once, so copying a document doesn't make its lines common. Longer
     passages are left to deduplication. A document fails the base rules with fewer
     than ``least_words`` words or too many of them repeated, and is depleted where
     less than ``least_left_percent`` of its words are outside common lines.
@@ -109,7 +111,10 @@ def judge_documents(
     rows = stored(_measured(docs, host, longest_line).withColumn("row", F.monotonically_increasing_id()))
     lines = rows.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.explode("lines").alias("line", "words"))
     texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count()
-    common = stored(texts.where(F.col("count") > most_documents).select("host", "line"))
+    sizes = rows.select(F.coalesce("host", F.lit("")).alias("host"), "text_hash").distinct()
+    sizes = sizes.groupBy("host").agg(F.count("*").alias("all"))
+    common = texts.where(F.col("count") > most_documents).join(sizes, "host")
+    common = stored(common.where(100 * F.col("count") > most_percent * F.col("all")).select("host", "line"))
     lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("common_words"))
 
     judged = rows.drop("text_hash", "lines").join(lost, "row", "left").fillna(0, ["common_words"]).drop("row")
