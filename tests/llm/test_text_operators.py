@@ -191,10 +191,19 @@ def test_lines_that_a_host_repeats_deplete_a_document(spark):
     texts.append("\n".join(["alpha beta", footer, footer + ".", footer, footer]))
     docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     found = {r.doc_id: r for r in quality_rules.judge_documents(docs, most_repeated_percent=100, least_left_percent=50).collect()}
-    assert found[0].kept and found[0].common_words == 10
+    assert found[0].kept and found[0].common_words == 0
+    assert found[1].kept and found[1].common_words == 10
     assert not found[30].kept and not found[30].base_failed
 
 
+def test_a_long_notice_survives_once(spark):
+    # Made-up texts: pages with a notice of 24 words and one other; the first of them is too repetitive to be kept.
+    notice = " ".join(f"notice{letter}" for letter in "abcdefghijklmnopqrstuvwx")
+    texts = ["\n".join([notice] * 3), *[f"{notice}\n{chr(97 + i)}" for i in range(25)]]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert [r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()] == [1]
+
+
 def test_the_size_of_a_host_does_not_change_verdicts(spark):
     # Made-up texts: of every hundred, three are little more than an ordinary line, and ten little more than a notice.
     lines = [" ".join(word + letter for letter in "abcdefghijklmn") for word in ("plain", "notice")]

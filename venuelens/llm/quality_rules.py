@@ -53,23 +53,23 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(edges) > 0))
 
 
-def line_hashes(text: str, longest: int) -> dict[int, int]:
-    """Words by hash of each different line of at most ``longest`` words, ignoring case, spacing and which digits."""
+def line_hashes(text: str) -> dict[int, int]:
+    """Words by hash of each different line, ignoring case, spacing and which digits."""
     found = {}
     for line in text.lower().translate(DIGITS).split("\n"):
         words = line.split()
-        if 0 < len(words) <= longest:
+        if words:
             line_hash = xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63
             found[line_hash] = found.get(line_hash, 0) + len(words)
     return found
 
 
-def _measured(docs: DataFrame, host: str, longest: int) -> DataFrame:
+def _measured(docs: DataFrame, host: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = [text or "" for text in batch.column(2).to_pylist()]
             measures = zip(*map(text_measures, texts))
-            lines = [list(line_hashes(text, longest).items()) for text in texts]
+            lines = [list(line_hashes(text).items()) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:2],
@@ -90,36 +90,45 @@ def judge_documents(
     host: str = "source",
     most_documents: int = 20,
     most_percent: float = 5.0,
-    longest_line: int = 15,
     least_words: int = 20,
     most_repeated_percent: int = 30,
     least_left_percent: int = 10,
 ) -> DataFrame:
     """Each document's measures, ``common_words`` (in lines its host repeats), ``base_failed`` and ``kept``.
 
-    A line of at most ``longest_line`` words is common where more than
-    ``most_percent`` of the host's different texts have it, and more than
-    ``most_documents`` of them, as a share says little on a small host. Exact
-    copies of a text count once, so copying a document doesn't make its lines common. Longer
-    passages are left to deduplication. A document fails the base rules with fewer
-    than ``least_words`` words or too many of them repeated, and is depleted where
-    less than ``least_left_percent`` of its words are outside common lines.
+    A line is common where more than ``most_percent`` of the host's different texts
+    have it, and more than ``most_documents`` of them, as a share says little on a
+    small host. Exact copies of a text count once, so copying a document doesn't
+    make its lines common. The first document of the host that has a common line
+    keeps it, so that shared passages survive once: the one with the smallest
+    doc_id among those that pass the base rules, if any do.
+
+    A document fails the base rules with fewer than ``least_words`` words or too
+    many of them repeated, and is depleted where less than ``least_left_percent``
+    of its words are outside the common lines that it loses.
 
     A null text has no words and fails. Documents without a host share one. Every
     row gives a row, repeated and null doc_ids too; other columns are ignored.
     """
-    rows = stored(_measured(docs, host, longest_line).withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.explode("lines").alias("line", "words"))
-    texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count()
-    sizes = rows.select(F.coalesce("host", F.lit("")).alias("host"), "text_hash").distinct()
-    sizes = sizes.groupBy("host").agg(F.count("*").alias("all"))
-    common = texts.where(F.col("count") > most_documents).join(sizes, "host")
-    common = stored(common.where(100 * F.col("count") > most_percent * F.col("all")).select("host", "line"))
-    lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("common_words"))
+    repeated = 100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
+    rows = _measured(docs, host).withColumn("base_failed", (F.col("n_words") < least_words) | repeated)
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    lost = _lost_lines(rows, most_documents, most_percent).groupBy("row").agg(F.sum("words").alias("common_words"))
 
     judged = rows.drop("text_hash", "lines").join(lost, "row", "left").fillna(0, ["common_words"]).drop("row")
-    repeated = 100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
-    failed = (F.col("n_words") < least_words) | repeated
     left = F.col("n_words") - F.col("common_words")
     kept = ~F.col("base_failed") & (100 * left >= least_left_percent * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", kept)
+    return judged.withColumn("kept", kept)
+
+
+def _lost_lines(rows: DataFrame, most_documents: int, most_percent: float) -> DataFrame:
+    """The common lines (row, line, words) of each of ``rows``, without those that it has first."""
+    rows = rows.withColumn("host", F.coalesce("host", F.lit("")))
+    rank = F.struct("base_failed", F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    lines = rows.select("row", "host", "text_hash", rank.alias("rank"), F.explode("lines").alias("line", "words"))
+    texts = lines.groupBy("host", "line", "text_hash").agg(F.min("rank").alias("first"))
+    texts = texts.groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
+    sizes = rows.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("all"))
+    common = texts.where(F.col("texts") > most_documents).join(sizes, "host")
+    common = stored(common.where(100 * F.col("texts") > most_percent * F.col("all")).select("host", "line", "first"))
+    return lines.join(common, ["host", "line"]).where(~F.col("rank").eqNullSafe(F.col("first"))).select("row", "line", "words")
