@@ -255,6 +255,25 @@ def test_pii_spans_and_learned_contexts(spark):
     assert masked[0] == "é cardno [CARD] and" and masked[len(valid) + 1] is None
 
 
+def test_numbers_in_other_forms_are_learned(spark):
+    # Made-up numbers: phones with and without "+", and cards in groups of four, the last with a wrong check digit.
+    def card(i: int) -> str:
+        digits = f"41111111111{i:04}"
+        total = sum(int(c) if k % 2 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(digits[::-1]))
+        digits += str(-total % 10)
+        return " ".join(digits[k : k + 4] for k in range(0, 16, 4))
+
+    texts = [f"please call +1 (743) 555-{i:04} or use visa {card(i)} now" for i in range(60)]
+    others = ["1 (743) 555-3824", "(743) 555-3825", "743-555-3826", "7435553827"]
+    texts += [f"please call {number}, thanks" for number in others]
+    texts += ["please use visa 4111 1111 1111 1112 now", "room 743-555-3828 is taken", "order 12 of 2024-05-06"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in pii.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert set(masked[:60]) == {"please call [PHONE] or use visa [CARD] now"}
+    assert masked[60:64] == ["please call [PHONE], thanks"] * 4
+    assert masked[64:] == ["please use visa [CARD] now", *texts[65:]]
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "HTTP://A.Org/x?y", "http://example.org/es/1", "http://www.example.org/en/12#t", "x://b.com/fr/", "x://b.com/de/a", "x://c.net"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, good int")

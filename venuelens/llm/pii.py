@@ -2,7 +2,8 @@
 
 Everything here uses built-in functions. Emails, IP addresses, card and phone
 numbers that match their exact pattern are the seeds. The word before a seed and
-the seed's shape form a lexical pattern; patterns and the strings that occur in
+the seed's shape form a lexical pattern, and for long numbers also that word and
+how long they are, however they are grouped; patterns and the strings that occur in
 them make a graph, on which scores go back and forth: a pattern is as good as its
 strings, and a string as good as its best pattern. Strings that end up above the
 threshold are personal data too, wherever they occur.
@@ -25,9 +26,16 @@ PATTERNS = {
 }
 #: Cheap to look for; a text without it has no match.
 NEEDED = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
-#: What the contexts may add: words with a digit or an @.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-CANDIDATES = "array<struct<start:int,end:int,kind:string,value:string,pattern:string>>"
+#: Numbers of 9 to 19 digits, also in groups, that don't go on before or after.
+NUMBER = (
+    r"(?=[(0-9])(?<![\p{L}0-9])(?<![0-9][\x20()-]{1,3})\(?[0-9](?:[\x20()-]{0,3}[0-9]){8,18}+"
+    r"(?![\x20()-]{0,3}[0-9]|\p{L})"
+)
+#: What the contexts may add: such numbers, and words with a digit or an @ that hold none.
+CANDIDATE = rf"{NUMBER}|(?<!\S)[^\s0-9@]*+(?=[0-9@])(?!\S*?{NUMBER})\S++"
+#: The last word of a text, without the punctuation around it.
+LAST_WORD = r"(?<![\p{L}0-9])([\p{L}0-9]++)[^\p{L}0-9]*+$"
+CANDIDATES = "array<struct<start:int,end:int,kind:string,value:string,before:string>>"
 SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
@@ -68,13 +76,13 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(weights, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def base_spans(text: Column) -> Column:
-    """The spans of personal data that match an exact pattern, by start, then in the order of ``PATTERNS``."""
+def _seeds(text: Column) -> Column:
+    """What matches an exact pattern, and the word before it, by start, then in the order of ``PATTERNS``."""
 
     def of(kind: str) -> Column:
         good = F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
-        spans = F.transform(good, lambda m: F.struct(m["start"], m["end"], F.lit(kind), m["value"]))
-        return F.when(text.rlike(NEEDED[kind]), spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
+        seeds = F.transform(good, lambda m: F.struct(m["start"], m["end"], F.lit(kind), m["value"], _last_word(m["gap"])))
+        return F.when(text.rlike(NEEDED[kind]), seeds.cast(CANDIDATES)).otherwise(F.array().cast(CANDIDATES))
 
     return in_order(F.concat(*map(of, PATTERNS)))
 
@@ -95,26 +103,32 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, written), ",")
 
 
-def _candidates(text: Column, base: Column) -> Column:
-    """Words with a digit or an @ and their pattern: the word before them and their shape.
+def _last_word(text: Column) -> Column:
+    return F.lower(F.regexp_extract(text, LAST_WORD, 1))
 
-    ``kind`` is that of the exact match that they are, if any. Parts of a longer
-    match, and words at the beginning of a text, are left out.
-    """
+
+def _candidates(text: Column, seeds: Column) -> Column:
+    """Long numbers, and other words with a digit or an @, that don't overlap ``seeds``; their ``kind`` is null."""
 
     def described(match: Column) -> Column:
-        value = F.regexp_extract(match["value"], r"[A-Za-z0-9@](?:.*[A-Za-z0-9@])?", 0)
+        value = F.regexp_extract(match["value"], r"^\([0-9() -]+$|[A-Za-z0-9@](?:.*[A-Za-z0-9@])?", 0)
         start = match["start"] + F.position(value, match["value"]) - 1
-        end = start + F.length(value)
-        around = F.filter(base, lambda span: (span["start"] < end) & (span["end"] > start))
-        before = F.lower(F.regexp_extract(match["gap"], r"(\S+)\s*$", 1))
-        shape = F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"\p{L}+", "a")
-        part = F.exists(around, lambda span: (span["start"] != start) | (span["end"] != end))
-        pattern = F.when(~part & (before != ""), F.concat_ws(" ", before, shape))
-        return F.struct(start, end, F.get(around, F.lit(0))["kind"], value, pattern)
+        return F.struct(start, start + F.length(value), F.lit(None), value, _last_word(match["gap"]))
+
+    def apart(candidate: Column) -> Column:
+        return ~F.exists(seeds, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
+
+    return F.filter(F.transform(matches(text, CANDIDATE), described).cast(CANDIDATES), apart)
+
 
-    found = F.transform(matches(text, CANDIDATE), described)
-    return F.filter(found.cast(CANDIDATES), lambda c: c["pattern"].isNotNull())
+def _patterns(before: Column, value: Column) -> Column:
+    """The word before with the value's shape and, for long numbers, with their length as of phones or cards."""
+    inner = F.regexp_extract(value, r"[A-Za-z0-9@].*", 0)
+    shape = F.regexp_replace(F.regexp_replace(inner, "[0-9]", "9"), r"\p{L}+", "a")
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    long = F.when(digits.between(9, 13), "9 to 13 digits").when(digits.between(14, 19), "14 to 19 digits")
+    long = F.when(value.rlike(r"^[+(]?[0-9][\x20()0-9-]*+$"), long)
+    return F.array_compact(F.array(F.concat_ws(" ", before, shape), F.concat(before, F.lit(" "), long)))
 
 
 def _learned_strings(edges: DataFrame, rounds: int, least_strings: int, least_score: float) -> DataFrame:
@@ -152,13 +166,16 @@ def find_personal_data(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    rows = rows.select("doc_id", "text", base_spans(F.col("text")).alias("base"))
-    words = F.when(F.col("text").rlike("[0-9@]"), _candidates(F.col("text"), F.col("base")))
-    rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "base", words.alias("words"))
+    rows = rows.select("doc_id", "text", _seeds(F.col("text")).alias("seeds"))
+    words = F.when(F.col("text").rlike("[0-9@]"), F.concat("seeds", _candidates(F.col("text"), F.col("seeds"))))
+    words = F.filter(words, lambda word: word["before"] != "")
+    base = F.transform("seeds", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind", "value")]))
+    rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), base.alias("base"), words.alias("words"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
 
     words = rows.select("row", F.inline("words"))
-    learned = _learned_strings(words.select("value", "pattern", "kind"), rounds, least_strings, least_score)
+    edges = words.select("value", "kind", F.explode(_patterns(F.col("before"), F.col("value"))).alias("pattern"))
+    learned = _learned_strings(edges, rounds, least_strings, least_score)
     more = words.where("kind IS NULL").drop("kind").join(learned, "value")
     more = more.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more"))
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(in_order(F.concat("base", F.col("more").cast(SPAN))))
