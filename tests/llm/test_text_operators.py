@@ -292,6 +292,16 @@ def test_bad_templates_are_blocked(spark):
     assert {(r.branch, r.verdict) for r in judged.collect()} == {("/spam/*", "block"), ("/news/*", "allow")}
 
 
+def test_small_branches_are_judged_by_their_own_labels(spark):
+    # Made-up pages: of 25 sections with 4 % of the pages each, one is bad throughout. On another host
+    # only section and subsection together tell good and bad apart.
+    urls = [(f"http://big.net/s{i % 25}/{i}", i % 25 != 7) for i in range(2500)]
+    urls += [(f"http://mixed.net/{'ab'[i % 2]}/{'xy'[i // 2 % 2]}/{i}", i % 2 == i // 2 % 2) for i in range(400)]
+    rows = [(i, url, int(good)) for i, (url, good) in enumerate(urls)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), [], ["x.y/"])
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {i for i, _, good in rows if not good}
+
+
 def test_empty_tables_stay_empty(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, n_chars long")
     assert packing.pack_documents(empty, TOKENIZER).count() == 0

@@ -1,14 +1,16 @@
 """Allows or blocks URLs by rules, and elsewhere by what a host's labelled pages say of its path templates.
 
-The paths of each host form a tree. Segments that few pages of their branch
-share are variable and become ``*``; branches whose labels don't differ from
-those of their siblings are merged. A template is blocked when the smoothed share
-of good pages among its labelled ones is too low.
+The paths of each host form a tree. Segments that few pages have, or whose labels
+don't differ from those of their siblings, are variable and become ``*``. A second
+tree also keeps every segment with many pages, for labels that differ only further
+down. A template is blocked when the smoothed share of good pages among its
+labelled ones is too low.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,54 +49,93 @@ def longest_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def path_templates(pages: DataFrame, least_share: float = 0.05, least_pages: int = 3, depth: int = 8) -> DataFrame:
-    """``pages`` (with host and path) and the template of each path.
+def _totals(rows: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(prefix + c) for c in PURITY_COLUMNS])
 
-    A segment stays as it is where at least ``least_pages`` pages, and that share
-    of their branch, have it. What lies deeper than ``depth`` segments becomes one
-    ``**``.
+
+def _similar(significance: float) -> Column:
+    """Whether the share of good pages lies within ``significance`` standard errors of that of all siblings."""
+    share = F.try_divide("all_good", "all_labelled")
+    error = F.sqrt(F.try_divide(share * (1 - share), F.col("labelled")))
+    distance = F.abs(F.try_divide("good", "labelled") - share)
+    return (F.col("labelled") == 0) | (distance <= significance * error)
+
+
+def path_templates(
+    paths: DataFrame,
+    name: str,
+    keep_large: bool,
+    least_pages: int = 3,
+    large_pages: int = 100,
+    significance: float = 1.96,
+    depth: int = 8,
+) -> DataFrame:
+    """``paths`` (host, path and ``PURITY_COLUMNS``) with the template of each in the column ``name``.
+
+    A segment stays as it is where at least ``least_pages`` pages of its branch have
+    it and their labels differ from the branch's. With ``keep_large``, so do segments
+    with ``large_pages`` pages or, in small branches, a twentieth of them. What lies
+    deeper than ``depth`` segments is variable.
     """
-    pages = pages.withColumn("segments", F.split("path", "/")).withColumn("template", F.lit(""))
-    deepest = pages.select(F.max(F.size("segments"))).first()[0] or 1
-    for level in range(1, min(deepest, depth + 1)):
+    left = paths.withColumn("segments", F.split("path", "/")).withColumn(name, F.lit(""))
+    done, level = [], 1
+    while True:
         segment = F.get("segments", F.lit(level))
-        children = pages.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).count()
-        branches = stored(pages.where(segment.isNotNull()).groupBy("host", "template").agg(F.count("*").alias("all")))
-        common = children.where(F.col("count") >= least_pages).join(branches, ["host", "template"])
-        common = stored(common.where(F.col("count") >= least_share * F.col("all")).select("host", "template", "segment"))
-        common = common.withColumn("common", F.lit(True))
-        pages = pages.withColumn("segment", segment).join(common, ["host", "template", "segment"], "left")
-        name = F.when(F.col("common"), F.col("segment")).otherwise("*")
-        longer = F.when(F.col("segment").isNotNull(), F.concat("template", F.lit("/"), name)).otherwise(F.col("template"))
-        pages = pages.withColumn("template", longer).drop("segment", "common")
-    rest = F.when(F.size("segments") > depth + 1, "/**").otherwise("")
-    return pages.withColumn("template", F.concat("template", rest)).drop("segments")
-
-
-def template_purity(pages: DataFrame, significance: float = 1.96, prior_pages: float = 10.0) -> DataFrame:
-    """The smoothed share of good pages of each (host, template) in ``pages``, which has good: 1, 0 or null.
-
-    Templates of a host that differ only in their fixed segments are siblings. One
-    whose share of good pages lies within ``significance`` standard errors of its
-    siblings' takes the figures of all of them. ``prior_pages`` pages with the
-    overall share are added to each, so that a few labels decide nothing.
+        done.append(left.where(segment.isNull()))
+        left = left.where(segment.isNotNull()).withColumn("segment", segment)
+        children = stored(_totals(left, "host", name, "segment"))
+        branches = _totals(children, "host", name, prefix="all_")
+        if level > depth or (branches.agg(F.max("all_pages")).first()[0] or 0) < least_pages:
+            break
+        fixed = ~_similar(significance)
+        if keep_large:
+            fixed = fixed | (F.col("pages") >= F.least(F.lit(large_pages), F.col("all_pages") / 20))
+        fixed = children.join(branches, ["host", name]).where((F.col("pages") >= least_pages) & fixed)
+        fixed = fixed.select("host", name, "segment", F.lit(True).alias("fixed"))
+        longer = F.concat(name, F.lit("/"), F.when(F.col("fixed"), F.col("segment")).otherwise("*"))
+        left = left.join(fixed, ["host", name, "segment"], "left").withColumn(name, longer)
+        left = stored(left.drop("segment", "fixed"))
+        level += 1
+    rest = F.expr(f"repeat('/*', size(segments) - {level})")
+    done.append(left.withColumn(name, F.concat(name, rest)).drop("segment"))
+    return reduce(DataFrame.unionByName, done).drop("segments")
+
+
+def path_purity(pages: DataFrame, significance: float = 1.96, prior_pages: float = 10.0) -> DataFrame:
+    """The template branch of each (host, path) in ``pages`` and its smoothed share of good pages.
+
+    ``pages`` has good: 1, 0 or null. Templates of a host that differ only in their
+    fixed segments are siblings. One whose labels don't differ from its siblings'
+    takes the figures of all of them. ``prior_pages`` pages with the overall share
+    are added to each, so that a few labels decide nothing. A template with its
+    large segments kept counts by itself where its labels differ from those of the
+    template without, whose purity is then its prior.
     """
     counts = [F.count("*").alias("pages"), F.count("good").alias("labelled"), F.sum("good").cast("double").alias("good")]
-    own = pages.groupBy("host", "template").agg(*counts).fillna(0.0, ["good"])
-    own = stored(own.withColumn("shape", F.regexp_replace("template", "/[^/]+", "/*")))
-    siblings = own.groupBy("host", "shape").agg(*[F.sum(c).alias(f"all_{c}") for c in PURITY_COLUMNS])
+    paths = stored(pages.groupBy("host", "path").agg(*counts).fillna(0.0, ["good"]))
+    paths = path_templates(paths, "template", False, significance=significance)
+    large = path_templates(paths.select("host", "path", *PURITY_COLUMNS), "large", True, significance=significance)
+    paths = stored(paths.join(large.select("host", "path", "large"), ["host", "path"]))
+
+    own = _totals(paths, "host", "template").withColumn("shape", F.regexp_replace("template", "/[^/]+", "/*"))
+    own = stored(own)
+    siblings = _totals(own, "host", "shape", prefix="all_")
     overall = own.agg(F.try_divide(F.sum("good"), F.sum("labelled"))).first()[0]
     prior = 1.0 if overall is None else overall
-
-    share = F.try_divide("all_good", "all_labelled")
-    error = F.sqrt(F.try_divide(share * (1 - share), F.col("labelled")))
-    distance = F.abs(F.try_divide("good", "labelled") - share)
-    similar = (F.col("labelled") == 0) | (distance <= significance * error)
-    merged = own.join(siblings, ["host", "shape"]).withColumn("merged", similar)
+    joined = own.join(siblings, ["host", "shape"]).withColumn("merged", _similar(significance))
     good, labelled = (F.when(F.col("merged"), F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("good", "labelled"))
     purity = (good + prior * prior_pages) / (labelled + prior_pages)
     branch = F.when(F.col("merged"), F.col("shape")).otherwise(F.col("template"))
-    return merged.select("host", "template", branch.alias("branch"), purity.alias("purity"))
+    totals = [F.col(c).alias(f"all_{c}") for c in PURITY_COLUMNS]
+    joined = joined.select("host", "template", branch.alias("branch"), purity.alias("purity"), *totals)
+
+    found = _totals(paths, "host", "template", "large").join(joined, ["host", "template"])
+    found = found.withColumn("similar", _similar(significance))
+    alone = (F.col("good") + F.col("purity") * prior_pages) / (F.col("labelled") + prior_pages)
+    branch = F.when(F.col("similar"), F.col("branch")).otherwise(F.col("large"))
+    purity = F.when(F.col("similar"), F.col("purity")).otherwise(alone)
+    found = found.select("host", "template", "large", branch.alias("branch"), purity.alias("purity"))
+    return paths.join(found, ["host", "template", "large"]).select("host", "path", "branch", "purity")
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str], least_purity: float = 0.5) -> DataFrame:
@@ -106,10 +147,10 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], least_purit
     decides, and without one the purity of the URL's template.
     """
     rows = pages.select("page_id", "good", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    rows = stored(path_templates(rows.fillna("", ["host", "path"])))
-    purity = stored(template_purity(rows))
+    rows = stored(rows.fillna("", ["host", "path"]))
+    purity = stored(path_purity(rows))
     rule = longest_rule(F.col("host"), F.col("path"), [*allow, *block])
     by_method = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isin(allow), "allow").when(F.col("rule").isin(block), "block").otherwise(by_method)
-    judged = rows.withColumn("rule", rule).join(purity, ["host", "template"], "left")
+    judged = rows.withColumn("rule", rule).join(purity, ["host", "path"], "left")
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "branch", "purity")
