@@ -292,10 +292,11 @@ def test_bad_templates_are_blocked(spark):
     assert {(r.branch, r.verdict) for r in judged.collect()} == {("/spam/*", "block"), ("/news/*", "allow")}
 
 
-def test_small_branches_are_judged_by_their_own_labels(spark):
-    # Made-up pages: of 25 sections with 4 % of the pages each, one is bad throughout. On another host
-    # only section and subsection together tell good and bad apart.
+def test_small_and_deep_branches_are_judged_by_their_own_labels(spark):
+    # Made-up pages: of 25 sections with 4 % of the pages each, one is bad throughout. On another host good and bad part
+    # at the tenth segment, and on a third only section and subsection together tell them apart.
     urls = [(f"http://big.net/s{i % 25}/{i}", i % 25 != 7) for i in range(2500)]
+    urls += [(f"http://deep.net/a/b/c/d/e/f/g/h/i/{'xy'[i % 2]}/{i}", i % 2 == 0) for i in range(200)]
     urls += [(f"http://mixed.net/{'ab'[i % 2]}/{'xy'[i // 2 % 2]}/{i}", i % 2 == i // 2 % 2) for i in range(400)]
     rows = [(i, url, int(good)) for i, (url, good) in enumerate(urls)]
     judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), [], ["x.y/"])

@@ -62,20 +62,14 @@ def _similar(significance: float) -> Column:
 
 
 def path_templates(
-    paths: DataFrame,
-    name: str,
-    keep_large: bool,
-    least_pages: int = 3,
-    large_pages: int = 100,
-    significance: float = 1.96,
-    depth: int = 8,
+    paths: DataFrame, name: str, keep_large: bool, least_pages: int = 3, large_pages: int = 100, significance: float = 1.96
 ) -> DataFrame:
     """``paths`` (host, path and ``PURITY_COLUMNS``) with the template of each in the column ``name``.
 
     A segment stays as it is where at least ``least_pages`` pages of its branch have
     it and their labels differ from the branch's. With ``keep_large``, so do segments
-    with ``large_pages`` pages or, in small branches, a twentieth of them. What lies
-    deeper than ``depth`` segments is variable.
+    with ``large_pages`` pages or, in small branches, a twentieth of them. The tree
+    goes as deep as any branch has enough pages to be split.
     """
     left = paths.withColumn("segments", F.split("path", "/")).withColumn(name, F.lit(""))
     done, level = [], 1
@@ -85,7 +79,7 @@ def path_templates(
         left = left.where(segment.isNotNull()).withColumn("segment", segment)
         children = stored(_totals(left, "host", name, "segment"))
         branches = _totals(children, "host", name, prefix="all_")
-        if level > depth or (branches.agg(F.max("all_pages")).first()[0] or 0) < least_pages:
+        if (branches.agg(F.max("all_pages")).first()[0] or 0) < least_pages:
             break
         fixed = ~_similar(significance)
         if keep_large:
