@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from venuelens.llm import (
     byte_bpe,
     fingerprints,
+    harmonic_packing,
     line_dedup,
     near_duplicates,
     packing,
+    phrases,
     pii,
     quality_rules,
     token_files,
@@ -59,7 +61,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as compressed token files and lists what reading them back gives."""
     files = fresh_workspace(spark, "token_files")
     token_files.write_token_files(_documents(spark, folder), files, _tokenizer_file("byte_bpe_50k.json"))
-    return token_files.read_documents(spark, files).drop("ids")
+    return token_files.read_documents(spark, files, with_ids=False)
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +101,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to an edited copy's and the next document's."""
     return fingerprints.fingerprint_with_edits(_documents(spark, folder))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most firmly."""
+    return phrases.collocations(_documents(spark, folder))
+
+
+def sequences_without_padding(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    return harmonic_packing.pack_harmonically(_documents(spark, folder), _tokenizer_file("word_bpe_49k.json"))

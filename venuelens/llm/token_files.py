@@ -113,8 +113,11 @@ def segment_ids(segment: dict) -> np.ndarray:
     return np.concatenate(found)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of token files: doc_id, start (ids before it in all files), n_tokens, ids_crc32, ids (binary)."""
+def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """The documents of token files: doc_id, start (ids before it in all files), n_tokens, ids_crc32, ids (binary).
+
+    Every block is decoded and checked either way; without ``with_ids`` the ids stay out of the table.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
@@ -131,8 +134,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     "start_in_part": pa.array(segment["first_token"] + starts[some]),
                     "n_tokens": pa.array(n[some]),
                     "ids_crc32": pa.array([zlib.crc32(x) for x in texts[some]], pa.int64()),
-                    "ids": pa.array([bytes(x) for x in texts[some]], pa.binary()),
                 }
+                if with_ids:
+                    columns["ids"] = pa.array([bytes(x) for x in texts[some]], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     files = spark.read.parquet(folder)
@@ -141,8 +145,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     sizes = files.groupBy("part").agg(F.sum(size).alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    found = files.mapInArrow(
-        decode, "part int, doc_id long, start_in_part long, n_tokens long, ids_crc32 long, ids binary"
-    )
+    columns = "part int, doc_id long, start_in_part long, n_tokens long, ids_crc32 long"
+    found = files.mapInArrow(decode, columns + ", ids binary" * with_ids)
     start = (F.col("before") + F.col("start_in_part")).alias("start")
-    return found.join(F.broadcast(parts), "part").select("doc_id", start, "n_tokens", "ids_crc32", "ids")
+    found = found.join(F.broadcast(parts), "part").withColumn("start", start)
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids)

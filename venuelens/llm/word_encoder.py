@@ -10,12 +10,15 @@ from tokenizers import Tokenizer
 
 #: Characters that libraries differ on whether they are white space.
 UNSURE_SPACE = "\x1c\x1d\x1e\x1f"
-WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-SPACE_AFTER_SPACE = tuple(character + " " for character in WHITE_SPACE)
-WORD_WITH_LEADING_SPACE = re.compile(r"\s*\S+|\s+")
-#: Latin letters and then ASCII punctuation, without apostrophes: byte-level tokenizers cut between the two.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ſ]+)([!-&(-/:-@\[-`{-~]*)")
-CACHED_WORDS = 1 << 17
+OTHER_SPACE = "\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+RUNS_OF_SPACE = ("  ", " \n", "\n ", "\n\n")
+#: A word after a single space or line break, or else anything with all the white space before it.
+WORDS_AND_SPACE = re.compile(r" (\S+)|(\n\S+)|(\s*\S+|\s+)")
+#: Latin letters and then ASCII punctuation, without apostrophes: tokenizers cut between the two.
+#: The letter İ becomes two characters in lower case, so it is left out.
+PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Words whose ids each worker keeps: at most twice as many.
+CACHED_WORDS = 1 << 18
 CACHED_LENGTH = 64
 
 
@@ -34,54 +37,78 @@ class WordEncoder(dict):
 
     Such a tokenizer gives a text the ids of its words one after the other, each
     taken with the white space before it. Words recur, so the ids of those after a
-    single space are kept here; a text costs one lookup per word. The results
-    equal ``tokenizer.encode``.
+    single space or line break are kept here; a text costs one lookup per word.
+    When there are too many, they move to ``older``, from where those in use come
+    back. The results equal ``tokenizer.encode``.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.parts: dict[str, bytes] = {}
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+        self.line_break = self.whole("\n")
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if any(map(text.__contains__, UNSURE_SPACE)):
-            return self._whole(text)
-        if any(map(text.__contains__, SPACE_AFTER_SPACE)):
-            return b"".join(map(self._whole, WORD_WITH_LEADING_SPACE.findall(text)))
-        first, *words = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, words))
+            return self.whole(text)
+        if any(map(text.__contains__, RUNS_OF_SPACE)) or any(map(text.__contains__, OTHER_SPACE)):
+            found = WORDS_AND_SPACE.findall(text)
+            return b"".join([self[a or b] if a or b else self.whole(c) for a, b, c in found])
+        first, *words = text.replace("\n", " \n").split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, words))
+
+    def whole(self, text: str) -> bytes:
+        """What the tokenizer itself gives."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        ids = self._part(" " + plain[1]) + self._part(plain[2]) if plain else self._whole(" " + word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.word(word)
+            if len(word) > CACHED_LENGTH:
+                return ids
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
         return ids
 
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def word(self, word: str) -> bytes:
+        """The ids of a word that starts with a line break or else follows a space."""
+        after_break = word.startswith("\n")
+        plain = PLAIN_WORD.fullmatch(word[1:] if after_break else " " + word)
+        if plain is None:
+            return self.whole(word if after_break else " " + word)
+        return (self.line_break if after_break else b"") + self.part(plain[1]) + self.part(plain[2])
 
-    def _part(self, part: str) -> bytes:
+    def part(self, part: str) -> bytes:
         """The ids of what the tokenizer never splits before merging."""
-        ids = self.parts.get(part)
-        if ids is None:
-            characters = part.replace(" ", BYTE_CHARACTERS[32])
-            if not part.isascii():
-                characters = part.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS)
-            ids = array("I", [token.id for token in self.model.tokenize(characters)] if part else []).tobytes()
-            if len(part) <= CACHED_LENGTH:
-                if len(self.parts) >= CACHED_WORDS:
-                    self.parts.clear()
-                self.parts[part] = ids
-        return ids
+        if not part:
+            return b""
+        if part.isascii():
+            part = part.replace(" ", BYTE_CHARACTERS[32])
+        else:
+            part = part.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+
+
+class LowerCaseEncoder(WordEncoder):
+    """Encodes with a BPE tokenizer that lower-cases texts, drops white space and marks the ends of words."""
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if any(map(text.__contains__, UNSURE_SPACE)):
+            return self.whole(text)
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def word(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        return self.whole(word) if plain is None else self.part(plain[1].lower()) + self.part(plain[2])
 
 
 @functools.lru_cache(maxsize=2)
-def encoder_from_file(path: str) -> WordEncoder:
+def encoder_from_file(path: str, lower_case: bool = False) -> WordEncoder:
     """The encoder of a tokenizers JSON file, loaded once in each Python worker."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return WordEncoder(tokenizer)
+    return (LowerCaseEncoder if lower_case else WordEncoder)(tokenizer)
