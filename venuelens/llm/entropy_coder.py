@@ -14,7 +14,7 @@ import numpy as np
 SCALE_BITS = 20  # frequencies of a table sum to 2**20, so it can hold a million symbols
 LOWEST_STATE = np.uint64(1 << 31)
 WORD = np.uint64(32)
-LANES = 1024
+LANES = 4096
 
 
 @dataclass(frozen=True)

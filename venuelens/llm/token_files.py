@@ -29,7 +29,7 @@ from venuelens.llm.tables import small_batches
 from venuelens.llm.word_encoder import encoder_from_file
 
 SEGMENT_TOKENS = 1 << 22
-BLOCK_TOKENS = 1 << 17
+BLOCK_TOKENS = 1 << 19
 SEGMENT = pa.schema(
     [
         ("part", pa.int32()),
