@@ -137,15 +137,16 @@ def test_line_dedup_equals_brute_force(spark):
     rnd = random.Random(4)
     pool = [" ".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(0, 6))) for _ in range(12)]
     rows = [(i, "\n".join(rnd.choice(pool) for _ in range(rnd.randint(1, 9)))) for i in range(150)]
-    seen, expected = set(), {999: None}
+    seen, expected = {}, {999: None}
     for doc_id, text in rows:
         lines, gone = text.split("\n"), set()
         for first in range(len(lines)):
             for last in range(first, len(lines)):
                 run = tuple(line.strip() for line in lines[first : last + 1])
                 if sum(len(line.split()) for line in run) >= 8 and run in seen:
-                    gone.update(range(first, last + 1))
-                seen.add(run)
+                    document, start = seen[run]  # the first copy stays whole, also where the later one overlaps it
+                    gone.update(range(max(first, start + len(run)) if document == doc_id else first, last + 1))
+                seen.setdefault(run, (doc_id, first))
         expected[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     docs = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string").withColumn("line", F.lit(1))
     found = line_dedup.delete_repeated_passages(docs, 8)
@@ -153,6 +154,13 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_the_first_copy_of_a_passage_stays_whole(spark):
+    line = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, "\n".join([line] * 3)), (2, f"new\n{line}\n{line}")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.delete_repeated_passages(docs).collect()}
+    assert found == {1: f"{line}\n{line}", 2: "new"}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets, component = {}, {i: i for i, _ in rows}
@@ -303,6 +311,19 @@ def test_small_and_deep_branches_are_judged_by_their_own_labels(spark):
     assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {i for i, _, good in rows if not good}
 
 
+def test_deep_paths_take_few_steps(spark, monkeypatch):
+    # Made-up pages: one branch is 500 segments deep, and good and bad part at its end.
+    deep = "/".join(f"d{i % 7}" for i in range(500))
+    urls = [(f"http://trap.net/{deep}/{'xy'[i % 2]}/{i}", i % 2 == 0) for i in range(100)]
+    urls += [(f"http://trap.net/{deep[: 3 * i - 1]}", True) for i in range(1, 40)]
+    rows = [(i, url, int(good)) for i, (url, good) in enumerate(urls)]
+    steps = []
+    monkeypatch.setattr(url_filter, "stored", lambda df, write=url_filter.stored: steps.append(1) or write(df))
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), [], ["x.y/"])
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {i for i, _, good in rows if not good}
+    assert len(steps) < 40
+
+
 def test_empty_tables_stay_empty(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, n_chars long")
     assert packing.pack_documents(empty, TOKENIZER).count() == 0

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from venuelens.llm.tables import small_batches
@@ -105,7 +106,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, offsets: bool = True) ->
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """``encoded`` (doc_id, ids) with ``decoded``, the bytes of its ids.
+    """``encoded`` with ``decoded``, the bytes of its ``ids``; other columns stay.
 
     Bytes, not text: ids may begin or end inside a character. Null ids decode to
     no bytes.
@@ -114,7 +115,9 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks_file)
         for batch in small_batches(batches):
-            decoded = [b"".join(map(table.__getitem__, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+            decoded = [b"".join(map(table.__getitem__, ids or ())) for ids in batch.column("ids").to_pylist()]
+            columns = [*batch.columns, pa.array(decoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    encoded = encoded.select(*[c for c in encoded.columns if c != "decoded"])
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", BinaryType())]))

@@ -22,12 +22,14 @@ from venuelens.llm.tables import small_batches
 
 ROLES = ("system", "user", "assistant")
 STATES = [(role, first) for role in ROLES for first in (True, False)]
-#: A speaker's name at the start of a line, in brackets, after hashes or stars, or before a colon.
+NAMES = "system|instructions?|user|human|customer|question|assistant|ai|bot|agent|answer"
+#: A speaker's name at the start of a line: in a pair of brackets, or before a colon, where one letter is enough.
 MARKER = re.compile(
-    r"\s*(?:[#*\[<|]+\s*)?(system|instructions?|user|human|customer|question|q|assistant|ai|bot|agent|answer|a)"
-    r"\s*(?:[\]>|*]+\s*:?|:[*\]]*)\s*",
+    rf"\s*(?:\[({NAMES})\]:?|<\|({NAMES})\|>:?|<({NAMES})>:?|(?:\#+\s*|\*+)?({NAMES}|q|a)\s*\**:\**)\s*",
     re.IGNORECASE,
 )
+#: What begins a tag, with the backslashes that texts may already have there.
+TAG_START = re.compile(r"<(\\*)\|")
 FEATURES = ("marker", "length", "ending")
 
 
@@ -36,7 +38,7 @@ def line_features(line: str) -> tuple[str, ...]:
     marker = MARKER.match(line)
     rest = line[marker.end() :].rstrip() if marker else line.rstrip()
     length = str(min(6, len(rest).bit_length() // 2))
-    return (marker[1].lower() if marker else "", length, rest[-1:] if rest[-1:] in ("?", ".", ":") else "")
+    return (marker[marker.lastindex].lower() if marker else "", length, rest[-1:] if rest[-1:] in ("?", ".", ":") else "")
 
 
 @dataclass(frozen=True)
@@ -133,18 +135,26 @@ def transcript_turns(text: str | None, model: RoleModel) -> list[tuple[str, str]
     return [(role, "\n".join(lines).strip()) for role, lines in turns]
 
 
+def written_turns(turns: list[tuple[str, str]]) -> str:
+    """``<|role|>``, the text and ``<|end|>`` of each turn, on lines of their own.
+
+    Where a text has ``<|`` itself, it gets a backslash between, and one more than it
+    has already; so a text can't begin or end a turn, and reading it back is exact.
+    """
+    return "".join(f"<|{role}|>\n{TAG_START.sub(r'<\\\1|', text)}\n<|end|>\n" for role, text in turns)
+
+
 def format_transcripts(transcripts: DataFrame, model: RoleModel, key: str = "conv_id") -> DataFrame:
     """Each transcript's turns, an array of (role, text), and the whole chat as ``formatted``.
 
-    Turns are written as ``<|role|>``, their text and ``<|end|>``, on lines of
-    their own. Every row gives a row; a null or blank text has no turns. Columns
+    ``written_turns`` tells how turns are written. Every row gives a row; a null or blank text has no turns. Columns
     other than ``key`` and text are ignored.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [transcript_turns(text, model) for text in batch.column(1).to_pylist()]
-            chats = ["".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns) for turns in found]
+            chats = [written_turns(turns) for turns in found]
             turns = [[{"role": role, "text": text} for role, text in turns] for turns in found]
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
             columns = [batch.column(0), pa.array(turns, kind), pa.array(chats, pa.string())]

@@ -89,7 +89,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         some = stored(some.join(ranks.toDF("last", "last_rank"), "last"))
         name = ["length", "rank", "last_rank"]
         firsts = stored(some.groupBy(*name).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
-        later.append(some.join(firsts, name).where("place > first").select("doc_id", "text_hash", "line", "length"))
+        # A later copy may overlap the first one, as in a line said three times; what they share stays.
+        shared = F.greatest(F.lit(0), F.col("first") + F.col("length") - F.col("place")).cast("int")
+        copies = some.join(firsts, name).where("place > first").withColumn("shared", shared)
+        later.append(copies.selectExpr("doc_id", "text_hash", "line + shared AS line", "length - shared AS length"))
         following = ranks.select((F.col("place") - size).alias("place"), F.col("rank").alias("next_rank"))
         size *= 2
         if size <= longest:
@@ -109,14 +112,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     return found.agg(kept, F.max("end").alias("kept_from"), removed.cast("int").alias("removed"))
 
 
-def delete_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """``docs`` with its rows and columns, ``text`` without repeated passages, and ``removed_lines``.
+def delete_repeated_passages(docs: DataFrame, least_words: int = 50, counter: str = "removed_lines") -> DataFrame:
+    """``docs`` with its rows and columns, ``text`` without repeated passages, and in ``counter`` how many lines went.
 
     A passage is a run of whole lines with at least ``least_words`` words together;
     white space around lines doesn't count. Its first copy in doc_id order stays.
     Where all lines of a text go, it becomes empty. Null texts stay null. Rows that
     repeat a doc_id with its text are one document and stay alike; a null doc_id
-    comes first. A column removed_lines of ``docs`` is replaced.
+    comes first. A column of ``docs`` with the name ``counter`` is replaced.
     """
     found = repeated_passages(docs, least_words)
     same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
@@ -127,5 +130,5 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
 
     split_once = F.array(F.split(docs["text"], "\n", -1))  # a lambda's argument isn't computed anew for each run
     text = F.when(found["removed"].isNull(), docs["text"]).otherwise(F.transform(split_once, left)[0]).alias("text")
-    columns = [text if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
-    return docs.join(found, same, "left").select(*columns, F.coalesce(found["removed"], F.lit(0)).alias("removed_lines"))
+    columns = [text if c == "text" else docs[c] for c in docs.columns if c != counter]
+    return docs.join(found, same, "left").select(*columns, F.coalesce(found["removed"], F.lit(0)).alias(counter))

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from venuelens.llm import line_dedup, near_duplicates, packing, pii, quality_rules
 
 
-def _with_verdict(docs: DataFrame, verdicts: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` joined with one verdict for each doc_id; a null doc_id has its own."""
-    verdicts = verdicts.groupBy("doc_id").agg(*[F.max(c).alias(f"verdict_{c}") for c in columns])
-    verdicts = verdicts.withColumnRenamed("doc_id", "verdict_id")
-    return docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["verdict_id"]), "left")
+def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id, null or not, is ``kept`` in one of ``verdicts``."""
+    kept = verdicts.where("kept").select("doc_id").distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,16 +25,18 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Rows that share a doc_id stay if one of them passes.
     """
-    judged = _with_verdict(docs, quality_rules.judge_documents(docs), ["kept"])
-    return judged.where("verdict_kept").select(*[docs[c] for c in docs.columns])
+    return _kept(docs, quality_rules.judge_documents(docs))
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deletes passages of 50 words or more that came earlier, and documents of which nothing is left."""
-    columns = docs.columns
-    found = line_dedup.delete_repeated_passages(docs).where("removed_lines = 0 OR trim(text) <> ''")
-    n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    return found.withColumn("n_chars", n_chars).select(*columns)
+    counter = "removed_lines"
+    while counter in docs.columns:
+        counter += "_"
+    found = line_dedup.delete_repeated_passages(docs, counter=counter)
+    found = found.where((F.col(counter) == 0) | (F.trim("text") != ""))
+    n_chars = F.when(F.col(counter) > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
+    return found.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +44,7 @@ def duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Sets have runs of five words; documents are linked at a similarity of 0.8.
     """
-    groups = _with_verdict(docs, near_duplicates.near_duplicate_groups(docs, shingle_words=5, percent=80), ["kept"])
-    return groups.where("verdict_kept").select(*[docs[c] for c in docs.columns])
+    return _kept(docs, near_duplicates.near_duplicate_groups(docs, shingle_words=5, percent=80))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -86,15 +86,16 @@ def near_duplicates_by_word_pairs(spark: SparkSession, folder: str) -> DataFrame
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encodes every document by token ranks, decodes the ids, and gives digests of both."""
+    """Encodes every document by token ranks, decodes the ids, and gives digests of both and where tokens begin."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(_documents(spark, folder), ranks, offsets=False)
+    encoded = byte_bpe.encode_documents(_documents(spark, folder), ranks)
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return byte_bpe.decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "starts",
     )
 
 

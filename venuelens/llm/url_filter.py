@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from venuelens.llm.tables import stored
 
 PURITY_COLUMNS = ["pages", "labelled", "good"]
+#: Parts into which the paths of a template are dealt out.
+COPIES = 32
 
 
 def url_host(url: Column) -> Column:
@@ -69,18 +71,23 @@ def path_templates(
     A segment stays as it is where at least ``least_pages`` pages of its branch have
     it and their labels differ from the branch's. With ``keep_large``, so do segments
     with ``large_pages`` pages or, in small branches, a twentieth of them. The tree
-    goes as deep as any branch has enough pages to be split.
+    goes as deep as any branch has enough pages to be split, and levels at which none
+    divides are passed in one step.
     """
-    left = paths.withColumn("segments", F.split("path", "/")).withColumn(name, F.lit(""))
+    left = stored(paths.withColumn("segments", F.split("path", "/")).withColumn(name, F.lit("")))
     done, level = [], 1
     while True:
+        division = _next_division(left, name, level, least_pages)
+        left = _undivided(left, name, level, division, keep_large, least_pages)
+        if division is None:
+            done.append(left)
+            return reduce(DataFrame.unionByName, done).drop("segments")
+        left, level = stored(left), division
         segment = F.get("segments", F.lit(level))
         done.append(left.where(segment.isNull()))
         left = left.where(segment.isNotNull()).withColumn("segment", segment)
         children = stored(_totals(left, "host", name, "segment"))
         branches = _totals(children, "host", name, prefix="all_")
-        if (branches.agg(F.max("all_pages")).first()[0] or 0) < least_pages:
-            break
         fixed = ~_similar(significance)
         if keep_large:
             fixed = fixed | (F.col("pages") >= F.least(F.lit(large_pages), F.col("all_pages") / 20))
@@ -90,9 +97,41 @@ def path_templates(
         left = left.join(fixed, ["host", name, "segment"], "left").withColumn(name, longer)
         left = stored(left.drop("segment", "fixed"))
         level += 1
-    rest = F.expr(f"repeat('/*', size(segments) - {level})")
-    done.append(left.withColumn(name, F.concat(name, rest)).drop("segment"))
-    return reduce(DataFrame.unionByName, done).drop("segments")
+
+
+def _branches(left: DataFrame, name: str, level: int, least_pages: int) -> DataFrame:
+    """Branches with enough pages that go on at ``level``, and the last of their remaining paths in order."""
+    longer = left.where(F.size("segments") > level)
+    rest = F.slice("segments", level + 1, F.size("segments"))
+    branches = longer.groupBy("host", name).agg(F.sum("pages").alias("all_pages"), F.max(rest).alias("rest"))
+    return branches.where(F.col("all_pages") >= least_pages).drop("all_pages")
+
+
+def _next_division(left: DataFrame, name: str, level: int, least_pages: int) -> int | None:
+    """The first level from ``level`` on at which two pages of a large enough branch differ."""
+    own = F.slice("segments", level + 1, F.size("segments"))
+    differs = F.array_position(F.zip_with(own, "rest", lambda a, b: F.coalesce(a != b, F.lit(False))), True)
+    joined = left.join(_branches(left, name, level, least_pages), ["host", name])
+    first = joined.agg(F.min(F.when(differs > 0, differs))).first()[0]
+    return None if first is None else level + first - 1
+
+
+def _undivided(
+    left: DataFrame, name: str, level: int, division: int | None, keep_large: bool, least_pages: int
+) -> DataFrame:
+    """``left`` with the segments from ``level`` up to ``division`` added to its templates.
+
+    All pages of a branch have the same segments there, so their labels can't differ
+    from the branch's.
+    """
+    more = F.slice("segments", level + 1, F.size("segments") if division is None else F.lit(division - level))
+    variable = F.transform(more, lambda _: F.lit("*"))
+    if keep_large:
+        large = _branches(left, name, level, least_pages).select("host", name, F.lit(True).alias("large_branch"))
+        left = left.join(large, ["host", name], "left")
+        variable = F.when(F.col("large_branch"), more).otherwise(variable)
+    added = F.concat_ws("", F.transform(variable, lambda segment: F.concat(F.lit("/"), segment)))
+    return left.withColumn(name, F.concat(name, added)).drop("large_branch")
 
 
 def path_purity(pages: DataFrame, significance: float = 1.96, prior_pages: float = 10.0) -> DataFrame:
@@ -129,7 +168,10 @@ def path_purity(pages: DataFrame, significance: float = 1.96, prior_pages: float
     branch = F.when(F.col("similar"), F.col("branch")).otherwise(F.col("large"))
     purity = F.when(F.col("similar"), F.col("purity")).otherwise(alone)
     found = found.select("host", "template", "large", branch.alias("branch"), purity.alias("purity"))
-    return paths.join(found, ["host", "template", "large"]).select("host", "path", "branch", "purity")
+    # One template may have most of a host's paths, so these are dealt out over several copies of its row.
+    found = found.withColumn("copy", F.explode(F.array(*map(F.lit, range(COPIES)))))
+    paths = paths.withColumn("copy", F.pmod(F.hash("path"), F.lit(COPIES)))
+    return paths.join(found, ["host", "template", "large", "copy"]).select("host", "path", "branch", "purity")
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str], least_purity: float = 0.5) -> DataFrame:
