@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ["businesses", "reviews", "survey_export", "housing_prices", "zip_county", "counties"]
+INPUT_TABLES = ["businesses", "reviews", "survey_export", "housing_prices", "zip_county", "counties", "business_categories"]
 
 
 def data_dir(name: str) -> str:

@@ -69,6 +69,16 @@ CASES = {
     "lost_businesses": (queries.lost_businesses, sql.LOST_BUSINESSES_SQL),
     "review_words_by_success": (queries.review_words_by_success, sql.REVIEW_WORDS_BY_SUCCESS_SQL),
     "flag_effect_within_area": (queries.flag_effect_within_area, sql.FLAG_EFFECT_WITHIN_AREA_SQL),
+    "duplicate_businesses": (queries.duplicate_businesses, sql.DUPLICATE_BUSINESSES_SQL),
+    "similar_restaurants": (queries.similar_restaurants, sql.SIMILAR_RESTAURANTS_SQL),
+    "business_survival": (queries.business_survival, sql.BUSINESS_SURVIVAL_SQL),
+    "review_bursts": (queries.review_bursts, sql.REVIEW_BURSTS_SQL),
+    "matched_flag_effect": (queries.matched_flag_effect, sql.MATCHED_FLAG_EFFECT_SQL),
+    "effect_intervals": (queries.effect_intervals, sql.EFFECT_INTERVALS_SQL),
+    "area_autocorrelation": (queries.area_autocorrelation, sql.AREA_AUTOCORRELATION_SQL),
+    "attribute_rules": (queries.attribute_rules, sql.ATTRIBUTE_RULES_SQL),
+    "cuisine_success": (queries.cuisine_success, sql.CUISINE_SUCCESS_SQL),
+    "price_score_points": (queries.price_score_points, sql.PRICE_SCORE_POINTS_SQL),
 }
 
 

@@ -143,3 +143,42 @@ def flag_effect_within_area(fact: DataFrame, flags: list[str] | None = None) ->
     )
     names = fact.sparkSession.createDataFrame([(name,) for name in flags], "flag string")
     return names.join(effects, "flag", "left").fillna(0, ["areas", "businesses"])
+
+
+def area_autocorrelation(areas: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each postal area's success beside that of its neighbours, and Moran's I of all areas.
+
+    Two areas are neighbours once for every county that both touch. What an area's
+    neighbours add up to is a county's total without the area itself, summed over its
+    counties, so areas never meet in pairs.
+    """
+    places = crosswalk.select(F.col("zip").alias("zipcode"), "county").distinct()
+    known = areas.select("zipcode", "success_avg").join(places, "zipcode")
+    counties = known.groupBy("county").agg(F.count("*").alias("areas"), F.sum("success_avg").alias("total"))
+    near = known.join(counties, "county").groupBy("zipcode", "success_avg").agg(
+        F.sum(F.col("areas") - 1).alias("neighbours"), F.sum(F.col("total") - F.col("success_avg")).alias("near")
+    )
+    # One row for each postal area, so the overall figures are a small aggregate.
+    x, mean = F.col("success_avg"), F.col("mean")
+    near = near.join(F.broadcast(near.agg(F.avg("success_avg").alias("mean"))))
+    products = (x - mean) * (F.col("near") - F.col("neighbours") * mean)
+    overall = near.agg(
+        F.count("*").alias("n"),
+        F.sum("neighbours").alias("s"),
+        F.sum(products).alias("a"),
+        F.when(F.max(x) > F.min(x), F.sum((x - mean) ** 2)).alias("b"),
+    )
+    moran = F.try_divide(F.col("n") * F.col("a"), F.col("s") * F.col("b")).alias("moran_i")
+    return near.join(F.broadcast(overall.select(moran))).select(
+        "zipcode", "success_avg", "neighbours", F.try_divide("near", "neighbours").alias("neighbour_avg"), "moran_i"
+    )
+
+
+def cuisine_success(restaurants: DataFrame, categories: DataFrame) -> DataFrame:
+    """Businesses, success share and mean score for each category; a row counts in each of its own."""
+    listed = restaurants.join(categories, "business_id").select("*", F.explode("categories").alias("category"))
+    return listed.groupBy("category").agg(
+        F.count("*").alias("businesses"),
+        F.avg("success_class").alias("success_share"),
+        F.avg("success_metric").alias("mean_score"),
+    )

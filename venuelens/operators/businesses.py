@@ -8,7 +8,7 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions import flag, success_score
+from venuelens.functions import flag, strip_edges, success_score
 from venuelens.schemas import BUSINESS_BASE_COLUMNS, FLAG_SOURCES
 
 WEEKEND = ["Saturday", "Sunday"]
@@ -74,3 +74,11 @@ def scored_openings(businesses: DataFrame) -> DataFrame:
     return businesses.select(
         "business_id", "zipcode", "open", "review_count", "stars", *opening_pattern(F.col("hours"))
     )
+
+
+def restaurant_categories(categories: DataFrame) -> DataFrame:
+    """business_id and its different categories, trimmed and in lower case, for those that are restaurants."""
+    clean = F.transform("categories", lambda entry: strip_edges(F.lower(entry)))
+    clean = F.array_distinct(F.filter(clean, lambda entry: entry != ""))
+    named = categories.select("business_id", clean.alias("categories"))
+    return named.where(F.array_contains("categories", "restaurants"))

@@ -250,3 +250,27 @@ def forecast_area_success(spark: SparkSession, root: str, out: str | None = None
     result = scored.select("zipcode", restaurants, "success_avg", predicted.alias("predicted"))
     write_csv(result.select("zipcode", "predicted"), f"{out}/predictions")
     return result
+
+
+def forecast_business_success(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The chance that each restaurant succeeds, learnt from those with more than a year of reviews.
+
+    Missing features take the established restaurants' median. Saves the model and a
+    CSV file of postal codes and predictions under ``out``.
+    """
+    out = out or fresh_workspace(spark, "jobs", "business_forecast")
+    fact = features.with_shares(SuccessAnalysis.under(spark, root, stored=True).fact)
+    known = [F.nullif(col(c).cast("double"), F.lit(NO_ESTIMATE)).alias(f"known_{i}") for i, c in enumerate(BUSINESS_FEATURES)]
+    established = F.coalesce(F.col("days_open") > 365, F.lit(False)).alias("established")
+    label = F.when(established, F.col("success_class").cast("double")).alias("label")
+    rows = stage(fact.select("business_id", "zipcode", established, "success_class", label, *known), f"{out}/rows")
+    model = models.fit_area_profile(rows, [f"known_{i}" for i in range(len(known))], "label")
+    if model is None:
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        model.write().save(f"{out}/model")
+        scored = model.transform(rows)
+    predicted = F.when(F.col("prediction").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")))
+    result = scored.select("business_id", "zipcode", "established", "success_class", predicted.alias("predicted"))
+    write_csv(result.select("zipcode", "predicted"), f"{out}/predictions")
+    return result

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions import col, pair_count, pearson
-from venuelens.operators import areas, businesses, features, reports, reviews, scoring, stats
+from venuelens.operators import areas, businesses, duplicates, effects, features, reports, reviewers, reviews, scoring, stats
 from venuelens.operators.reviews import VOTE_COLUMNS
 from venuelens.plans.analysis import SuccessAnalysis
+from venuelens.sources.readers import scan_table
+from venuelens.sources.storage import fresh_workspace, stage
 from venuelens.schemas import ATTRIBUTE_SCREEN, CENSUS_COLUMNS, CENSUS_SCREEN, FACT_COLUMNS
 
 THRESHOLD_PERCENTILE = 0.7
@@ -253,3 +255,77 @@ def review_words_by_success(spark: SparkSession, root: str) -> DataFrame:
 def flag_effect_within_area(spark: SparkSession, root: str) -> DataFrame:
     """Effect of each attribute flag on success among restaurants of the same postal code."""
     return areas.flag_effect_within_area(_a(spark, root).fact)
+
+
+def price_score_points(spark: SparkSession, root: str) -> DataFrame:
+    """One point per postal code: its February 2016 housing price and its mean success score."""
+    means = _a(spark, root).area_means.dropna(subset=["2016_02", "success_metric"])
+    return reports.xy_series(means, "2016_02", "success_metric", "zipcode")
+
+
+def cuisine_success(spark: SparkSession, root: str) -> DataFrame:
+    """Success by category among restaurants only, from a stored fact table without other businesses."""
+    categories = businesses.restaurant_categories(scan_table(spark, f"{root.rstrip('/')}/business_categories.parquet"))
+    restaurants = _a(spark, root).fact.join(categories.select("business_id"), "business_id", "left_semi")
+    restaurants = stage(restaurants, fresh_workspace(spark, "restaurant_fact"))
+    return areas.cuisine_success(restaurants, categories)
+
+
+# businesses and their reviewers -----------------------------------------
+
+
+def duplicate_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """The restaurant behind each business id, as some are listed under several with similar name and address."""
+    return duplicates.duplicate_businesses(_a(spark, root).wide_business_records)
+
+
+def similar_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """For each business, the ten others that share most of its reviewers."""
+    return reviewers.similar_businesses(_a(spark, root).review_records)
+
+
+def reviewer_reputation(spark: SparkSession, root: str) -> DataFrame:
+    """How many stars each reviewer gives an average business, and each business gets from an average reviewer."""
+    return reviewers.reviewer_reputation(_a(spark, root).review_records)
+
+
+def review_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Each business's spells of reviews, parted by more than 30 days of silence."""
+    return reviewers.review_bursts(_a(spark, root).review_records)
+
+
+def distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """How many different people review in each postal area, county and state, from stored summaries."""
+    a = _a(spark, root)
+    sketches = reviewers.reviewer_sketches(a.review_records, a.business_records)
+    sketches = stage(sketches, fresh_workspace(spark, "reviewer_sketches"))
+    return reviewers.distinct_reviewers(sketches, a.crosswalk, a.counties)
+
+
+# what goes with success -------------------------------------------------
+
+
+def business_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of restaurants still open after each length of review history, by price range."""
+    return effects.business_survival(_a(spark, root).span)
+
+
+def matched_flag_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Effect of each attribute flag, against the most similar restaurants nearby that lack it."""
+    return effects.matched_flag_effect(_a(spark, root).fact)
+
+
+def effect_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Effect of each attribute flag within postal codes, with a 95 percent interval from 200 resamplings."""
+    return effects.effect_intervals(_a(spark, root).fact)
+
+
+def attribute_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every common combination of attribute flags with its success share and lift."""
+    return effects.attribute_rules(_a(spark, root).fact)
+
+
+def area_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
+    """Each postal area's success beside its neighbours', and whether successful areas lie together."""
+    a = _a(spark, root)
+    return areas.area_autocorrelation(a.area, a.crosswalk)

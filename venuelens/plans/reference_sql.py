@@ -2,13 +2,16 @@
 
 Each constant is a complete query over the raw inputs registered as views
 named ``businesses``, ``reviews``, ``survey_export``, ``housing_prices``,
-``zip_county`` and ``counties``. The tests run them in DuckDB and compare the
+``zip_county``, ``counties`` and ``business_categories``. The tests run them in DuckDB and compare the
 rows with the Spark queries of the same name; they are an independent
 statement of the rules, not a second implementation used at run time.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from venuelens.schemas import (
     AREA_SUCCESS_SHARE,
     ATTRIBUTE_SCREEN,
@@ -448,3 +451,139 @@ FROM (
 ) WHERE a > 0 AND b > 0"""
     for name in FLAGS
 ))
+DUPLICATE_BUSINESSES_SQL = r"""
+WITH RECURSIVE records AS (
+  SELECT business_id, full_address,
+    list_distinct(regexp_extract_all(lower(concat_ws(' ', name, full_address)), '[\p{L}\p{M}\p{Nd}]+')) AS words
+  FROM businesses
+),
+alike AS (
+  SELECT DISTINCT a.business_id AS one, b.business_id AS other
+  FROM records a JOIN records b ON a.business_id = b.business_id OR (
+    a.full_address IS NOT NULL AND b.full_address IS NOT NULL AND len(list_intersect(a.words, b.words)) > 0
+    AND 10 * len(list_intersect(a.words, b.words)) >= 6 * len(list_distinct(list_concat(a.words, b.words))))
+),
+reach AS (
+  SELECT one, other FROM alike UNION SELECT r.one, a.other FROM reach r JOIN alike a ON r.other = a.one
+),
+named AS (SELECT one AS business_id, min(other) AS restaurant_id FROM reach GROUP BY one),
+counted AS (
+  SELECT n.restaurant_id, count(DISTINCT n.business_id) AS ids, count(*) AS records
+  FROM named n JOIN businesses b ON n.business_id = b.business_id GROUP BY n.restaurant_id
+)
+SELECT business_id, restaurant_id, ids, records FROM named JOIN counted USING (restaurant_id)"""
+SIMILAR_RESTAURANTS_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, business_id FROM reviews),
+sizes AS (SELECT business_id, count(*) AS n FROM pairs GROUP BY business_id),
+shared AS (
+  SELECT a.business_id, b.business_id AS similar_id, count(*) AS shared
+  FROM pairs a JOIN pairs b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY ALL
+),
+ranked AS (
+  SELECT s.*, x.n AS own, y.n AS others,
+    row_number() OVER (PARTITION BY s.business_id ORDER BY s.shared * s.shared / y.n DESC, s.similar_id) AS rank
+  FROM shared s JOIN sizes x ON s.business_id = x.business_id JOIN sizes y ON s.similar_id = y.business_id
+)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, similar_id, shared, shared / sqrt(own * others) AS similarity
+FROM ranked WHERE rank <= 10"""
+BUSINESS_SURVIVAL_SQL = with_chain("""
+SELECT pricerange, days, at_risk, closed,
+  product(1 - closed / at_risk) OVER (PARTITION BY pricerange ORDER BY days) AS survival
+FROM (
+  SELECT c.pricerange, c.days, c.closed,
+    (SELECT count(*) FROM span s WHERE s."open" IS NOT NULL AND s.days_open >= c.days
+      AND s.pricerange IS NOT DISTINCT FROM c.pricerange) AS at_risk
+  FROM (SELECT pricerange, days_open AS days, count(*) AS closed FROM span
+    WHERE NOT "open" AND days_open IS NOT NULL GROUP BY ALL) c
+)""")
+REVIEW_BURSTS_SQL = with_chain("""
+SELECT business_id, min(d) AS first_date, max(d) AS last_date, count(*) AS reviews,
+  count(*) / (datediff('day', min(d), max(d)) + 1) AS per_day,
+  avg(CASE WHEN stars BETWEEN 1 AND 5 THEN stars END) AS mean_stars
+FROM (
+  SELECT *, sum(begins) OVER (PARTITION BY business_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS spell
+  FROM (
+    SELECT business_id, stars, d, CASE WHEN datediff('day', lag(d) OVER w, d) <= 30 THEN 0 ELSE 1 END AS begins
+    FROM review_days WHERE d IS NOT NULL WINDOW w AS (PARTITION BY business_id ORDER BY d)
+  )
+) GROUP BY business_id, spell""")
+
+
+def _matched(flag: str) -> str:
+    differing = " + ".join(f"CAST(a.{other} <> b.{other} AS INTEGER)" for other in FLAGS if other != flag)
+    return f"""SELECT '{flag}' AS flag, count(matches) AS matched, count_if(id IS NOT NULL AND matches IS NULL) AS unmatched,
+  avg(success_class - matches) AS effect
+FROM (SELECT 1) LEFT JOIN (
+  SELECT a.id, a.success_class, (
+    SELECT avg(success_class) FROM (
+      SELECT b.success_class, rank() OVER (ORDER BY {differing}) AS place FROM numbered b
+      WHERE b.{flag} = 0 AND b.zipcode = a.zipcode AND b.pricerange IS NOT DISTINCT FROM a.pricerange
+    ) WHERE place = 1) AS matches
+  FROM numbered a WHERE a.{flag} = 1
+) ON true"""
+
+
+MATCHED_FLAG_EFFECT_SQL = with_chain(
+    "SELECT * FROM (WITH numbered AS (SELECT *, row_number() OVER () AS id FROM fact)\n"
+    + "\nUNION ALL\n".join(map(_matched, FLAGS))
+    + ")"
+)
+_POISSON_CHANCES = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(20)))
+_RESAMPLED = " + ".join(f"CAST(u >= {chance!r}e0 AS INTEGER)" for chance in _POISSON_CHANCES)
+EFFECT_INTERVALS_SQL = with_chain(
+    f"""SELECT * FROM (WITH drawn AS (
+  SELECT f.*, r, CASE WHEN r = 0 THEN 1 ELSE {_RESAMPLED} END AS w
+  FROM (SELECT *, CAST(('0x' || substr(md5('11:' || r || ':' || business_id), 1, 8)) AS UBIGINT) / 4294967296 AS u
+    FROM fact, range(0, 201) t(r)) f
+),
+effects AS (
+"""
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{name}' AS flag, r, sum(a * b / (a + b) * (p / a - q / b)) / sum(a * b / (a + b)) AS effect
+FROM (
+  SELECT r, sum(w * {name}) AS a, sum(w * (1 - {name})) AS b,
+    sum(w * success_class * {name}) AS p, sum(w * success_class * (1 - {name})) AS q
+  FROM drawn GROUP BY r, zipcode
+) WHERE a > 0 AND b > 0 GROUP BY r"""
+        for name in FLAGS
+    )
+    + f"""
+)
+SELECT flag, max(effect) FILTER (r = 0) AS effect, count(effect) FILTER (r > 0) AS resamples,
+  quantile_cont(effect, 0.025) FILTER (r > 0) AS low, quantile_cont(effect, 0.975) FILTER (r > 0) AS high
+FROM (SELECT unnest({FLAGS!r}) AS flag) LEFT JOIN effects USING (flag) GROUP BY flag)"""
+)
+AREA_AUTOCORRELATION_SQL = with_chain("""
+SELECT * FROM (WITH known AS (SELECT zipcode, success_avg AS x FROM area WHERE zipcode IN (SELECT zip FROM zip_county)),
+weights AS (
+  SELECT a.zip AS one, b.zip AS other, count(DISTINCT a.county) AS w
+  FROM zip_county a JOIN zip_county b ON a.county = b.county AND a.zip <> b.zip GROUP BY ALL
+),
+pairs AS (
+  SELECT one, w, p.x AS x1, q.x AS x2, (SELECT avg(x) FROM known) AS m
+  FROM weights JOIN known p ON one = p.zipcode JOIN known q ON other = q.zipcode
+),
+near AS (SELECT one, sum(w) AS neighbours, sum(w * x2) / sum(w) AS neighbour_avg FROM pairs GROUP BY one)
+SELECT zipcode, x AS success_avg, CAST(coalesce(neighbours, 0) AS BIGINT) AS neighbours, neighbour_avg,
+  (SELECT count(*) FROM known) / (SELECT sum(w) FROM pairs) * (SELECT sum(w * (x1 - m) * (x2 - m)) FROM pairs)
+    / nullif((SELECT var_pop(x) * count(*) FROM known), 0) AS moran_i
+FROM known LEFT JOIN near ON zipcode = one)""")
+_BITS = " + ".join(f"{name} * {1 << i}" for i, name in enumerate(FLAGS))
+_NAMED = ", ".join(f"CASE WHEN m & {1 << i} > 0 THEN '{name}' END" for i, name in enumerate(FLAGS))
+ATTRIBUTE_RULES_SQL = with_chain(f"""
+SELECT concat_ws('+', {_NAMED}) AS attributes, CAST(sum(n) AS BIGINT) AS businesses, sum(s) / sum(n) AS success_share,
+  sum(s) / sum(n) / nullif((SELECT avg(success_class) FROM fact), 0) AS lift
+FROM range(1, {1 << len(FLAGS)}) t(m)
+JOIN (SELECT {_BITS} AS bits, count(*) AS n, sum(success_class) AS s FROM fact GROUP BY 1) ON bits & m = m
+GROUP BY m HAVING 100 * sum(n) >= (SELECT count(*) FROM fact)""")
+CUISINE_SUCCESS_SQL = with_chain(f"""
+SELECT category, count(*) AS businesses, avg(success_class) AS success_share, avg(success_metric) AS mean_score
+FROM fact JOIN (
+  SELECT business_id, unnest(entries) AS category FROM (
+    SELECT business_id, list_distinct(list_filter(list_transform(categories,
+      lambda x: {_STRIP.format('lower(x)')}), lambda x: x IS NOT NULL AND x <> '')) AS entries FROM business_categories
+  ) WHERE list_contains(entries, 'restaurants')
+) USING (business_id) GROUP BY category""")
+PRICE_SCORE_POINTS_SQL = with_chain("""
+SELECT zipcode, CAST("2016_02" AS DOUBLE) AS x, success_metric AS y FROM area_means
+WHERE "2016_02" IS NOT NULL AND success_metric IS NOT NULL""")
