@@ -15,7 +15,7 @@ from venuelens.sources import materialize, scan_businesses, scan_census_csv, wri
 from venuelens.sources.readers import SourcePaths, scan_reviews
 from venuelens.streaming.incremental import FactRefresher, ReviewSummaryStore
 from venuelens.streaming.streams import run_review_stream
-from venuelens.streaming.versioned import VersionedTable
+from venuelens.streaming.versioned import VersionedTable, newest_rows
 
 
 def _review_parts(spark, root, parts, out):
@@ -39,15 +39,41 @@ def test_materialize_keeps_committed_and_skips_partial(spark, tmp_path):
 
 
 def test_versioned_table_replays_are_noops(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "v"))
+    table = VersionedTable(spark, str(tmp_path / "v"), newest_rows("k"))
     a = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int")
-    assert table.replace_keys(a, "k", "e0")
+    assert table.add(a, "e0")
     b = spark.createDataFrame([("k2", 20), ("k3", 30)], "k string, v int")
-    assert table.replace_keys(b, "k", "e1")
-    assert not table.replace_keys(b, "k", "e1")
+    assert table.add(b, "e1")
+    assert not table.add(b, "e1")
     assert sorted(tuple(r) for r in table.read().collect()) == [("k1", 1), ("k2", 20), ("k3", 30)]
 
 
+def test_a_batch_writes_only_its_own_rows(spark, tmp_path):
+    folder = tmp_path / "v"
+    table = VersionedTable(spark, str(folder), newest_rows("k"), compact_after=4)
+    table.add(spark.range(100_000).selectExpr("id AS k", "0 AS v"), "first")
+    for i in range(1, 7):
+        assert table.add(spark.createDataFrame([(i, i), (0, i)], "k long, v int"), f"b{i}")
+    sizes = {path.name: sum(f.stat().st_size for f in path.glob("*.parquet")) for path in sorted(folder.iterdir())}
+    changes = [size for name, size in sizes.items() if name.startswith("v") and "-first-" not in name]
+    assert max(changes) * 20 < max(sizes.values()) and sum(name.startswith("full-") for name in sizes) == 1
+    # A folder without a commit marker, as a stopped write leaves it, is ignored.
+    (folder / "v0000000099-b9-zzzz").mkdir()
+    found = dict(tuple(r) for r in table.read().where("v > 0").collect())
+    assert found == {0: 6, **{i: i for i in range(1, 7)}} and table.read().count() == 100_000
+    assert not table.add(spark.range(0).selectExpr("id AS k", "0 AS v"), "b1") and not table.applied("b9")
+
+
+def test_a_table_without_commit_markers_fails_loudly(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        with pytest.raises(RuntimeError):
+            VersionedTable(spark, str(tmp_path / "v"), newest_rows("id")).add(spark.range(3), "e0")
+    finally:
+        settings.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
 def test_json_business_records_with_declared_schema(spark, tmp_path):
     path = tmp_path / "b.json"
     # Records made up for the test; the last line is deliberately broken JSON.

@@ -2,9 +2,9 @@
 
 New reviews arrive as disjoint batches. Instead of rebuilding from every review:
 
-* ``ReviewSummaryStore`` merges each batch's per-business partial summary into
-  the stored one (counts add, first/last day take min/max), so the stored
-  summary after any batching equals the summary of all reviews so far;
+* ``ReviewSummaryStore`` adds each batch's per-business partial summary to the
+  stored ones; reading merges them (counts add, first/last day take min/max), so
+  the summary after any batching equals the summary of all reviews so far;
 * ``FactRefresher`` also recomputes the fact rows of exactly the businesses a
   batch touched and replaces them in the stored fact table, leaving every other
   business's rows as they are. The static business flags and census are
@@ -22,7 +22,7 @@ from venuelens.operators import businesses, census, reviews, scoring
 from venuelens.schemas import SUCCESS_THRESHOLD
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_table
 from venuelens.sources.storage import write_once
-from venuelens.streaming.versioned import VersionedTable
+from venuelens.streaming.versioned import VersionedTable, newest_rows
 
 
 class ReviewSummaryStore:
@@ -30,24 +30,18 @@ class ReviewSummaryStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.partials = VersionedTable(spark, f"{folder.rstrip('/')}/partials")
+        self.partials = VersionedTable(spark, f"{folder.rstrip('/')}/partials", reviews.merge_partials)
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merges one batch of review rows; False when that batch was already applied."""
-        if self.partials.applied(batch_id):
-            return False
-        incoming = reviews.review_partials(batch)
-        current = self.partials.read()
-        merged = incoming if current is None else reviews.merge_partials(current.unionByName(incoming))
-        self.partials.write_next(merged, batch_id)
-        return True
+        """Adds one batch of review rows; False when that batch was already applied."""
+        return self.partials.add(reviews.review_partials(batch), batch_id)
 
     def current_partials(self) -> DataFrame | None:
         return self.partials.read()
 
-    def read(self) -> DataFrame | None:
-        """The stored summary, in the published review-summary shape."""
-        p = self.partials.read()
+    def read(self, only: DataFrame | None = None) -> DataFrame | None:
+        """The stored summary, or that of ``only`` some business ids, in the published review-summary shape."""
+        p = self.partials.read(only)
         return None if p is None else reviews.finish_summary(p)
 
 
@@ -65,7 +59,7 @@ class FactRefresher:
         self.threshold = threshold
         folder = folder.rstrip("/")
         self.summary = ReviewSummaryStore(spark, f"{folder}/summary")
-        self.fact = VersionedTable(spark, f"{folder}/fact")
+        self.fact = VersionedTable(spark, f"{folder}/fact", newest_rows("business_id"))
         self.flags = write_once(
             spark, f"{folder}/static/flags", lambda: businesses.business_flags(scan_businesses(spark, paths.businesses))
         )
@@ -82,11 +76,11 @@ class FactRefresher:
         """Fact rows of the touched business ids from their current summary.
 
         ``touched`` holds one row per business id and is bounded by the batch,
-        so both sides are cut down by semi joins before the census join.
+        so the flags are cut down by a semi join before the census join; ``summary``
+        is that of the touched businesses.
         """
         flags = self.flags.join(touched, "business_id", "left_semi")
-        current = summary.join(touched, "business_id", "left_semi")
-        return scoring.success_table(flags, current, self.census, self.threshold)
+        return scoring.success_table(flags, summary, self.census, self.threshold)
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Merges a review batch and replaces the fact rows of the businesses it touched."""
@@ -94,9 +88,7 @@ class FactRefresher:
             return False
         self.summary.apply(batch, batch_id)
         touched = batch.select("business_id").distinct()
-        rows = self.fact_rows_for(self.summary.read(), touched)
-        self.fact.replace_keys(rows, "business_id", batch_id)
-        return True
+        return self.fact.add(self.fact_rows_for(self.summary.read(touched), touched), batch_id)
 
     def read(self) -> DataFrame | None:
         return self.fact.read()

@@ -9,8 +9,8 @@ businesses, never with the number of reviews.
 Each micro-batch emits the full current partial of every business it touched.
 ``foreachBatch`` then replaces those businesses' rows in the stored summary,
 recomputes their fact rows against the static business and census tables, and
-recomputes the roll-up of the postal codes they sit in. Stored tables are
-versioned by micro-batch id and the stream keeps a checkpoint, so a restart
+recomputes the roll-up of the postal codes they sit in. Each micro-batch writes
+only the rows that it changes, under its id, and the stream keeps a checkpoint, so a restart
 after a stop neither loses nor double-counts reviews.
 """
 
@@ -24,7 +24,7 @@ from venuelens.operators import areas, businesses, census, reviews, scoring
 from venuelens.schemas import REVIEW_SCHEMA, SUCCESS_THRESHOLD
 from venuelens.sources.readers import SourcePaths, scan_businesses, scan_table
 from venuelens.sources.storage import write_once
-from venuelens.streaming.versioned import VersionedTable
+from venuelens.streaming.versioned import VersionedTable, newest_rows
 
 OUTPUTS = ("summary", "fact", "area")
 
@@ -66,9 +66,9 @@ def review_stream(
         raise ValueError("fact and area outputs need the static input paths")
     state_dir = state_dir.rstrip("/")
     tables = StreamTables(
-        VersionedTable(spark, f"{state_dir}/summary"),
-        VersionedTable(spark, f"{state_dir}/fact"),
-        VersionedTable(spark, f"{state_dir}/area"),
+        VersionedTable(spark, f"{state_dir}/summary", newest_rows("business_id")),
+        VersionedTable(spark, f"{state_dir}/fact", newest_rows("business_id")),
+        VersionedTable(spark, f"{state_dir}/area", newest_rows("zipcode")),
     )
     flags = census_table = None
     if needs_fact:
@@ -95,7 +95,7 @@ def review_stream(
         try:
             summary = reviews.finish_summary(updated)
             if "summary" in outputs:
-                tables.summary.replace_keys(summary, "business_id", tag)
+                tables.summary.add(summary, tag)
             if not needs_fact:
                 return
             touched = updated.select("business_id")
@@ -103,11 +103,11 @@ def review_stream(
                 flags.join(touched, "business_id", "left_semi"), summary, census_table, threshold
             ).persist()
             try:
-                tables.fact.replace_keys(rows, "business_id", tag)
+                tables.fact.add(rows, tag)
                 if "area" in outputs:
                     zips = rows.select("zipcode").distinct()
                     in_zips = tables.fact.read().join(zips, "zipcode", "left_semi")
-                    tables.area.replace_keys(areas.area_success(in_zips), "zipcode", tag)
+                    tables.area.add(areas.area_success(in_zips), tag)
             finally:
                 rows.unpersist()
         finally:

@@ -1,78 +1,96 @@
-"""A stored table kept as a sequence of committed versions, one per applied batch.
-
-Each change writes the whole next version to a new folder named
-``v<seq>-<tag>-<nonce>``; the tag is the batch (or micro-batch) id that made it.
-A version counts only once Spark committed it, so:
-
-* a stopped write leaves an uncommitted folder that readers skip;
-* a batch whose tag already has a committed version is not applied again,
-  which makes retries and stream replays idempotent;
-* nothing is ever deleted by this class.
-
-One writer per table is assumed (a stream's ``foreachBatch`` or one job).
+"""A stored table that takes changes batch by batch and writes no more than what changed.
+
+Each batch adds one folder, named ``v<number>-<tag>-<nonce>``, with its own rows and
+the column ``change_number``. Reading puts the changes together: the newest rows of
+each key, or whatever else the table's ``merge`` does. After every ``compact_after``
+changes the whole table is written once as ``full-<number>-<nonce>``, and reading
+starts from there; folders before it are no longer needed.
+
+A folder counts only once Spark has committed it. So a stopped write leaves a folder
+that readers skip, and a batch whose tag is already there is not applied again, which
+makes retries and replays harmless. This class deletes nothing. It takes one writer
+for each table, such as a stream's ``foreachBatch`` or one job.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from venuelens.sources.storage import is_committed, list_dirs
+from venuelens.sources.storage import is_committed, list_dirs, require_committed
 
+CHANGE = "change_number"
+#: Changes that reading puts together at most. At one a minute the table is written as a whole every hour.
+COMPACT_AFTER = 60
 
-class VersionedTable:
-    """A table stored as committed versions under one folder, one version per applied batch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+def newest_rows(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Puts changes together so that each one replaces all earlier rows of its keys."""
+
+    def merge(changes: DataFrame) -> DataFrame:
+        newest = F.max(CHANGE).over(Window.partitionBy(key))
+        return changes.withColumn("newest_change", newest).where(f"{CHANGE} = newest_change").drop("newest_change", CHANGE)
+
+    return merge
+
+
+class VersionedTable:
+    """A table stored as its changes under one folder; ``merge`` makes the table of them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame],
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.merge = merge
+        self.compact_after = compact_after
 
-    def _versions(self) -> list[tuple[int, str, str]]:
-        """(seq, tag, path) of every version folder, committed or not, oldest first."""
-        out = []
+    def _folders(self, kind: str) -> list[tuple[int, str, str]]:
+        """(number, tag, path) of the folders of changes (``v``) or whole tables (``full-``), oldest first."""
+        found = []
         for name in list_dirs(self.spark, self.folder):
-            parts = name.split("-")
-            if len(parts) >= 3 and parts[0].startswith("v") and parts[0][1:].isdigit():
-                out.append((int(parts[0][1:]), "-".join(parts[1:-1]), f"{self.folder}/{name}"))
-        return sorted(out)
-
-    def latest_path(self) -> str | None:
-        """The newest committed version; only the newest folders are checked for a marker."""
-        for _, _, path in reversed(self._versions()):
-            if is_committed(self.spark, path):
-                return path
-        return None
+            number, _, rest = name.removeprefix(kind).partition("-")
+            if name.startswith(kind) and number.isdigit():
+                found.append((int(number), rest.rpartition("-")[0], f"{self.folder}/{name}"))
+        return sorted(found)
+
+    def _current(self) -> list[str]:
+        """The newest whole table, if any, and the committed changes after it."""
+        whole = next((f for f in reversed(self._folders("full-")) if is_committed(self.spark, f[2])), None)
+        changes = [f for f in self._folders("v") if whole is None or f[0] > whole[0]]
+        return [path for _, _, path in ([whole] if whole else []) + changes if is_committed(self.spark, path)]
 
     def applied(self, tag: str) -> bool:
-        """True when a committed version was made by the batch ``tag``."""
-        return any(t == str(tag) and is_committed(self.spark, p) for _, t, p in self._versions())
-
-    def read(self) -> DataFrame | None:
-        """The newest committed version, or None before the first one."""
-        path = self.latest_path()
-        return None if path is None else self.spark.read.parquet(path)
-
-    def write_next(self, df: DataFrame, tag: str) -> str:
-        """Writes ``df`` as the next version tagged ``tag`` and returns its folder."""
-        versions = self._versions()
-        seq = versions[-1][0] + 1 if versions else 0
-        path = f"{self.folder}/v{seq:010d}-{tag}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def replace_keys(self, updates: DataFrame, key: str, tag: str) -> bool:
-        """Next version: current rows whose key is not in ``updates``, plus ``updates``.
-
-        Returns False (and writes nothing) when ``tag`` was already applied.
-        """
-        if self.applied(tag):
+        """True when the batch ``tag`` is in the table."""
+        return any(t == str(tag) and is_committed(self.spark, path) for _, t, path in self._folders("v"))
+
+    def read(self, only: DataFrame | None = None) -> DataFrame | None:
+        """The table, or None before the first change; with ``only``, its rows for these keys."""
+        paths = self._current()
+        if not paths:
+            return None
+        changes = self.spark.read.parquet(*paths)
+        return self.merge(changes if only is None else changes.join(only, only.columns, "left_semi"))
+
+    def add(self, changes: DataFrame, tag: str) -> bool:
+        """Writes the rows that the batch ``tag`` changes; False, and nothing written, if it was applied before."""
+        folders = self._folders("v")
+        if any(t == str(tag) and is_committed(self.spark, path) for _, t, path in folders):
             return False
-        current = self.read()
-        if current is None:
-            merged = updates
-        else:
-            keys = updates.select(key).distinct()
-            merged = current.join(keys, key, "left_anti").unionByName(updates.select(*current.columns))
-        self.write_next(merged, tag)
+        number = folders[-1][0] + 1 if folders else 0
+        self._write(changes, number, f"v{number:010d}-{tag}")
+        if len(self._current()) > self.compact_after:
+            self._write(self.read(), number, f"full-{number:010d}")
         return True
+
+    def _write(self, rows: DataFrame, number: int, name: str) -> None:
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn(CHANGE, F.lit(number)).write.mode("errorifexists").parquet(path)
+        require_committed(self.spark, path)
