@@ -263,6 +263,35 @@ def test_pii_spans_and_learned_contexts(spark):
     assert masked[0] == "é cardno [CARD] and" and masked[len(valid) + 1] is None
 
 
+def test_base_spans_equal_plain_patterns(spark):
+    # Made-up texts of the characters that the patterns are made of.
+    def luhn(digits: str) -> bool:
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(digits[::-1])) % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 14 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 10 <= len(d) <= 15),
+    }
+    rnd = random.Random(11)
+    pieces = ["1.2.3.4", "a@b.c", "+1 (017) 555-7713", "4111 1111 1111 1111", "é", "\n", "😀 ", "x", "999.", "@", "+", "-", " ", "7"]
+    texts = ["".join(rnd.choices(pieces, k=rnd.randint(0, 14))) for _ in range(600)]
+    texts.append("call a@b.c or 1.2.3.4\n" * 1500)  # more spans than are gathered at a time
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        expected = []
+        for rank, (kind, (pattern, valid)) in enumerate(patterns.items()):
+            for match in re.finditer(pattern, texts[row.doc_id]):
+                if valid(match[0], re.sub("[^0-9]", "", match[0])):
+                    expected.append((match.start(), rank, kind, match.end(), match[0]))
+        assert [(s.start, s.kind, s.end, s.value) for s in row.base] == [(a, k, b, v) for a, _, k, b, v in sorted(expected)]
+        raw = texts[row.doc_id].encode()
+        assert all(raw[s.first_byte : s.end_byte].decode() == s.value for s in row.spans)
+        added = [s for s in row.spans if s not in row.base]
+        assert not any(s.start < b.end and b.start < s.end for s in added for b in row.base)
+
+
 def test_numbers_in_other_forms_are_learned(spark):
     # Made-up numbers: phones with and without "+", and cards in groups of four, the last with a wrong check digit.
     def card(i: int) -> str:

@@ -65,6 +65,7 @@ Count = Callable[[str, pa.Array, np.ndarray], dict[str, pa.Array]]
 
 def _counted(docs: DataFrame, count: Count, schema: str) -> DataFrame:
     """What ``count`` gives for large blocks of texts, language by language."""
+    most_words = WORDS_AT_A_TIME
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages: dict[str, Words] = {}
@@ -72,7 +73,7 @@ def _counted(docs: DataFrame, count: Count, schema: str) -> DataFrame:
         for batch in small_batches(batches):
             for language, text in zip(*(batch.column(i).to_pylist() for i in range(2))):
                 held += languages.setdefault(language, Words()).add(text or b"")
-            if held >= WORDS_AT_A_TIME:
+            if held >= most_words:
                 yield from counted(languages)
                 languages, held = {}, 0
         yield from counted(languages)
@@ -111,11 +112,11 @@ def _words_and_pairs(language: str, words: pa.Array, numbers: np.ndarray) -> dic
     return {"phrase": pa.concat_arrays(phrases), "words": pa.array(size), "count": pa.array(count)}
 
 
-def _bits(language: str, hashes: np.ndarray) -> np.ndarray:
-    """The place in the bitmap of each pair of neighbours among hashed words."""
+def _bits(language: str, hashes: np.ndarray, size: int) -> np.ndarray:
+    """The place in a bitmap of ``size`` bits of each pair of neighbours among hashed words."""
     mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] + np.uint64(xxhash.xxh3_64_intdigest(language))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(32)) % np.uint64(BITMAP_BITS)
+    return (mixed >> np.uint64(32)) % np.uint64(size)
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -124,16 +125,17 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 def _frequent_pairs(counts: DataFrame) -> np.ndarray:
     """A bitmap of the pairs in ``counts``, of BITMAP_BITS bits however many there are."""
+    size = BITMAP_BITS
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(batch.column(i).to_pylist() for i in range(2)))
-            bits = [int(_bits(language, _hashes(phrase.encode().split(b" ")))[0]) for language, phrase in rows]
+            bits = [int(_bits(language, _hashes(phrase.encode().split(b" ")), size)[0]) for language, phrase in rows]
             yield pa.RecordBatch.from_pydict({"byte": [x >> 3 for x in bits], "bits": [1 << (x & 7) for x in bits]}, BYTES)
 
     pairs = counts.where("words = 2").select("lang", "phrase").mapInArrow(places, "byte long, bits long")
     found = pairs.groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas()
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+    bitmap = np.zeros(size // 8, np.uint8)
     bitmap[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
     return bitmap
 
@@ -142,7 +144,7 @@ def _suffixes(bitmap: np.ndarray) -> Count:
     """Counts of three and four words in which all pairs are frequent."""
 
     def count(language: str, words: pa.Array, numbers: np.ndarray) -> dict[str, pa.Array]:
-        bits = _bits(language, _hashes(words.to_pylist())[numbers])
+        bits = _bits(language, _hashes(words.to_pylist())[numbers], 8 * len(bitmap))
         frequent = (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         frequent &= (numbers[:-1] > 0) & (numbers[1:] > 0)
         at = np.flatnonzero(frequent[:-1] & frequent[1:])

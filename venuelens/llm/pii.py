@@ -11,10 +11,12 @@ threshold are personal data too, wherever they occur.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.tables import stored
+from venuelens.llm.tables import stored, unused_name
 
 #: In order; equal starts are listed so. Quantifiers are possessive where nothing could be given back, and a match
 #: can't begin inside what an earlier try has passed over, so long runs take linear time.
@@ -35,23 +37,71 @@ NUMBER = (
 CANDIDATE = rf"{NUMBER}|(?<!\S)[^\s0-9@]*+(?=[0-9@])(?!\S*?{NUMBER})\S++"
 #: The last word of a text, without the punctuation around it.
 LAST_WORD = r"(?<![\p{L}0-9])([\p{L}0-9]++)[^\p{L}0-9]*+$"
-CANDIDATES = "array<struct<start:int,end:int,kind:string,value:string,before:string>>"
-SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
+PLACE = "start:int,end:int,first_byte:int,end_byte:int"
+PLACE_FIELDS = ("start", "end", "first_byte", "end_byte")
+MATCH = f"struct<{PLACE},gap:string,value:string>"
+CANDIDATE_SPAN = f"struct<{PLACE},kind:string,value:string,before:string>"
+CANDIDATES = f"array<{CANDIDATE_SPAN}>"
+SPAN_FIELDS = (*PLACE_FIELDS, "kind", "value")
+SPAN = f"array<struct<{PLACE},kind:string,value:string>>"
+#: Elements that an aggregate gathers at a time.
+GROUP = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed only once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` gives for each item and for what it has made of the items before: a new state, and an element.
+
+    ``kind`` is the elements' type. An aggregate copies its array for each element
+    that it adds, so elements are gathered in groups, and time grows with the items.
+    """
+    elements = F.array().cast(f"array<{kind}>")
+
+    def group(state: Column, some: Column) -> Column:
+        def add(done: Column, item: Column) -> Column:
+            after, element = step(done["state"], item)
+            return F.struct(after.alias("state"), F.concat(done["found"], F.array(element)).alias("found"))
+
+        return F.aggregate(some, F.struct(state.alias("state"), elements.alias("found")), add)
+
+    def of(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.lit(0), F.size(items) - 1) / GROUP).cast("int"))
+        groups = F.transform(numbers, lambda i: F.slice(items, i * GROUP + 1, GROUP))
+        nothing = F.slice(F.array(F.struct(start.alias("state"), elements.alias("found"))), 1, 0)
+
+        def add(done: Column, some: Column) -> Column:
+            state = F.when(F.size(done) == 0, start).otherwise(F.element_at(done, -1)["state"])
+            return F.concat(done, F.array(group(state, some)))
+
+        return F.flatten(F.aggregate(groups, nothing, add)["found"])
+
+    return _once(items, of)
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches in order: start and end (characters), value, and the text between them and the last one."""
+    """All matches in order: their place, value, and the text between them and the last one.
+
+    Places are given in characters (start, end) and in bytes (first_byte, end_byte).
+    """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    nothing = F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,gap:string,value:string>>").alias("found")
+    pairs = _once(values, lambda values: F.zip_with(F.slice(gaps, 1, F.size(values)), values, _pair))
+
+    def place(end: Column, pair: Column) -> tuple[Column, Column]:
+        start, first = end["characters"] + F.length(pair["gap"]), end["bytes"] + F.octet_length(pair["gap"])
+        after = F.struct(
+            (start + F.length(pair["value"])).alias("characters"), (first + F.octet_length(pair["value"])).alias("bytes")
+        )
+        return after, F.struct(start, after["characters"], first, after["bytes"], pair["gap"], pair["value"]).cast(MATCH)
+
+    return running(pairs, F.struct(F.lit(0).alias("characters"), F.lit(0).alias("bytes")), place, MATCH)
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["end"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["gap"].alias("gap"), pair["value"].alias("value"))
-        return F.struct(end.alias("end"), F.concat(done["found"], F.array(one)).alias("found"))
 
-    return F.aggregate(pairs, F.struct(*nothing), add)["found"]
+def _pair(gap: Column, value: Column) -> Column:
+    return F.struct(gap.alias("gap"), value.alias("value"))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -81,7 +131,8 @@ def _seeds(text: Column) -> Column:
 
     def of(kind: str) -> Column:
         good = F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
-        seeds = F.transform(good, lambda m: F.struct(m["start"], m["end"], F.lit(kind), m["value"], _last_word(m["gap"])))
+        place = lambda m: [m[field] for field in PLACE_FIELDS]
+        seeds = F.transform(good, lambda m: F.struct(*place(m), F.lit(kind), m["value"], _last_word(m["gap"])))
         return F.when(text.rlike(NEEDED[kind]), seeds.cast(CANDIDATES)).otherwise(F.array().cast(CANDIDATES))
 
     return in_order(F.concat(*map(of, PATTERNS)))
@@ -91,7 +142,7 @@ def in_order(spans: Column) -> Column:
     """``spans`` by start, then in the order of ``PATTERNS``."""
     rank = F.create_map(*[F.lit(x) for pair in zip(PATTERNS, range(len(PATTERNS))) for x in pair])
     keyed = F.transform(spans, lambda s: F.struct(s["start"], rank[s["kind"]], s.alias("span")))
-    return F.transform(F.array_sort(keyed), lambda s: s["span"])
+    return F.transform(F.sort_array(keyed), lambda s: s["span"])
 
 
 def spans_text(spans: Column) -> Column:
@@ -111,14 +162,34 @@ def _candidates(text: Column, seeds: Column) -> Column:
     """Long numbers, and other words with a digit or an @, that don't overlap ``seeds``; their ``kind`` is null."""
 
     def described(match: Column) -> Column:
-        value = F.regexp_extract(match["value"], r"^\([0-9() -]+$|[A-Za-z0-9@](?:.*[A-Za-z0-9@])?", 0)
-        start = match["start"] + F.position(value, match["value"]) - 1
-        return F.struct(start, start + F.length(value), F.lit(None), value, _last_word(match["gap"]))
+        def placed(value: Column) -> Column:
+            skipped = F.left(match["value"], F.position(value, match["value"]) - 1)
+            start, first = match["start"] + F.length(skipped), match["first_byte"] + F.octet_length(skipped)
+            place = start, start + F.length(value), first, first + F.octet_length(value)
+            return F.struct(*place, F.lit(None), value, _last_word(match["gap"]))
 
-    def apart(candidate: Column) -> Column:
-        return ~F.exists(seeds, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
+        return _once(F.regexp_extract(match["value"], r"^\([0-9() -]+$|[A-Za-z0-9@](?:.*[A-Za-z0-9@])?", 0), placed)
 
-    return F.filter(F.transform(matches(text, CANDIDATE), described).cast(CANDIDATES), apart)
+    found = F.transform(matches(text, CANDIDATE), described).cast(CANDIDATES)
+    # In order of their starts, a candidate meets a seed that hasn't ended before it, and, from the end backwards, one
+    # that starts before it ends. Those that do lose their value.
+    keyed = F.transform(F.concat(seeds, found), lambda s: F.struct(s["start"], s["kind"].isNull(), s.alias("span")))
+    ordered = F.transform(F.sort_array(keyed), lambda s: s["span"])
+
+    def without(state: Column, span: Column, meets: Column, seen: Column) -> tuple[Column, Column]:
+        fields = [span[f].alias(f) for f in (*PLACE_FIELDS, "kind")]
+        value = F.when(span["kind"].isNotNull() | ~meets, span["value"])
+        return F.when(span["kind"].isNotNull(), seen).otherwise(state), F.struct(*fields, value, span["before"]).cast(CANDIDATE_SPAN)
+
+    def after(end: Column, span: Column) -> tuple[Column, Column]:
+        return without(end, span, end > span["start"], F.greatest(end, span["end"]))
+
+    def before(start: Column, span: Column) -> tuple[Column, Column]:
+        return without(start, span, start < span["end"], F.least(start, span["start"]))
+
+    forwards = running(ordered, F.lit(0), after, CANDIDATE_SPAN)
+    both = running(F.reverse(forwards), F.lit(2**31 - 1), before, CANDIDATE_SPAN)
+    return F.filter(both, lambda span: span["kind"].isNull() & span["value"].isNotNull())
 
 
 def _patterns(before: Column, value: Column) -> Column:
@@ -160,8 +231,8 @@ def find_personal_data(
 ) -> DataFrame:
     """Each document's ``base`` spans (exact patterns) and all its ``spans``, with the ``text_hash``.
 
-    Spans have start, end (characters, end exclusive), kind and value, and are in
-    order. Learned spans never overlap base ones. Every row gives a row; a null
+    Spans have start, end (characters, end exclusive), the same in bytes, kind and
+    value, and are in order. Learned spans never overlap base ones. Every row gives a row; a null
     text is an empty one, and columns other than doc_id and text are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -169,7 +240,7 @@ def find_personal_data(
     rows = rows.select("doc_id", "text", _seeds(F.col("text")).alias("seeds"))
     words = F.when(F.col("text").rlike("[0-9@]"), F.concat("seeds", _candidates(F.col("text"), F.col("seeds"))))
     words = F.filter(words, lambda word: word["before"] != "")
-    base = F.transform("seeds", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind", "value")]))
+    base = F.transform("seeds", lambda s: F.struct(*[s[c].alias(c) for c in SPAN_FIELDS]))
     rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), base.alias("base"), words.alias("words"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
 
@@ -177,7 +248,7 @@ def find_personal_data(
     edges = words.select("value", "kind", F.explode(_patterns(F.col("before"), F.col("value"))).alias("pattern"))
     learned = _learned_strings(edges, rounds, least_strings, least_score)
     more = words.where("kind IS NULL").drop("kind").join(learned, "value")
-    more = more.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more"))
+    more = more.groupBy("row").agg(F.collect_list(F.struct(*SPAN_FIELDS)).alias("more"))
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(in_order(F.concat("base", F.col("more").cast(SPAN))))
     return rows.join(more, "row", "left").select("doc_id", "text_hash", "base", spans.alias("spans"))
 
@@ -185,16 +256,17 @@ def find_personal_data(
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span, or run of overlapping ones, replaced by its kind in brackets."""
 
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        more = F.concat(done["text"], gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        after = F.when(span["start"] >= done["end"], more).otherwise(done["text"])
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), after.alias("text"))
+    def of(raw: Column) -> Column:
+        def piece(end: Column, span: Column) -> tuple[Column, Column]:
+            gap = F.substring(raw, end + 1, span["first_byte"] - end).cast("string")
+            new = F.when(span["first_byte"] >= end, F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            return F.greatest(end, span["end_byte"]), F.coalesce(new, F.lit(""))
+
+        end = F.coalesce(F.array_max(F.transform(spans, lambda span: span["end_byte"])), F.lit(0))
+        rest = F.substring(raw, end + 1, F.octet_length(raw)).cast("string")
+        return F.concat(F.array_join(running(spans, F.lit(0), piece, "string"), ""), rest)
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    return F.aggregate(
-        spans, start, add, lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
-    )
+    return _once(text.cast("binary"), of)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -204,13 +276,13 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = find_personal_data(docs).where(F.size("spans") > 0)
     found = found.groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans"))
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash", "spans": "found_spans"})
-    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
-    text = F.when(F.col("found_spans").isNotNull(), masked(docs["text"], F.col("found_spans"))).otherwise(docs["text"])
-    joined = docs.join(found, same, "left")
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    has_any = found["spans"].isNotNull()
+    text = F.when(has_any, masked(docs["text"], found["spans"])).otherwise(docs["text"])
     columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    masked_docs = joined.select(*columns, F.col("found_spans").isNotNull().alias("found_any"))
-    if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("found_any"), F.length("text")).otherwise(F.col("n_chars"))
-        masked_docs = masked_docs.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return masked_docs.drop("found_any")
+    if "n_chars" not in docs.columns:
+        return docs.join(found, same, "left").select(*columns)
+    flag = unused_name(docs, "is_masked")
+    masked_docs = docs.join(found, same, "left").select(*columns, has_any.alias(flag))
+    n_chars = F.when(F.col(flag), F.length("text")).otherwise(F.col("n_chars"))
+    return masked_docs.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop(flag)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm import line_dedup, near_duplicates, packing, pii, quality_rules
+from venuelens.llm.tables import unused_name
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deletes passages of 50 words or more that came earlier, and documents of which nothing is left."""
-    counter = "removed_lines"
-    while counter in docs.columns:
-        counter += "_"
+    counter = unused_name(docs, "removed_lines")
     found = line_dedup.delete_repeated_passages(docs, counter=counter)
     found = found.where((F.col(counter) == 0) | (F.trim("text") != ""))
     n_chars = F.when(F.col(counter) > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")

@@ -41,3 +41,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_A_TIME)
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so, in whatever case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
