@@ -177,6 +177,25 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rnd = np.random.default_rng(4)
+    for size in (1, 40, 500, 5000):
+        one, other = (np.unique(rnd.integers(0, 2 * size, size)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for _ in "ab")
+        differing = near_duplicates.set_parity(one) ^ near_duplicates.set_parity(other)
+        assert sum(int(x & (2**64 - 1)).bit_count() for x in differing.tolist()) <= len(np.setxor1d(one, other))
+
+
+def test_pages_of_one_template_stay_apart(spark):
+    # Made-up pages that share most words but not enough; two of them have a near copy.
+    rnd = random.Random(9)
+    template = [f"t{i}" for i in range(400)]
+    rows = [(i, " ".join([*template, *(f"p{i}x{rnd.random()}" for _ in range(90))])) for i in range(400)]
+    rows += [(1000 + i, rows[i][1] + " one more") for i in (3, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 2, 80).collect()}
+    assert found == {i: i for i, _ in rows} | {1003: 3, 1005: 5}
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     found = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
     assert len(found) == len(rows)

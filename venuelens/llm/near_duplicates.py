@@ -31,6 +31,8 @@ BANDS, ROWS = 40, 5  # a pair with a similarity of 0.8 shares no band once in te
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
+#: The whole set is folded in the same way, into this many 64-bit words.
+PARITY_WORDS = 16
 #: Similarity that the sketch may take off a pair by chance: over five standard errors of SAMPLES samples.
 SLACK = 0.17
 CACHED_WORDS = 1 << 17
@@ -95,7 +97,16 @@ def band_hashes(samples: np.ndarray) -> np.ndarray:
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """The parity of how many samples fall on each of ``SKETCH_BITS`` bits, as signed 64-bit numbers."""
     bits = _mixed(samples + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
+    return _parities(bits, SKETCH_BITS)
+
+
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """The same for a whole set: two sets' bitmaps differ in no more bits than the sets in shingles."""
+    return _parities(shingles % np.uint64(64 * PARITY_WORDS), 64 * PARITY_WORDS)
+
+
+def _parities(bits: np.ndarray, size: int) -> np.ndarray:
+    odd = np.bincount(bits.astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -105,11 +116,24 @@ def most_differing_bits(similarity: float) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * differing_samples / SKETCH_BITS)))
 
 
-def _differing_bits(one: Column, other: Column) -> Column:
-    bits = [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(SKETCH_WORDS)]
+def _differing_bits(one: Column, other: Column, words: int) -> Column:
+    bits = [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(words)]
     return functools.reduce(lambda a, b: a + b, bits)
 
 
+def _may_be_similar(one: str, other: str, percent: int) -> Column:
+    """Whether two nodes' sizes, parities and sketches allow the similarity.
+
+    The parities never turn a similar pair away. They tell pages of one template
+    apart, which share a lot, but not enough, without their sets being compared.
+    """
+    sizes = F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")
+    parities = _differing_bits(F.col(f"{one}.parity"), F.col(f"{other}.parity"), PARITY_WORDS)
+    sketches = _differing_bits(F.col(f"{one}.sketch"), F.col(f"{other}.sketch"), SKETCH_WORDS)
+    close = parities * (100 + percent) <= sizes * (100 - percent)
+    return close & (sketches <= most_differing_bits(percent / 100 - SLACK))
+
+
 def _described(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, the hash of the whole set (null if empty), bands and sketch."""
 
@@ -123,10 +147,11 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 "set_hash": pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
                 "bands": pa.array([None if s is None else band_hashes(s) for s in samples], pa.list_(pa.int64())),
                 "sketch": pa.array([None if s is None else odd_sketch(s) for s in samples], pa.list_(pa.int64())),
+                "parity": pa.array([set_parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, n_shingles long, set_hash binary, bands array<long>, sketch array<long>"
+    schema = "doc_id long, n_shingles long, set_hash binary, bands array<long>, sketch array<long>, parity array<long>"
     return docs.mapInArrow(describe, schema)
 
 
@@ -140,9 +165,12 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _similar(one: str, other: str, percent: int) -> Column:
-    """Whether two full sets have at least ``percent`` of their union in common."""
-    common = F.size(F.array_intersect(one, other))
-    return 100 * common >= percent * (F.size(one) + F.size(other) - common)
+    """Whether two full sets have at least ``percent`` of their union in common.
+
+    What they share is named only once: Spark computes an expression that occurs
+    twice before anything else in a condition, even where cheaper parts already fail.
+    """
+    return F.size(F.array_intersect(one, other)) * (100 + percent) >= (F.size(one) + F.size(other)) * percent
 
 
 def _placed(members: DataFrame, components: DataFrame, centres: DataFrame) -> DataFrame:
@@ -157,7 +185,7 @@ def _placed(members: DataFrame, components: DataFrame, centres: DataFrame) -> Da
 
 
 def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between ``nodes`` (node, bands, sketch) that connect all near duplicates among them."""
+    """Links between ``nodes`` (as described, by node) that connect all near duplicates among them."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
     members = stored(banded.join(shared, "bucket"))
@@ -166,13 +194,14 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     texts = docs.join(company.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     texts = texts.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
     sets = stored(_sets(texts.select("doc_id", "text"), size))
-    sketches = nodes.select("node", "sketch")
-    differing = _differing_bits(F.col("sketch"), F.col("other")) <= most_differing_bits(percent / 100 - SLACK)
+    sketches = nodes.drop("bands")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The links among pairs of nodes (a, b)."""
-        near = pairs.distinct().join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b")
-        near = near.where(differing).select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        near = pairs.distinct().alias("pair").join(sketches.alias("one"), F.col("one.node") == F.col("pair.a"))
+        near = near.join(sketches.alias("other"), F.col("other.node") == F.col("pair.b"))
+        near = near.where(_may_be_similar("one", "other", percent)).select("a", "b")
+        near = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         return stored(near.where(_similar("set_a", "set_b", percent)).select("a", "b"))
 
     # Each member with the one that has most company.
@@ -194,7 +223,7 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     placed = stored(placed.join(nodes, "node").join(sets, "node"))
     one, other = placed.where("component <> main").alias("one"), placed.alias("other")
     once = (F.col("other.component") == F.col("other.main")) | (F.col("one.node") < F.col("other.node"))
-    near = _differing_bits(F.col("one.sketch"), F.col("other.sketch")) <= most_differing_bits(percent / 100 - SLACK)
+    near = _may_be_similar("one", "other", percent)
     first = F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.bucket")
     same = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") != F.col("other.component"))
     similar = _similar("one.set", "other.set", percent)
@@ -216,7 +245,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = stored(described.where("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("doc_id").alias("node")))
     same = described["set_hash"] == classes["set_hash"]
     nodes = described.join(classes, same & (described["doc_id"] == classes["node"]))
-    nodes = nodes.select("node", described["set_hash"], "bands", "sketch").dropDuplicates(["node", "set_hash"])
+    nodes = nodes.select("node", described["set_hash"], "n_shingles", "bands", "sketch", "parity")
+    nodes = nodes.dropDuplicates(["node", "set_hash"])
     nodes = stored(nodes.drop("set_hash"))
     components = connected_components(_links(nodes, docs, shingle_words, percent))
 
