@@ -154,6 +154,16 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_repeated_beginnings_are_ranked_in_order(spark):
+    rnd = random.Random(3)
+    names = [(rnd.randint(0, 9), rnd.randint(0, 9)) for _ in range(120)]
+    named = spark.createDataFrame([(i, *name) for i, name in enumerate(names)], "place long, rank int, next_rank int")
+    found = {r.place: r["rank"] for r in line_dedup._ranked(named, ["rank", "next_rank"]).collect()}
+    assert set(found) == {i for i, name in enumerate(names) if names.count(name) > 1}
+    for i in found:
+        assert all((found[i] < found[j]) == (names[i] < names[j]) for j in found)
+
+
 def test_the_first_copy_of_a_passage_stays_whole(spark):
     line = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, "\n".join([line] * 3)), (2, f"new\n{line}\n{line}")], "doc_id long, text string")
@@ -223,6 +233,19 @@ def test_lines_that_a_host_repeats_deplete_a_document(spark):
     assert not found[30].kept and not found[30].base_failed
 
 
+def test_texts_lose_their_common_lines(spark):
+    # Made-up texts: a notice that every document has, in other spellings and twice in one, beside lines of their own.
+    notice = "Read our 12 terms  of use"
+    texts = [f"own {chr(97 + i)}\n{notice}\n\nlast {chr(97 + i)}" for i in range(25)]
+    texts += [f"read our 99 terms of USE\nσΣ İ\n{notice}", "nothing in common", None, notice]
+    rows = [(i, t, "a", 1) for i, t in enumerate(texts)] + [(3, texts[3], "a", 2), (None, notice, None, 3), (40, notice, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, left_text int")
+    found = quality_rules.remove_common_lines(docs, quality_rules.judge_documents(docs)).collect()
+    expected = {i: f"own {chr(97 + i)}\n\nlast {chr(97 + i)}" for i in range(1, 25)} | {25: "σΣ İ", 28: ""}
+    assert len(found) == len(rows) and {r.doc_id: r.left_text for r in found if r.left_text is not None} == expected
+    assert [r.left_text for r in found if r.doc_id == 3] == [expected[3]] * 2
+
+
 def test_a_long_notice_survives_once(spark):
     # Made-up texts: pages with a notice of 24 words and one other; the first of them is too repetitive to be kept.
     notice = " ".join(f"notice{letter}" for letter in "abcdefghijklmnopqrstuvwx")

@@ -1,8 +1,8 @@
 """Deletes passages that an earlier document, or an earlier part of the same one, already has, line by line.
 
-The corpus is one long sequence of lines in doc_id order. Prefix doubling ranks
-its suffixes by their first 1, 2, 4, ... lines: equal beginnings have equal ranks,
-namely the place where they first occur, and beginnings that occur once drop out.
+The corpus is one long sequence of lines in doc_id order. Prefix doubling sorts
+its suffixes by their first 1, 2, 4, ... lines, as a suffix array has them: equal
+beginnings share a rank, and beginnings that occur once drop out.
 Two ranks that overlap compare beginnings of any length between. So the suffixes
 that agree on at least ``least_words`` words, an interval of longest common
 prefixes, are found by one grouping; its first suffix keeps its lines, and the
@@ -55,10 +55,12 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def _ranked(named: DataFrame, name: list[str]) -> DataFrame:
-    """``place`` and ``rank`` of the rows of ``named`` whose ``name`` isn't unique: the first place that has it."""
+    """``place`` and ``rank`` of the rows of ``named`` whose ``name`` isn't unique; ranks are in the order of the names."""
     named = stored(named)
-    ranks = named.groupBy(*name).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return stored(named.join(stored(ranks), name).select("place", F.col("first").alias("rank")))
+    names = stored(named.groupBy(*name).agg(F.count("*").alias("n")).where("n > 1").select(*name))
+    names = names.repartitionByRange(*name).sortWithinPartitions(*name)
+    order = stored(names.withColumn("order", F.monotonically_increasing_id()))
+    return stored(named.join(order, name).select("place", F.col("order").alias("rank")))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:

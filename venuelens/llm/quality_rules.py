@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.tables import small_batches, stored
@@ -17,6 +18,7 @@ WINDOW = 8
 SYMBOL = re.compile(r"[#*$%&|<>]")
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]")
 DIGITS = str.maketrans("123456789", "000000000")
+TEXT_KEY = ["doc_id", "host", "text_hash"]
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -53,36 +55,52 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(edges) > 0))
 
 
-def line_hashes(text: str) -> dict[int, int]:
-    """Words by hash of each different line, ignoring case, spacing and which digits."""
-    found = {}
+def _hashed_lines(text: str) -> Iterator[tuple[int | None, int]]:
+    """Hash and words of each line, ignoring case, spacing and which digits; a line without words has no hash."""
     for line in text.lower().translate(DIGITS).split("\n"):
         words = line.split()
-        if words:
-            line_hash = xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63
-            found[line_hash] = found.get(line_hash, 0) + len(words)
+        yield xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63 if words else None, len(words)
+
+
+def line_hashes(text: str) -> dict[int, int]:
+    """Words by hash of each different line."""
+    found = {}
+    for line_hash, words in _hashed_lines(text):
+        if line_hash is not None:
+            found[line_hash] = found.get(line_hash, 0) + words
     return found
 
 
+def without_lines(text: str, lost: set[int]) -> str:
+    """``text`` without the lines whose hashes are in ``lost``."""
+    return "\n".join(line for line, (line_hash, _) in zip(text.split("\n"), _hashed_lines(text)) if line_hash not in lost)
+
+
+def _texts(docs: DataFrame, host: str) -> DataFrame:
+    """What names a text here, ``TEXT_KEY``, and the text itself; a null text counts as empty."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(
+        F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), text.alias("text")
+    )
+
+
 def _measured(docs: DataFrame, host: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [text or "" for text in batch.column(2).to_pylist()]
+            texts = batch.column(3).to_pylist()
             measures = zip(*map(text_measures, texts))
             lines = [list(line_hashes(text).items()) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.columns[:2],
-                    pa.array([xxhash.xxh3_64_intdigest(text) - 2**63 for text in texts], pa.int64()),
+                    *batch.columns[:3],
                     pa.array(lines, pa.map_(pa.int64(), pa.int64())),
                     *[pa.array(m, pa.int64()) for m in measures],
                 ],
-                ["doc_id", "host", "text_hash", "lines", *MEASURES],
+                [*TEXT_KEY, "lines", *MEASURES],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), F.col("text").cast("string"))
     measures = "".join(f", {m} long" for m in MEASURES)
-    return rows.mapInArrow(measure, "doc_id long, host string, text_hash long, lines map<long,long>" + measures)
+    return _texts(docs, host).mapInArrow(measure, "doc_id long, host string, text_hash long, lines map<long,long>" + measures)
 
 
 def judge_documents(
@@ -94,7 +112,7 @@ def judge_documents(
     most_repeated_percent: int = 30,
     least_left_percent: int = 10,
 ) -> DataFrame:
-    """Each document's measures, ``common_words`` (in lines its host repeats), ``base_failed`` and ``kept``.
+    """Each document's measures, ``common_lines`` (those it loses), their ``common_words``, ``base_failed`` and ``kept``.
 
     A line is common where more than ``most_percent`` of the host's different texts
     have it, and more than ``most_documents`` of them, as a share says little on a
@@ -109,18 +127,43 @@ def judge_documents(
 
     A null text has no words and fails. Documents without a host share one. Every
     row gives a row, repeated and null doc_ids too; other columns are ignored.
+    ``remove_common_lines`` makes the texts that are left.
     """
     repeated = 100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
     rows = _measured(docs, host).withColumn("base_failed", (F.col("n_words") < least_words) | repeated)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    lost = _lost_lines(rows, most_documents, most_percent).groupBy("row").agg(F.sum("words").alias("common_words"))
+    lost = _lost_lines(rows, most_documents, most_percent).groupBy("row")
+    lost = lost.agg(F.sum("words").alias("common_words"), F.collect_list("line").alias("common_lines"))
 
-    judged = rows.drop("text_hash", "lines").join(lost, "row", "left").fillna(0, ["common_words"]).drop("row")
+    judged = rows.drop("lines").join(lost, "row", "left").fillna(0, ["common_words"]).drop("row")
     left = F.col("n_words") - F.col("common_words")
     kept = ~F.col("base_failed") & (100 * left >= least_left_percent * F.col("n_words"))
     return judged.withColumn("kept", kept)
 
 
+def remove_common_lines(docs: DataFrame, judged: DataFrame, host: str = "source") -> DataFrame:
+    """``judged``, the verdicts on ``docs``, with ``left_text``: the text without its common lines.
+
+    It is null where a text has none to lose, as it then stays as it is. Only texts
+    that lose lines are moved, and rows that repeat a document get the same text.
+    """
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            left = [without_lines(text, set(lost)) for text, lost in zip(*(c.to_pylist() for c in batch.columns[3:]))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(left, pa.string())], [*TEXT_KEY, "left_text"])
+
+    def same(one: DataFrame, other: DataFrame) -> Column:
+        return functools.reduce(lambda a, b: a & b, [one[c].eqNullSafe(other[c]) for c in TEXT_KEY])
+
+    judged = stored(judged)
+    losing = judged.where("common_lines IS NOT NULL").select(*TEXT_KEY, "common_lines").dropDuplicates(TEXT_KEY)
+    losing, texts = stored(losing), _texts(docs, host)
+    texts = texts.join(losing, same(texts, losing)).select(*[texts[c] for c in TEXT_KEY], "text", "common_lines")
+    left = texts.mapInArrow(remove, "doc_id long, host string, text_hash long, left_text string").dropDuplicates(TEXT_KEY)
+    return judged.join(left, same(judged, left), "left").select(*[judged[c] for c in judged.columns], "left_text")
+
+
 def _lost_lines(rows: DataFrame, most_documents: int, most_percent: float) -> DataFrame:
     """The common lines (row, line, words) of each of ``rows``, without those that it has first."""
     rows = rows.withColumn("host", F.coalesce("host", F.lit("")))

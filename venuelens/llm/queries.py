@@ -75,9 +75,10 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's word counts and whether the quality rules keep it."""
-    judged = quality_rules.judge_documents(_documents(spark, folder))
-    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "common_words")
+    """Every document's word counts, whether the quality rules keep it, and its text where it loses common lines."""
+    docs = _documents(spark, folder)
+    judged = quality_rules.remove_common_lines(docs, quality_rules.judge_documents(docs))
+    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "common_words", "left_text")
 
 
 def near_duplicates_by_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
