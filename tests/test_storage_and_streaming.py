@@ -13,6 +13,7 @@ from venuelens.plans.analysis import SuccessAnalysis
 from venuelens.schemas import REVIEW_SCHEMA
 from venuelens.sources import materialize, scan_businesses, scan_census_csv, write_csv
 from venuelens.sources.readers import SourcePaths, scan_reviews
+from venuelens.sources.storage import input_fingerprint
 from venuelens.streaming.incremental import FactRefresher, ReviewSummaryStore
 from venuelens.streaming.streams import run_review_stream
 from venuelens.streaming.versioned import VersionedTable, newest_rows
@@ -64,6 +65,18 @@ def test_a_batch_writes_only_its_own_rows(spark, tmp_path):
     assert not table.add(spark.range(0).selectExpr("id AS k", "0 AS v"), "b1") and not table.applied("b9")
 
 
+def test_a_rewritten_file_in_a_subfolder_is_noticed(spark, tmp_path):
+    part = tmp_path / "reviews" / "2015" / "part.json"
+    part.parent.mkdir(parents=True)
+    part.write_text("one")
+    before = input_fingerprint(spark, str(tmp_path / "reviews"))
+    assert input_fingerprint(spark, str(tmp_path / "reviews")) == before
+    part.write_text("two")
+    later = part.stat().st_mtime + 60
+    os.utime(part, (later, later))
+    assert input_fingerprint(spark, str(tmp_path / "reviews")) != before
+
+
 def test_a_table_without_commit_markers_fails_loudly(spark, tmp_path):
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

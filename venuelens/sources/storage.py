@@ -108,7 +108,7 @@ def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def input_sizes(spark: SparkSession, *paths: str) -> list[tuple[str, int, int, int]]:
-    """(path, total bytes, file count, modification time) of each input location; -1s when missing."""
+    """(path, total bytes, file count, newest modification time) of each input location; -1s when missing."""
     out = []
     for path in paths:
         fs, p = _fs_path(spark, path)
@@ -116,7 +116,11 @@ def input_sizes(spark: SparkSession, *paths: str) -> list[tuple[str, int, int, i
             out.append((path, -1, -1, -1))
             continue
         summary = fs.getContentSummary(p)
-        out.append((path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+        newest = fs.getFileStatus(p).getModificationTime()
+        files = fs.listFiles(p, True)  # a file rewritten in a subfolder leaves the folder's own time as it was
+        while files.hasNext():
+            newest = max(newest, files.next().getModificationTime())
+        out.append((path, summary.getLength(), summary.getFileCount(), newest))
     return out
 
 
