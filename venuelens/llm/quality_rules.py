@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.tables import small_batches, stored
@@ -144,24 +144,23 @@ def judge_documents(
 def remove_common_lines(docs: DataFrame, judged: DataFrame, host: str = "source") -> DataFrame:
     """``judged``, the verdicts on ``docs``, with ``left_text``: the text without its common lines.
 
-    It is null where a text has none to lose, as it then stays as it is. Only texts
-    that lose lines are moved, and rows that repeat a document get the same text.
+    It is null where a text has none to lose, as it then stays as it is. Texts are
+    moved once, and joined by a merge at every size, as texts that lose lines grow
+    with the input. Rows that repeat a document get the same text.
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            left = [without_lines(text, set(lost)) for text, lost in zip(*(c.to_pylist() for c in batch.columns[3:]))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(left, pa.string())], [*TEXT_KEY, "left_text"])
-
-    def same(one: DataFrame, other: DataFrame) -> Column:
-        return functools.reduce(lambda a, b: a & b, [one[c].eqNullSafe(other[c]) for c in TEXT_KEY])
+            lines, texts = batch.column("common_lines").to_pylist(), batch.column("left_text").to_pylist()
+            left = [without_lines(text, set(lost)) for text, lost in zip(texts, lines)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(left, pa.string())], batch.schema.names)
 
     judged = stored(judged)
-    losing = judged.where("common_lines IS NOT NULL").select(*TEXT_KEY, "common_lines").dropDuplicates(TEXT_KEY)
-    losing, texts = stored(losing), _texts(docs, host)
-    texts = texts.join(losing, same(texts, losing)).select(*[texts[c] for c in TEXT_KEY], "text", "common_lines")
-    left = texts.mapInArrow(remove, "doc_id long, host string, text_hash long, left_text string").dropDuplicates(TEXT_KEY)
-    return judged.join(left, same(judged, left), "left").select(*[judged[c] for c in judged.columns], "left_text")
+    losing, texts = judged.where("common_lines IS NOT NULL").dropDuplicates(TEXT_KEY), _texts(docs, host)
+    same = functools.reduce(lambda a, b: a & b, [texts[c].eqNullSafe(losing[c]) for c in TEXT_KEY])
+    changed = texts.join(losing.hint("merge"), same).select(*[losing[c] for c in judged.columns], texts["text"].alias("left_text"))
+    changed = changed.mapInArrow(remove, changed.schema)
+    return changed.unionByName(judged.where("common_lines IS NULL"), allowMissingColumns=True)
 
 
 def _lost_lines(rows: DataFrame, most_documents: int, most_percent: float) -> DataFrame:
