@@ -96,3 +96,24 @@ def test_forecast_of_young_restaurants(spark):
     error = sum((r.predicted - r.success_class) ** 2 for r in known) / len(known)
     assert len(known) < len(rows) and all(0 <= r.predicted <= 1 for r in rows)
     assert error <= share * (1 - share) + 0.001
+
+
+def test_restaurants_of_one_town_meet_by_more_words(spark, monkeypatch):
+    # Made-up restaurants that share town, state and postal code; every tenth is listed twice.
+    sets = [[f"name{i % 50}", f"street{i % 41}", f"no{i % 97}", "new", "town", "ne", "55299"] for i in range(1500)]
+    sets += [[*words[:3], "newtown", *words[4:]] for words in sets[::10]]
+    rows = sorted({" ".join(sorted(words)): sorted(words) for words in sets}.items())
+    exact = {
+        (a, b)
+        for i, (a, one) in enumerate(rows)
+        for b, other in rows[i + 1 :]
+        if 100 * len({*one} & {*other}) >= 75 * len({*one} | {*other})
+    }
+    monkeypatch.setattr(duplicates, "CROWD", 10)
+    compared = []
+    written = duplicates._written
+    monkeypatch.setattr(duplicates, "_written", lambda df: compared.append(written(df)) or compared[-1])
+    found = duplicates.similar_word_sets(spark.createDataFrame(rows, "key string, words array<string>"), 75)
+    assert {(r.a, r.b) for r in found.collect()} == exact
+    groups = [df.where(f"members > {duplicates.CROWD}").count() for df in compared if "members" in df.columns]
+    assert len(groups) > 1 and groups[-1] == 0

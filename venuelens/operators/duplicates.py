@@ -1,19 +1,25 @@
 """Finds businesses that are listed more than once under similar names and addresses.
 
 Comparing all records with each other would take forever, so only those are
-compared that share two of their rarest words. Records that have at least a given
-share of their words in common always do, and the hundreds of branches of a chain,
-which share a name but no address, hardly ever.
+compared that share some of their rarest words: as many as it takes until few
+records share them. Records that have at least a given share of their words in
+common always do, and the hundreds of branches of a chain, which share a name but
+no address, or the restaurants of a large town hardly ever.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.sources.storage import fresh_workspace, stage
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+#: Records that share some words are all compared with each other up to this number.
+CROWD = 50
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -48,27 +54,35 @@ def similar_word_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``key`` in ``sets`` whose ``words`` have ``percent`` of all their words in common.
 
     Each set is listed once, and its words differ. A set of n words shares at least
-    n * percent / 100 of them with a similar one; so leaving out all but two of that
-    many of its most frequent words still leaves two words that both have.
+    n * percent / 100 of them with a similar one; so leaving out all but k of that
+    many of its most frequent words still leaves the k rarest words that both have.
+    Sets first meet by one such word. Where more than ``CROWD`` meet, they part by
+    the next word they share, and so on. Only those that need not share another one
+    are compared at once.
     """
     words = sets.select("key", F.explode("words").alias("word"))
     ranked = words.join(words.groupBy("word").agg(F.count("*").alias("uses")), "word")
     ranked = ranked.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
-    size = F.size("ranked")
-    rare = F.slice(F.col("ranked.word"), 1, F.greatest(F.lit(0), size - _least_common(size, percent) + 2))
-    couples = F.flatten(
-        F.transform(F.col("rare"), lambda x, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda y: F.array(x, y)))
-    )
-    probes = ranked.select("key", rare.alias("rare")).select("key", F.explode(couples).alias("couple"))
-    # The couple is ordered by the words themselves, as both sets must name it alike.
-    probes = probes.withColumn("couple", F.array_sort("couple")).join(sets, "key")
-    probes = _written(probes.select("key", "couple", "words"))
-    one, other = probes.alias("one"), probes.alias("other")
+    ranked = ranked.select("key", F.col("ranked.word").alias("words"), _least_common(F.size("ranked"), percent).alias("least"))
+    crowded = ranked.withColumns({"place": F.lit(0), "group": F.lit(0).cast("long")})
     common = F.size(F.array_intersect("one.words", "other.words"))
     union = F.size("one.words") + F.size("other.words") - common
     similar = (F.col("one.key") < F.col("other.key")) & (100 * common >= percent * union)
-    found = one.join(other, (F.col("one.couple") == F.col("other.couple")) & similar)
-    return found.select(F.col("one.key").alias("a"), F.col("other.key").alias("b")).distinct()
+    found = []
+    for shared in itertools.count(1):
+        rare = F.size("words") - F.col("least") + shared - F.col("place")
+        following = F.posexplode(F.slice("words", F.col("place") + 1, F.greatest(F.lit(0), rare))).alias("step", "word")
+        met = crowded.select("key", "words", "least", "place", "group", following)
+        # Groups are named by a hash of their words: should two names collide, more sets are compared, none fewer.
+        met = met.withColumns({"place": F.col("place") + F.col("step") + 1, "group": F.xxhash64("group", "word")})
+        members = met.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
+        met = _written(met.drop("step", "word").join(members, "group"))
+        few = met.where((F.col("members") <= CROWD) | (F.col("least") <= shared)).select("group", "key", "words")
+        pairs = few.alias("one").join(few.alias("other"), (F.col("one.group") == F.col("other.group")) & similar)
+        found.append(_written(pairs.select(F.col("one.key").alias("a"), F.col("other.key").alias("b"))))
+        crowded = met.where(F.col("members") > CROWD).drop("members")
+        if crowded.isEmpty():
+            return functools.reduce(DataFrame.union, found).distinct()
 
 
 def duplicate_businesses(businesses: DataFrame, percent: int = 60) -> DataFrame:
