@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from support import data_dir
-from venuelens.operators import duplicates, reviewers
+from venuelens.operators import duplicates, reviewers, reviews
 from venuelens.plans import modeling, queries
 
 
@@ -117,3 +117,15 @@ def test_restaurants_of_one_town_meet_by_more_words(spark, monkeypatch):
     assert {(r.a, r.b) for r in found.collect()} == exact
     groups = [df.where(f"members > {duplicates.CROWD}").count() for df in compared if "members" in df.columns]
     assert len(groups) > 1 and groups[-1] == 0
+
+
+def test_words_of_a_divided_business_count_once(spark, monkeypatch):
+    # Made-up reviews, most of them of one business.
+    texts = [("hot", f"Good w{i % 7}") for i in range(60)] + [("b1", "good soup"), ("b1", None), ("b2", "Soup"), ("b2", "")]
+    reviews_ = spark.createDataFrame(texts, "business_id string, text string")
+    fact = spark.createDataFrame([("hot", 1), ("b1", 0), ("b2", 0)], "business_id string, success_class int")
+    monkeypatch.setattr(reviews, "TEXTS", 8)
+    found = reviews.words_by_success(reviews_, fact)
+    rows = {r.word: (r.businesses, r.rate_successful, r.rate_other) for r in found.collect()}
+    assert rows["good"] == (2, 1.0, 0.5) and rows["soup"] == (2, 0.0, 0.75) and rows["w"][0] == 1
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()

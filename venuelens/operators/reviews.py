@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import parse_iso_day
+from venuelens.sources.storage import fresh_workspace, stage
 
 STAR_COLUMNS = ["one_star", "two_stars", "three_stars", "four_stars", "five_stars"]
 SUMMARY_COLUMNS = ["business_id", "days_open", "total_reviews"] + STAR_COLUMNS
+#: Reviews whose words one task counts.
+TEXTS = 20_000
 
 
 def review_partials(reviews: DataFrame) -> DataFrame:
@@ -103,27 +106,44 @@ def words_by_success(reviews: DataFrame, fact: DataFrame) -> DataFrame:
 
     A word is a run of letters and combining marks, in lower case. A business's
     rate is the share of its reviews with text that use the word, so each business
-    weighs the same. Reviews are counted per business and word before any join, so
-    texts never cross the network.
+    weighs the same. Each review's different words go to the task of its business,
+    which counts some ``TEXTS`` reviews, however many there are in all. Businesses
+    with more reviews are dealt over several tasks and put together by word.
     """
     texts = reviews.where(F.col("text").isNotNull())
-    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
-    words = texts.select("business_id", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
-    uses = words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("uses"))
-
     successful = fact.groupBy("business_id").agg((F.max("success_class") == 1).alias("successful"))
-    reviewed = texts.groupBy("business_id").agg(F.count(F.lit(1)).alias("texts"))
-    known = successful.join(reviewed, "business_id")
+    known = successful.join(texts.groupBy("business_id").agg(F.count(F.lit(1)).alias("texts")), "business_id")
+    known = known.withColumn("parts", F.ceil(F.col("texts") / TEXTS))
+    known = stage(known, fresh_workspace(reviews.sparkSession, "review_words"))
     totals = known.select(
         F.struct(F.count_if("successful").alias("successful"), F.count_if(~F.col("successful")).alias("other"))
     ).scalar()
+    tasks = (known.agg(F.sum("texts")).first()[0] or 0) // TEXTS + 1
+
+    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    words = F.array_distinct(F.transform(runs, F.lower)).alias("words")
+    placed = texts.select("business_id", words, F.monotonically_increasing_id().alias("row"))
+    placed = placed.join(F.broadcast(known.where("parts > 1").select("business_id", "parts")), "business_id", "left")
+    placed = placed.select("business_id", F.pmod("row", F.coalesce("parts", F.lit(1))).alias("part"), "words")
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    known = known.select("business_id", part, "successful", "texts", "parts")
+    key = ["business_id", "part"]
+    placed = placed.repartition(tasks, *key).join(known.repartition(tasks, *key), key)
+    uses = placed.withColumn("word", F.explode("words")).groupBy(*key, "word").agg(
+        F.count(F.lit(1)).alias("uses"), *[F.max(c).alias(c) for c in ("successful", "texts", "parts")]
+    )
 
     rate = F.col("uses") / F.col("texts")
-    sums = uses.join(known, "business_id").groupBy("word").agg(
+    divided = F.when(F.col("parts") > 1, F.col("business_id")).alias("divided")
+    sums = uses.groupBy("word", divided).agg(
         F.count(F.lit(1)).alias("businesses"),
         F.sum(F.when(F.col("successful"), rate).otherwise(0.0)).alias("successful_rates"),
         F.sum(F.when(F.col("successful"), 0.0).otherwise(rate)).alias("other_rates"),
     )
+    sums = sums.groupBy("word").agg(
+        F.sum(F.when(F.col("divided").isNull(), F.col("businesses")).otherwise(1)).alias("businesses"),
+        *[F.sum(c).alias(c) for c in ("successful_rates", "other_rates")],
+    )
     return sums.select(
         "word",
         "businesses",
