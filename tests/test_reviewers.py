@@ -98,6 +98,17 @@ def test_forecast_of_young_restaurants(spark):
     assert error <= share * (1 - share) + 0.001
 
 
+def test_many_reviewers_in_common_are_not_written_as_links(spark):
+    # Everybody's favourite critic links all 3,000 made-up businesses with each other.
+    rows = [("critic", f"b{i:04}") for i in range(3000)] + [(f"u{i // 3}", f"b{i:04}") for i in range(3000)]
+    found = reviewers.similar_businesses(spark.createDataFrame(rows, "user_id string, business_id string"))
+    best = {(r.business_id, r.rank): (r.similar_id, r.shared) for r in found.collect()}
+    assert len(best) == 30000
+    assert [best["b0007", rank] for rank in (1, 2, 3, 4)] == [("b0006", 2), ("b0008", 2), ("b0000", 1), ("b0001", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "user_id" not in plan
+
+
 def test_restaurants_of_one_town_meet_by_more_words(spark, monkeypatch):
     # Made-up restaurants that share town, state and postal code; every tenth is listed twice.
     sets = [[f"name{i % 50}", f"street{i % 41}", f"no{i % 97}", "new", "town", "ne", "55299"] for i in range(1500)]

@@ -2,41 +2,104 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import parse_iso_day
 from venuelens.sources.storage import fresh_workspace, stage
 
-#: Businesses of one reviewer that are paired at a time.
-BLOCK = 256
+#: Businesses in a block at least, where there are several. Blocks grow up to 16 times as large.
+BLOCK = 4096
 #: Registers of a sketch, as a power of two; the count is off by 0.8 % as a rule.
 SKETCH_SIZE = 14
 
 
+def _numbered(values: DataFrame, column: str, number: str, folder: str) -> DataFrame:
+    """The different values of ``column``, each with a ``number`` in their order, as a written table."""
+    values = values.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    return stage(values.withColumn(number, F.monotonically_increasing_id()), folder)
+
+
+def _reviewer_lists(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Businesses in order, their numbers of reviewers, the reviewers one after the other, and where each list ends."""
+    table = table.rename_columns(["meeting", "business", "users", "reviewers"]).sort_by("business")
+    lists = table["users"].combine_chunks()
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    return table["business"].to_numpy(), table["reviewers"].to_numpy(), lists.flatten().to_numpy(), ends
+
+
+def _best_of_block(one: pa.Table, other: pa.Table, best: int) -> pa.Table:
+    """For each business of the block ``one`` the ``best`` of the block ``other``, with their shared reviewers."""
+    businesses, _, users, ends = _reviewer_lists(one)
+    partners, sizes, their_users, their_ends = _reviewer_lists(other)
+    sizes = sizes.astype(float)
+    order = np.argsort(their_users, kind="stable")
+    reviewed = np.repeat(np.arange(len(partners)), np.diff(their_ends, prepend=0))[order]
+    first, last = (np.searchsorted(their_users[order], users, side) for side in ("left", "right"))
+    own = np.searchsorted(partners, businesses)
+    found = []
+    for i, (start, end) in enumerate(zip(np.concatenate([[0], ends[:-1]]), ends)):
+        met = [reviewed[a:b] for a, b in zip(first[start:end], last[start:end]) if a < b]
+        if not met:
+            continue
+        shared = np.bincount(np.concatenate(met), minlength=len(partners))
+        if own[i] < len(partners) and partners[own[i]] == businesses[i]:
+            shared[own[i]] = 0
+        # Among a business's partners this orders like the similarity, and equal ones stay equal.
+        score = shared.astype(float)
+        score *= score
+        score /= sizes
+        # The highest scores of many groups of partners show what the best must reach at least.
+        groups = min(len(score), 64 * best)
+        peaks = score[: len(score) // groups * groups].reshape(-1, groups).max(axis=0)
+        least = np.partition(peaks, -best)[-best] if groups >= best else 0.0
+        top = np.flatnonzero(score >= least if least > 0 else score)
+        if len(top) > 2 * best:
+            equal = score[top] == least
+            top = np.concatenate([top[~equal], top[equal][:best]])
+        top = top[np.argsort(-score[top], kind="stable")[:best]]
+        found.append((np.full(len(top), i), top, shared[top]))
+    i, top, shared = (np.concatenate(x) if found else np.zeros(0, int) for x in (zip(*found) if found else [()] * 3))
+    columns = {"business": businesses[i], "similar": partners[top], "shared": shared, "others": sizes[top]}
+    return pa.table({name: pa.array(values.astype(int)) for name, values in columns.items()})
+
+
 def similar_businesses(reviews: DataFrame, best: int = 10) -> DataFrame:
     """For each business the ``best`` others by shared reviewers over the geometric mean of both numbers.
 
-    Every reviewer counts once for a business. Equal similarities go by id. One who
-    has reviewed very many businesses is split: their businesses are dealt into
-    blocks, and every two blocks meet in a group of their own.
+    Every reviewer counts once for a business. Equal similarities go by id. The
+    busiest reviewers link nearly all businesses with each other, so links are never
+    written: businesses are dealt into blocks, every two blocks meet in one task,
+    and only the best of each block leave it.
     """
-    pairs = reviews.select("user_id", "business_id").distinct()
-    pairs = stage(pairs, fresh_workspace(reviews.sparkSession, "similar"))
-    sizes = pairs.groupBy("business_id").agg(F.count("*").alias("reviewers"))
-    blocks = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = pairs.join(blocks.where("blocks > 1"), "user_id", "left").fillna(1, ["blocks"])
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("business_id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block")
-    met = placed.select("user_id", "business_id", "block", other)
-    left = met.select("user_id", F.col("business_id").alias("business_id"), "block", "other_block")
-    right = met.select("user_id", F.col("business_id").alias("similar_id"), F.col("block").alias("other_block"), F.col("other_block").alias("block"))
-    shared = left.join(right, ["user_id", "block", "other_block"]).where("business_id <> similar_id")
-    shared = shared.groupBy("business_id", "similar_id").agg(F.count("*").alias("shared"))
-    shared = shared.join(sizes, "business_id").join(sizes.toDF("similar_id", "others"), "similar_id")
-    # Among a business's partners this orders like the similarity, and equal ones stay equal.
-    order = Window.partitionBy("business_id").orderBy((F.col("shared") * F.col("shared") / F.col("others")).desc(), "similar_id")
+    workspace = fresh_workspace(reviews.sparkSession, "similar")
+    pairs = stage(reviews.select("user_id", "business_id").distinct(), f"{workspace}/pairs")
+    users = _numbered(pairs, "user_id", "user", f"{workspace}/users")
+    names = _numbered(pairs, "business_id", "business", f"{workspace}/businesses")
+    lists = pairs.join(users, "user_id", "left").join(names, "business_id").groupBy("business")
+    lists = stage(lists.agg(F.collect_list("user").alias("users"), F.count("*").alias("reviewers")), f"{workspace}/lists")
+
+    total = lists.count()
+    blocks = max(1, min(8, math.ceil(total / BLOCK)), math.ceil(total / (16 * BLOCK)))
+    block, every = F.pmod(F.xxhash64("business"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    met = lists.select("*", block.alias("block"), every.alias("every"))
+    one, other = (
+        met.select((blocks * F.col(a) + F.col(b)).alias(f"{a}_meets"), *[F.col(c).alias(f"{a}_{c}") for c in lists.columns])
+        .repartition(blocks * blocks, f"{a}_meets")
+        .groupBy(f"{a}_meets")
+        for a, b in (("block", "every"), ("every", "block"))
+    )
+    schema = "business long, similar long, shared long, others long"
+    shared = one.cogroup(other).applyInArrow(lambda a, b: _best_of_block(a, b, best), schema)
+    order = Window.partitionBy("business").orderBy((F.col("shared") * F.col("shared") / F.col("others")).desc(), "similar")
     ranked = shared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    ranked = ranked.join(lists.select("business", "reviewers"), "business").join(names, "business")
+    ranked = ranked.join(names.toDF("similar_id", "similar"), "similar")
     similarity = F.col("shared") / F.sqrt(F.col("reviewers").cast("double") * F.col("others"))
     return ranked.select("business_id", "rank", "similar_id", "shared", similarity.alias("similarity"))
 
