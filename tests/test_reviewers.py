@@ -140,3 +140,12 @@ def test_words_of_a_divided_business_count_once(spark, monkeypatch):
     rows = {r.word: (r.businesses, r.rate_successful, r.rate_other) for r in found.collect()}
     assert rows["good"] == (2, 1.0, 0.5) and rows["soup"] == (2, 0.0, 0.75) and rows["w"][0] == 1
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+
+
+def test_reputation_moves_numbers_instead_of_ids(spark, monkeypatch):
+    tables = []
+    stage = reviewers.stage
+    monkeypatch.setattr(reviewers, "stage", lambda df, folder: tables.append(stage(df, folder)) or tables[-1])
+    reviewers.reviewer_reputation(spark.createDataFrame(made_up_reviews(60), "user_id string, business_id string, stars int"))
+    with_ids = [i for i, table in enumerate(tables) if any(kind == "string" for _, kind in table.dtypes)]
+    assert with_ids == [0, 1, 2] and len(tables) > 5
