effect_intervals: hash each business once for its resampling weight

Symptom: effect_intervals took 389 CPU seconds per GB of input, nearly all of them in the stage that resamples the businesses.
Evidence: The plan repeated the MD5 expression of the weight up to 20 times in a filter and again in the projection, so each of the 201 rows of a business was hashed several times; the stage took 26 s.
Fix: The hash is a column of its own and is compared as text. Rows that count zero times are dropped by one comparison, before the weights are worked out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 796 -> 404 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 65 -> 17 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3294 -> 1038 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 233 -> 46 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 779 -> 449 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 62 -> 16 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -80,13 +80,26 @@ def matched_flag_effect(fact: DataFrame, flags: list[str] | None = None) -> Data
     return listed.join(effects, "flag", "left").fillna(0, ["matched", "unmatched"])
 
 
-def resampling_weight(replicate: Column, key: Column, seed: int = 11) -> Column:
-    """How often ``key`` counts in a replicate: a Poisson number with mean 1, from a hash of both."""
-    digest = F.md5(F.concat_ws(":", F.lit(seed), replicate, key))
-    u = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 2**32
-    # u has 32 bits, so larger numbers than 19 never occur.
-    chances = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(20)))
-    return F.coalesce(*[F.when(u < chance, k) for k, chance in enumerate(chances)])
+def resampling_draw(replicate: Column, key: Column, seed: int = 11) -> Column:
+    """The draw of ``key`` in a replicate: a hash of both, as hexadecimal text."""
+    return F.md5(F.concat_ws(":", F.lit(seed), replicate, key))
+
+
+def draw_limits() -> list[str]:
+    """The Poisson distribution with mean 1 as text: a draw before the k-th limit is a number of k at most.
+
+    The first 8 digits of a draw count, and text of digits sorts like the numbers
+    they stand for. Larger numbers than there are limits never occur in 32 bits.
+    """
+    chances = accumulate(math.exp(-1) / math.factorial(k) for k in range(20))
+    limits = [math.ceil(chance * 2**32) for chance in chances]
+    return [f"{limit:08x}" for limit in limits if limit < 2**32]
+
+
+def resampling_weight(draw: Column) -> Column:
+    """How often a key with this draw counts in a replicate: a Poisson number with mean 1."""
+    limits = draw_limits()
+    return F.coalesce(*[F.when(draw < limit, k) for k, limit in enumerate(limits)], F.lit(len(limits)))
 
 
 def effect_intervals(fact: DataFrame, replicates: int = 200, flags: list[str] | None = None) -> DataFrame:
@@ -99,8 +112,11 @@ def effect_intervals(fact: DataFrame, replicates: int = 200, flags: list[str] |
     flags = flags or FLAGS
     rows = fact.groupBy("business_id", "zipcode", "success_class", *flags).agg(F.count("*").alias("n"))
     rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate"))
-    weight = F.when(F.col("replicate") == 0, 1).otherwise(resampling_weight(F.col("replicate"), F.col("business_id")))
-    rows = rows.withColumn("w", F.col("n") * weight).where("w > 0")
+    # Rows that count zero times are told by their draw alone: a condition on the weight would hash each row several times.
+    as_it_is = F.col("replicate") == 0
+    rows = rows.withColumn("draw", resampling_draw(F.col("replicate"), F.col("business_id")))
+    rows = rows.where(as_it_is | (F.col("draw") >= draw_limits()[0]))
+    rows = rows.withColumn("w", F.col("n") * F.when(as_it_is, 1).otherwise(resampling_weight(F.col("draw"))))
     total, success = F.sum("w").alias("all"), F.sum(F.col("w") * F.col("success_class")).alias("all_successes")
     sums = [
         F.struct(
