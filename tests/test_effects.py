@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -70,3 +71,43 @@ def test_resampling_hashes_a_row_twice_at_most(spark, odd_rows):
     intervals = effects.effect_intervals(spark.createDataFrame(odd_rows, COLUMNS), 20, FLAGS)
     plan = intervals._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("md5(") <= 2
+
+
+def test_most_similar_businesses_of_odd_rows(spark, odd_rows, monkeypatch):
+    """The same however many parts a postal code is dealt out in."""
+    rows = spark.createDataFrame(odd_rows, COLUMNS)
+    for size in (1, 3, 100):
+        monkeypatch.setattr(effects, "CELLS_A_PART", size)
+        monkeypatch.setattr(effects, "CELLS_A_TASK", size)
+        got = {r["flag"]: r for r in effects.matched_flag_effect(rows, FLAGS).collect()}
+        assert sorted(got) == FLAGS
+        for i, flag in enumerate(FLAGS):
+            gains, unmatched = [], 0
+            for row in (x for x in odd_rows if x[4 + i] == 1):
+                nearby = [x for x in odd_rows if x[1:3] == row[1:3] and x[4 + i] != 1]
+                apart = [sum((a == 1) != (b == 1) for a, b in zip(x[4:], row[4:])) for x in nearby]
+                matches = [x[3] for x, d in zip(nearby, apart) if d == min(apart)]
+                unmatched += not matches
+                gains += [row[3] - sum(matches) / len(matches)] if matches else []
+            assert (got[flag]["matched"], got[flag]["unmatched"]) == (len(gains), unmatched)
+            assert got[flag]["effect"] == pytest.approx(sum(gains) / len(gains))
+
+
+def test_matching_of_no_rows(spark):
+    got = effects.matched_flag_effect(spark.createDataFrame([], COLUMNS), FLAGS).collect()
+    assert sorted(map(tuple, got)) == [(flag, 0, 0, None) for flag in FLAGS]
+
+
+def test_a_postal_code_with_many_combinations_is_compared_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(effects, "CELLS_A_PART", 8)
+    monkeypatch.setattr(effects, "CELLS_A_TASK", 8)
+    flags = [f"f{i}" for i in range(6)]
+    one_area = spark.range(64).selectExpr(
+        "'00601' AS zipcode", "1 AS pricerange", "CAST(id % 2 AS INT) AS success_class",
+        *[f"CAST(shiftright(id, {i}) % 2 AS INT) AS {flag}" for i, flag in enumerate(flags)],
+    )
+    matched = effects.matched_flag_effect(one_area, flags)
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[nearby#\d+, part#\d+L\]", plan)
+    assert len(re.findall(r"hashpartitioning\(nearby#\d+, part#\d+L, 10\), REPARTITION_BY_NUM", plan)) == 2
+    assert {(r["matched"], r["unmatched"]) for r in matched.collect()} == {(32, 0)}

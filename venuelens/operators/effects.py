matched_flag_effect: deal the comparison of businesses out over several tasks

Symptom: In matched_flag_effect one task compared the businesses of all postal codes. It took 3.6 s on 0.09 GB while the median task of other stages took 0.2 s, and its time grows with the square of the combinations in a postal code.
Evidence: The combinations of flags fit in one small file, so a single task read them, joined them with a broadcast copy and listed the flags of each pair. With a fifth of the businesses in one postal code (144,528 rows, local run) that task took 46 s.
Fix: Postal codes with many combinations are split into parts, and the parts are dealt out over as many tasks as there are combinations for. Flags are listed for each combination before the join instead of for each pair, and a left join keeps businesses without a match, which saves a second join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 367 s, shuffle 0.46 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 64 -> 5 s, peak JVM execution memory of a task 571 -> 126 MB; at 6 GB of input CPU 4866 -> 973 s, shuffle 6.28 -> 1.81 GB, spill 13.64 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 435 -> 5 s, peak JVM execution memory of a task 2081 -> 570 MB; with hot keys, at 1 GB of input CPU 695 -> 395 s, shuffle 0.44 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 124 -> 5 s, peak JVM execution memory of a task 537 -> 126 MB.

@@ -14,6 +14,10 @@ from venuelens.sources.storage import fresh_workspace, stage
 
 #: Flags whose combinations are added up in one step; a row gives at most 2 ** FLAGS_A_STEP rows.
 FLAGS_A_STEP = 6
+#: Combinations of flags that are compared together with all others nearby.
+CELLS_A_PART = 100
+#: Combinations of flags for which one task finds the most similar ones.
+CELLS_A_TASK = 1_000
 
 
 def business_survival(span: DataFrame) -> DataFrame:
@@ -44,40 +48,41 @@ def matched_flag_effect(fact: DataFrame, flags: list[str] | None = None) -> Data
     Compared are businesses of the same postal code and price range that differ in
     the fewest other flags; ties all count. Equal businesses are counted once, as a
     combination of flags, so what is compared in a postal code is limited by the
-    number of combinations and not by that of businesses.
+    number of combinations and not by that of businesses. A postal code with many
+    combinations is dealt out in parts, each of which meets all of its combinations.
     """
     flags = flags or FLAGS
-    cells = fact.groupBy("zipcode", "pricerange", _flag_bits(flags).alias("bits"))
+    # As one value, a postal code and price range also equal others where one of them is null.
+    cells = fact.groupBy(F.struct("zipcode", "pricerange").alias("nearby"), _flag_bits(flags).alias("bits"))
     cells = cells.agg(F.count("*").alias("n"), F.sum("success_class").alias("successes"))
-    cells = stage(cells, fresh_workspace(fact.sparkSession, "matches"))
-    names = F.array(*[F.struct(F.lit(name).alias("flag"), F.lit(1 << i).alias("bit")) for i, name in enumerate(flags)])
-
-    one, other = cells.alias("one"), cells.alias("other")
-    nearby = F.col("one.zipcode").eqNullSafe(F.col("other.zipcode")) & F.col("one.pricerange").eqNullSafe(F.col("other.pricerange"))
-    only_one = F.col("one.bits").bitwiseAND(F.bitwise_not("other.bits"))
-    pairs = one.join(other, nearby & (only_one != 0))
-    differing = F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits"))).alias("differing")
-    pairs = pairs.select("one.zipcode", "one.pricerange", "one.bits", differing, "other.n", "other.successes", only_one.alias("only_one"))
-    apart = F.explode(F.filter(names, lambda x: F.col("only_one").bitwiseAND(x["bit"]) != 0)).alias("apart")
-    pairs = pairs.select("*", apart).withColumn("flag", F.col("apart.flag"))
-    key = ["zipcode", "pricerange", "bits", "flag"]
-    matches = pairs.groupBy(*key, "differing").agg((F.sum("successes") / F.sum("n")).alias("share"))
-    matches = matches.groupBy(*key).agg(F.min_by("share", "differing").alias("share"))
-
-    having = cells.select("*", F.explode(F.filter(names, lambda x: F.col("bits").bitwiseAND(x["bit"]) != 0)).alias("x"))
-    having = having.withColumn("flag", F.col("x.flag")).alias("having")
-    matches = matches.alias("matches")
-    same = [F.col(f"having.{c}").eqNullSafe(F.col(f"matches.{c}")) for c in key]
-    joined = having.join(matches, reduce(lambda a, b: a & b, same), "left")
+    parts = F.ceil(F.count("*").over(Window.partitionBy("nearby")) / CELLS_A_PART)
+    cells = stage(cells.withColumn("parts", parts), fresh_workspace(fact.sparkSession, "matches"))
+    # Never a single one, which would also do all the sums that follow in one go and need memory for each.
+    tasks = 2 + cells.count() // CELLS_A_TASK
+
+    bits = F.array(*[F.lit(1 << i) for i in range(len(flags))])
+    one = cells.withColumn("part", F.pmod(F.xxhash64("bits"), "parts")).repartition(tasks, "nearby", "part")
+    one = one.withColumn("flag_bit", F.explode(F.filter(bits, lambda bit: F.col("bits").bitwiseAND(bit) != 0)))
+    other = cells.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    other = other.select("nearby", "part", *[F.col(c).alias(f"other_{c}") for c in ("bits", "n", "successes")])
+    # Each task looks up its own parts only, so no executor holds the combinations of all postal codes.
+    other = other.repartition(tasks, "nearby", "part").hint("shuffle_hash")
+
+    same = (one["nearby"] == other["nearby"]) & (one["part"] == other["part"])
+    pairs = one.join(other, same & (F.col("other_bits").bitwiseAND(F.col("flag_bit")) == 0), "left")
+    having = [one["nearby"], "bits", "n", "successes", "flag_bit"]
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))).alias("differing")
+    matches = pairs.groupBy(*having, differing).agg((F.sum("other_successes") / F.sum("other_n")).alias("share"))
+    matches = matches.groupBy("nearby", *having[1:]).agg(F.min_by("share", "differing").alias("share"))
     found = F.col("share").isNotNull()
-    effects = joined.groupBy("having.flag").agg(
+    effects = matches.groupBy("flag_bit").agg(
         F.sum(F.when(found, F.col("n")).otherwise(0)).alias("matched"),
         F.sum(F.when(found, 0).otherwise(F.col("n"))).alias("unmatched"),
         F.sum(F.when(found, F.col("successes") - F.col("n") * F.col("share"))).alias("gain"),
     )
-    effects = effects.select("flag", "matched", "unmatched", F.try_divide("gain", "matched").alias("effect"))
-    listed = fact.sparkSession.createDataFrame([(name,) for name in flags], "flag string")
-    return listed.join(effects, "flag", "left").fillna(0, ["matched", "unmatched"])
+    listed = fact.sparkSession.createDataFrame([(name, 1 << i) for i, name in enumerate(flags)], "flag string, flag_bit int")
+    effects = listed.join(effects, "flag_bit", "left").fillna(0, ["matched", "unmatched"])
+    return effects.select("flag", "matched", "unmatched", F.try_divide("gain", "matched").alias("effect"))
 
 
 def resampling_draw(replicate: Column, key: Column, seed: int = 11) -> Column:
